@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import geo
 from wakeline.functions.timeparse import text_to_seconds
-from wakeline.operators import dedup, kinematics, legs, normalise as norm
+from wakeline.operators import dedup, kinematics, legs, rawtrack, repair, reports, sketches, summaries
+from wakeline.operators import normalise as norm
+from wakeline.plans import backfill, backfill_audit, job, resume
 from wakeline.plans.clean import CleanRun, clean_reports
 from wakeline.settings import CleaningSettings
-from wakeline.sources import tables
+from wakeline.sources import csv, tables
 from wakeline.sources.workspace import materialize, new_run_dir
 
 SHIPPED = CleaningSettings()
@@ -234,8 +236,9 @@ def _text_run(spark, data_dir) -> CleanRun:
 def clean_text_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship clean over the text layout; unreadable times go to a quarantine table."""
     run = _text_run(spark, data_dir)
-    materialize(run.normalised.where(F.col("t").isNull() & F.col("id").isNotNull())
-                .select("row_no", "report_time"), new_run_dir(spark, "text_bad_time"))
+    feed = tables.read_text_feed(spark, data_dir)
+    bad = feed.where(F.col("vessel_hash").isNotNull() & text_to_seconds("report_time").isNull())
+    materialize(bad, new_run_dir(spark, "text_bad_time"))
     kept = (run.kept.withColumnRenamed("speed", "speed_ms")
             .withColumnRenamed("reported_speed", "speed"))
     cols = ["row_no", "id", "t", "lon", "lat", "x", "y", *TEXT_PASS_THROUGH,
@@ -249,3 +252,277 @@ def text_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     audit = run.audit()
     return audit.select(F.when(F.col("stage") == "null_time", "bad_time").otherwise(F.col("stage")).alias("stage"),
                         "rows")
+
+
+# ---------------------------------------------------------------- repair
+
+REPAIR_COLUMNS = ["report_id", "id", "t", "lon", "lat", "x", "y", *PASS_THROUGH, "dt", "leg_seq", "leg_num",
+                  "kept"]
+
+
+def _repaired(spark, data_dir, settings=SHIPPED) -> DataFrame:
+    run = _run(spark, data_dir, settings)
+    return repair.raw_legs(run.keyed, run.kept, settings)
+
+
+def masked_counts(repaired: DataFrame) -> DataFrame:
+    return repaired.agg(F.count_if(F.col("lat").isNull()).alias("missing_lat"),
+                        F.count_if(F.col("lon").isNull()).alias("missing_lon"))
+
+
+def mask_rejected_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw reports with known vessel and time; coordinates blanked where the clean removed them."""
+    run = _run(spark, data_dir)
+    return repair.mask_rejected(run.keyed, run.kept).select("report_id", "id", "t", "lon", "lat", "x", "y", "kept")
+
+
+def clean_mask_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coded repair run: masked raw table with legs and sizes recomputed, written with its counts."""
+    out = materialize(_repaired(spark, data_dir).select(*REPAIR_COLUMNS), new_run_dir(spark, "mask_repair"))
+    materialize(masked_counts(out), new_run_dir(spark, "mask_repair_counts"))
+    return out
+
+
+def masked_coordinate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing latitudes and longitudes in the masked repair table."""
+    return masked_counts(_repaired(spark, data_dir))
+
+
+def rolling_mean_by_leg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centred ten-row rolling mean of x and y within each leg of the masked repair table."""
+    return repair.rolling_means(_repaired(spark, data_dir)).select("report_id", "id", "leg_seq", "x_mean", "y_mean")
+
+
+def clean_fill_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documented repair run: masked projected positions filled from rolling means, written."""
+    filled = repair.fill_from_means(repair.rolling_means(_repaired(spark, data_dir)))
+    cols = ["report_id", "id", "t", "lon", "lat", "x", "y", "dt", "leg_seq", "leg_num", "filled"]
+    return materialize(filled.select(*cols), new_run_dir(spark, "fill_repair"))
+
+
+# ---------------------------------------------------------------- statistics
+
+def _views(spark, data_dir):
+    run = _run(spark, data_dir)
+    return run, rawtrack.raw_steps(run.keyed), run.kept
+
+
+def numeric_profile_raw_vs_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact before-and-after profile of t, x, y and the step measures."""
+    _, raw, clean = _views(spark, data_dir)
+    return reports.numeric_profile({"raw": raw, "clean": clean})
+
+
+def approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The before-and-after profile with sketched quartiles, for tables too large for exact ones."""
+    _, raw, clean = _views(spark, data_dir)
+    return reports.numeric_profile({"raw": raw, "clean": clean}, approx=True)
+
+
+def _stationary_by_vessel(raw, clean) -> DataFrame:
+    parts = [reports.stationary_share(df, "id").select(F.lit(v).alias("view"), "*")
+             for v, df in (("raw", raw), ("clean", clean))]
+    return parts[0].unionByName(parts[1])
+
+
+def stationary_share_by_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vessel, raw and cleaned: reports and percentages of zero dlat, dlon and speed."""
+    _, raw, clean = _views(spark, data_dir)
+    return _stationary_by_vessel(raw, clean).orderBy("n", "view", "id")
+
+
+def _by_leg_steps(clean: DataFrame) -> DataFrame:
+    return kinematics.add_steps(clean.drop(*kinematics.STEP_COLUMNS), partition=("leg_num",))
+
+
+def stationary_share_by_leg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cleaned leg: reports and percentages of zero-displacement and zero-speed steps."""
+    clean = _run(spark, data_dir).kept
+    return reports.stationary_share(_by_leg_steps(clean), "leg_num").orderBy("n", "leg_num")
+
+
+def _distance_by_vessel(raw, clean) -> DataFrame:
+    cols = ["report_id", "id", "dt_cum", "dlon", "dlat", "dist_cum"]
+    r = rawtrack.raw_running_totals(raw).select(F.lit("raw").alias("view"), *cols)
+    c = reports.running_totals(clean, ("id",)).select(F.lit("clean").alias("view"), *cols)
+    return r.unionByName(c)
+
+
+def distance_over_time_by_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running elapsed time and distance along each vessel's raw and cleaned track."""
+    _, raw, clean = _views(spark, data_dir)
+    return _distance_by_vessel(raw, clean)
+
+
+def distance_over_time_by_leg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running elapsed time and distance within each cleaned leg."""
+    clean = _run(spark, data_dir).kept
+    steps = reports.running_totals(_by_leg_steps(clean), ("leg_num",))
+    return steps.select("report_id", "leg_num", "dt_cum", "dlon", "dlat", "dist_cum")
+
+
+def cleaning_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole statistics run as one long table: ``report, view, group_key, metric, value``.
+
+    Profiles of the raw and cleaned views, stationary shares by vessel (raw,
+    cleaned) and by leg, and the running distance series of the three views.
+    """
+    _, raw, clean = _views(spark, data_dir)
+    prof = reports.numeric_profile({"raw": raw, "clean": clean})
+    metrics = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
+    prof = prof.select("view", F.col("measure").alias("group_key"),
+                       *[F.col(m).cast("double").alias(m) for m in metrics]).unpivot(
+        ["view", "group_key"], metrics, "metric", "value").withColumn("report", F.lit("profile"))
+    share_cols = ["n", "pct_zero_dlat", "pct_zero_dlon", "pct_zero_speed"]
+    vs = _stationary_by_vessel(raw, clean).select("view", F.col("id").cast("string").alias("group_key"),
+                                                  *[F.col(c).cast("double").alias(c) for c in share_cols])
+    ls = reports.stationary_share(_by_leg_steps(clean), "leg_num").select(
+        F.lit("leg").alias("view"), F.col("leg_num").cast("string").alias("group_key"),
+        *[F.col(c).cast("double").alias(c) for c in share_cols])
+    shares = vs.unionByName(ls).unpivot(["view", "group_key"], share_cols, "metric", "value").withColumn(
+        "report", F.lit("stationary_share"))
+    series_cols = ["dt_cum", "dlon", "dlat", "dist_cum"]
+    dv = _distance_by_vessel(raw, clean).select("view", F.col("report_id").cast("string").alias("group_key"),
+                                                *series_cols)
+    dl = reports.running_totals(_by_leg_steps(clean), ("leg_num",)).select(
+        F.lit("leg").alias("view"), F.col("report_id").cast("string").alias("group_key"), *series_cols)
+    series = dv.unionByName(dl).unpivot(["view", "group_key"], series_cols, "metric", "value").withColumn(
+        "report", F.lit("distance_series"))
+    cols = ["report", "view", "group_key", "metric", "value"]
+    return prof.select(*cols).unionByName(shares.select(*cols)).unionByName(series.select(*cols))
+
+
+# ---------------------------------------------------------------- summaries
+
+def leg_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per cleaned leg: start, end, reports, distance, mean and top speed."""
+    return summaries.leg_summary(_run(spark, data_dir).kept, SHIPPED.leg_gap)
+
+
+def vessel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per cleaned vessel: reports, legs, first and last time, distance within legs."""
+    return summaries.vessel_summary(_run(spark, data_dir).kept, SHIPPED.leg_gap)
+
+
+def daily_distance_by_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance sailed and reports sent per vessel and UTC day."""
+    return summaries.daily_distance(_run(spark, data_dir).kept, SHIPPED.leg_gap)
+
+
+def stop_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops of at least ten minutes below 0.5 m/s within cleaned legs."""
+    return summaries.stop_periods(_run(spark, data_dir).kept, SHIPPED.leg_gap)
+
+
+def report_interval_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vessel: reporting interval minimum, median, 90th percentile, maximum and long gaps."""
+    keyed = dedup.drop_unkeyed(_normalised(spark, data_dir))
+    return summaries.report_intervals(dedup.first_per_key(keyed), SHIPPED.leg_gap)
+
+
+def reported_vs_derived_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vessel: reported speed over ground against derived speed, in knots."""
+    return summaries.reported_vs_derived(_run(spark, data_dir).kept, SHIPPED.leg_gap)
+
+
+def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated (vessel, time) reports and whether the repeats disagree on position."""
+    keyed = dedup.drop_unkeyed(_normalised(spark, data_dir))
+    pos = F.concat_ws("|", F.coalesce(F.col("lon").cast("string"), F.lit("missing")),
+                      F.coalesce(F.col("lat").cast("string"), F.lit("missing")))
+    first = F.struct(F.col("report_id").alias("r"),
+                     (F.col("lon").isNull() | F.col("lat").isNull()).alias("m"))
+    g = keyed.groupBy("id", "t").agg(F.count(F.lit(1)).alias("n_rows"),
+                                     F.count_distinct(pos).alias("n_positions"), F.min(first).alias("_f"))
+    return g.where(F.col("n_rows") >= 2).select("id", "t", "n_rows", "n_positions",
+                                                F.col("_f.r").alias("first_report_id"),
+                                                F.col("_f.m").alias("first_missing"))
+
+
+def grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned reports and distinct vessels per 10 km square."""
+    return summaries.grid_density(_run(spark, data_dir).kept)
+
+
+def longest_legs_top100(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred cleaned legs with the longest sailed distance."""
+    return summaries.longest_legs(leg_summary(spark, data_dir), 100)
+
+
+def speed_profile_by_nav_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derived speed distribution per reported navigation status."""
+    return summaries.speed_by_status(_run(spark, data_dir).kept, SHIPPED.leg_gap)
+
+
+# ---------------------------------------------------------------- sketches
+
+def approx_distinct_vessels_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact reports and sketched distinct vessels per UTC day."""
+    return sketches.distinct_vessels_per_day(dedup.drop_unkeyed(_normalised(spark, data_dir)))
+
+
+def approx_speed_quantiles_by_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vessel: median and 95th percentile of derived in-leg speed, sketched for long tracks."""
+    clean = _run(spark, data_dir).kept
+    speeds = clean.where(summaries.in_leg(SHIPPED.leg_gap) & F.col("speed").isNotNull())
+    q = sketches.grouped_quantiles(speeds, "id", "speed", {"p50_speed": 0.5, "p95_speed": 0.95})
+    return q.select("id", "n", "p50_speed", "p95_speed")
+
+
+def approx_busy_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 km squares holding at least about a thousandth of the cleaned reports."""
+    return sketches.busy_cells(summaries.grid_cells(_run(spark, data_dir).kept))
+
+
+def approx_leg_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deciles of cleaned leg durations."""
+    return sketches.deciles(leg_summary(spark, data_dir), "duration_s")
+
+
+# ---------------------------------------------------------------- jobs over settings, batches, restarts
+
+def run_cleaning_job(spark: SparkSession, data_dir: str, config_id: int = 1, statistics: bool = False) -> DataFrame:
+    """Clean or repair ais_reports with one stored settings row; writes the result."""
+    s = job.settings_row(tables.read_settings(spark, data_dir), config_id)
+    raw = tables.read_reports(spark, data_dir)
+    out = materialize(job.run_with_settings(raw, s), new_run_dir(spark, f"cleaning_job_{config_id}"))
+    if statistics:
+        materialize(cleaning_statistics_report(spark, data_dir), new_run_dir(spark, "statistics"))
+    return out
+
+
+def settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports, vessels and legs kept under every stored settings row that fits ais_reports."""
+    return job.sweep(tables.read_reports(spark, data_dir), tables.read_settings(spark, data_dir))
+
+
+def backfill_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify each late-batch row as invalid, resend, conflict or new against held reports."""
+    return backfill_audit.classify(tables.read_reports(spark, data_dir),
+                                   tables.read_reports(spark, data_dir, "ais_backfill"))
+
+
+def merge_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ais_reports into a store, then upsert ais_backfill into it."""
+    store = backfill.CleanedStore(spark, new_run_dir(spark, "cleaned_store"))
+    reports_df = tables.read_reports(spark, data_dir)
+    store.build(reports_df)
+    return store.merge(reports_df, tables.read_reports(spark, data_dir, "ais_backfill"))
+
+
+def clean_tracks_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean committed per vessel unit, so a stopped run resumes without loss or repeats."""
+    return resume.resumable_clean(spark, tables.read_reports(spark, data_dir), new_run_dir(spark, "resumable"))
+
+
+CSV_COLUMNS = ["report_id", "id", "t", "lon", "lat", *PASS_THROUGH, "dt", "dlon", "dlat", "dist_m", "speed",
+               "leg_num"]
+
+
+def write_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned reports as a CSV folder in time order, projected metres in lon and lat; read back."""
+    kept = _run(spark, data_dir).kept
+    layout = kept.drop("lon", "lat").withColumnsRenamed({"x": "lon", "y": "lat"}).select(*CSV_COLUMNS)
+    path = new_run_dir(spark, "cleaned_csv")
+    csv.write_sorted_csv(layout, path, ["t", "report_id"])
+    return csv.read_csv(spark, path, layout.schema)
