@@ -14,16 +14,15 @@ def drop_unkeyed(df: DataFrame) -> DataFrame:
 def first_per_key(df: DataFrame, keys=("id", "t"), row_id: str = "report_id") -> DataFrame:
     """One row per ``keys``: the one with the smallest ``row_id``, whatever its other values.
 
-    Planned as a grouped ``min_by`` so duplicates collapse map-side before the
-    shuffle: a vessel repeated thousands of times per second ships at most one
-    row per key per map task.
+    Planned as a grouped ``min_by`` per column (row ids are unique, so every
+    column comes from the same row, NULLs included) so duplicates collapse
+    map-side before the shuffle: a vessel repeated thousands of times per
+    second ships at most one row per key per map task. With fixed-width
+    columns the aggregation is hash-based.
     """
-    others = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in others])
-    return (df.groupBy(*keys)
-              .agg(F.min_by(packed, F.col(row_id)).alias("_w"))
-              .select(*[F.col(k) for k in keys], *[F.col("_w")[c].alias(c) for c in others])
-              .select(*df.columns))
+    others = [c for c in df.columns if c not in keys and c != row_id]
+    aggs = [F.min(row_id).alias(row_id)] + [F.min_by(c, F.col(row_id)).alias(c) for c in others]
+    return df.groupBy(*keys).agg(*aggs).select(*df.columns)
 
 
 def drop_missing_positions(df: DataFrame) -> DataFrame:

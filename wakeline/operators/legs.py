@@ -24,10 +24,8 @@ def segment_legs(df: DataFrame, leg_gap: float, partition=("id",), order=("t", "
 def leg_table(rows: DataFrame, row_id: str = "report_id") -> DataFrame:
     """One row per leg ``(id, leg_seq)``: its start ``(start_t, start_rid)`` and row count."""
     return (rows.groupBy("id", "leg_seq")
-                .agg(F.min(F.struct(F.col("t").alias("t"), F.col(row_id).alias("r"))).alias("_s"),
-                     F.count(F.lit(1)).alias("n_leg"))
-                .select("id", "leg_seq", F.col("_s.t").alias("start_t"),
-                        F.col("_s.r").alias("start_rid"), "n_leg"))
+                .agg(F.min("t").alias("start_t"), F.min_by(row_id, F.struct("t", row_id)).alias("start_rid"),
+                     F.count(F.lit(1)).alias("n_leg")))
 
 
 def number_legs(legs: DataFrame) -> DataFrame:

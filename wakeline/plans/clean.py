@@ -74,7 +74,11 @@ class CleanRun:
 
     @cached_property
     def lookup(self) -> DataFrame:
-        return legs.leg_lookup(self.survivors, self.row_id, numbered=self.numbered)
+        """Per leg: leg_num, leg and vessel row counts; one row per leg, written once."""
+        look = legs.leg_lookup(self.survivors, self.row_id, numbered=self.numbered)
+        if self.checkpoint:
+            look = materialize(look, new_run_dir(self.normalised.sparkSession, "legs"))
+        return look
 
     def _passes(self) -> F.Column:
         if self.size_filter == "leg":

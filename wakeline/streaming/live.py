@@ -48,27 +48,31 @@ def admitted(stream: DataFrame) -> DataFrame:
 
 
 def _first_in_stream(key, pdfs, state):
-    """Emit the first message of a (vessel, position time) once; forget it when no copy can follow."""
-    if state.hasTimedOut:
-        state.remove()
-        return
+    """Per vessel: emit the first message of every position time not seen before.
+
+    State is the vessel's already emitted position times that an admitted copy
+    could still repeat (not older than the watermark), so it stays bounded by
+    the reports of one watermark delay.
+    """
     pdf = pd.concat(list(pdfs), ignore_index=True)
-    if state.exists or pdf.empty:
-        return
-    first = pdf.sort_values(["_r_us", "msg_id"], kind="mergesort").head(1)
-    state.update((True,))
-    event_ms = int(first["_t_us"].iloc[0]) // 1000
-    state.setTimeoutTimestamp(max(event_ms, state.getCurrentWatermarkMs()) + 1)
-    yield first.drop(columns=["_t_us", "_r_us"])
+    seen = np.asarray(state.get[0], dtype="int64") if state.exists else np.zeros(0, dtype="int64")
+    first = (pdf.sort_values(["_t_us", "_r_us", "msg_id"], kind="mergesort")
+                .drop_duplicates("_t_us", keep="first"))
+    fresh = first[~first["_t_us"].isin(seen)]
+    wm_us = state.getCurrentWatermarkMs() * 1000
+    keep = np.concatenate([seen, fresh["_t_us"].to_numpy("int64")])
+    state.update((np.sort(keep[keep >= wm_us]).tolist(),))
+    if len(fresh):
+        yield fresh.drop(columns=["_t_us", "_r_us"])
 
 
 def deduplicated(stream: DataFrame) -> DataFrame:
     """One message per (mmsi, event_time): the first in stream order, columns unchanged."""
     micros = {"_t_us": F.unix_micros("event_time"), "_r_us": F.unix_micros("received_at")}
     return (admitted(stream).withWatermark("event_time", WATERMARK).withColumns(micros)
-            .groupBy("mmsi", "event_time")
-            .applyInPandasWithState(_first_in_stream, schemas.LIVE, "seen boolean", "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+            .groupBy("mmsi")
+            .applyInPandasWithState(_first_in_stream, schemas.LIVE, "seen array<long>", "append",
+                                    GroupStateTimeout.NoTimeout))
 
 
 @dataclass
