@@ -145,7 +145,7 @@ def clean_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_short_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean with the documented size rule: drop legs with fewer than 20 rows."""
+    """The clean with the size rule applied per leg: drop legs with fewer than 20 rows."""
     kept = _run(spark, data_dir, size_filter="leg").kept
     return kept.select("report_id", "id", "t", "x", "y", "dt", "dlon", "dlat", "dist_m", "speed",
                        "leg_seq", "leg_num")
@@ -277,7 +277,7 @@ def mask_rejected_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_mask_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coded repair run: masked raw table with legs and sizes recomputed, written with its counts."""
+    """The masking repair run: masked raw table with legs and sizes recomputed, written with its counts."""
     out = materialize(_repaired(spark, data_dir).select(*REPAIR_COLUMNS), new_run_dir(spark, "mask_repair"))
     materialize(masked_counts(out), new_run_dir(spark, "mask_repair_counts"))
     return out
@@ -294,7 +294,7 @@ def rolling_mean_by_leg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_fill_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documented repair run: masked projected positions filled from rolling means, written."""
+    """The filling repair run: masked projected positions filled from rolling means, written."""
     filled = repair.fill_from_means(repair.rolling_means(_repaired(spark, data_dir)))
     cols = ["report_id", "id", "t", "lon", "lat", "x", "y", "dt", "leg_seq", "leg_num", "filled"]
     return materialize(filled.select(*cols), new_run_dir(spark, "fill_repair"))

@@ -1,6 +1,6 @@
 """Speed-outlier removal to a fixpoint, in one streaming pass per vessel.
 
-The coded rule works in whole-table passes: each pass removes, at once, every
+The rule works in whole-table passes: each pass removes, at once, every
 row whose step from the previous remaining row has ``dt <= leg_gap`` and breaks
 the speed limit; steps are recomputed and passes repeat until one removes
 nothing. First the too-fast limit runs to its fixpoint, then the too-slow one.

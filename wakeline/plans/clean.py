@@ -34,8 +34,8 @@ class CleanRun:
     """One clean over one normalised table, with every intermediate view.
 
     ``size_filter`` is ``"vessel"`` (keep vessels with more than ``min_rows``
-    rows, the coded rule) or ``"leg"`` (keep legs with at least ``min_rows``
-    rows, the documented rule). With ``numbered`` false no global ``leg_num``
+    rows, the default) or ``"leg"`` (keep legs with at least ``min_rows``
+    rows). With ``numbered`` false no global ``leg_num``
     is computed. With ``checkpoint`` true the scanned survivors are written
     once to the session's checkpoint folder, so the lookup and the final join
     read them instead of rerunning the scan.

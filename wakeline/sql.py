@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""SQL (DuckDB dialect) stating what some jobs return.
 
 Each constant computes one job's result over the input tables registered as
 views under their own names; tests compare the Spark job with it. Jobs whose
@@ -116,7 +116,7 @@ LEFT JOIN k USING (category) GROUP BY c.category
 """
 
 
-def reference_sql() -> dict[str, str]:
+def expected_result_sql() -> dict[str, str]:
     """Job name -> SQL stating its result."""
     return {
         "load_normalise_reports": LOAD_NORMALISE_REPORTS_SQL,
