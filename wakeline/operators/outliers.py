@@ -33,6 +33,7 @@ from __future__ import annotations
 import math
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -110,71 +111,176 @@ class _Removal:
         return d
 
 
+class _Phase:
+    """One fixpoint phase over a stream of rows, with the trivial runs taken in bulk.
+
+    A row whose predecessor survived and whose step from it breaks no limit
+    survives as well, and the stack then holds just that row. Such runs are
+    found with array operations; the stack is walked only from a violating
+    step until the next survivor.
+    """
+
+    def __init__(self, removal: _Removal):
+        self.removal = removal
+        self.last = None          # (id, t, x, y, lon, lat) of the last row seen
+        self.last_survived = False
+
+    def _violations(self, ids, t, x, y, lon, lat):
+        """Whether the step from the previous row breaks the limit; False across vessels."""
+        r = self.removal
+        n = len(t)
+        if n == 0:
+            return np.zeros(0, bool), np.zeros(0, bool)
+        if self.last is not None:
+            pid, pt, px, py, plo, pla = self.last
+            p_ids = np.concatenate([[pid], ids[:-1]])
+            p_t = np.concatenate([[pt], t[:-1]])
+            p_x, p_y = np.concatenate([[px], x[:-1]]), np.concatenate([[py], y[:-1]])
+            p_lo, p_la = np.concatenate([[plo], lon[:-1]]), np.concatenate([[pla], lat[:-1]])
+            new_vessel = p_ids != ids
+        else:
+            p_t = np.concatenate([[t[0]], t[:-1]])
+            p_x, p_y = np.concatenate([[x[0]], x[:-1]]), np.concatenate([[y[0]], y[:-1]])
+            p_lo, p_la = np.concatenate([[lon[0]], lon[:-1]]), np.concatenate([[lat[0]], lat[:-1]])
+            new_vessel = np.concatenate([[True], ids[1:] != ids[:-1]])
+        dt = (t - p_t).astype(float)
+        if r.haversine:
+            dist = _haversine_np(p_lo, p_la, lon, lat)
+        else:
+            dx, dy = x - p_x, y - p_y
+            dist = np.sqrt(dx * dx + dy * dy)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            speed = np.where(dt != 0, dist / np.where(dt != 0, dt, 1.0), np.nan)
+        bad = (dt <= r.gap) & ((speed > r.limit) if r.too_fast else (speed < r.limit))
+        return bad & ~new_vessel, new_vessel
+
+    def run(self, ids, t, x, y, lon, lat):
+        """Removal pass per row (infinity for survivors) for rows given in track order."""
+        n = len(t)
+        d = np.full(n, _INF)
+        bad, new_vessel = self._violations(ids, t, x, y, lon, lat)
+        idx_bad = np.flatnonzero(bad)
+        r = self.removal
+        simple = self.last_survived
+        j = 0
+        b = 0
+        while j < n:
+            if new_vessel[j]:
+                r.reset()
+                simple = True
+            if simple and not bad[j]:
+                while b < len(idx_bad) and idx_bad[b] < j:
+                    b += 1
+                k = idx_bad[b] if b < len(idx_bad) else n
+                j = k
+                continue
+            if simple:
+                if j > 0:
+                    r.stack = [(t[j - 1], x[j - 1], y[j - 1], lon[j - 1], lat[j - 1], _INF)]
+                else:
+                    _, pt, px, py, plo, pla = self.last
+                    r.stack = [(pt, px, py, plo, pla, _INF)]
+            dj = r.decide(t[j], x[j], y[j], lon[j], lat[j])
+            d[j] = dj
+            simple = dj == _INF
+            j += 1
+        if n:
+            self.last = (ids[-1], t[-1], x[-1], y[-1], lon[-1], lat[-1])
+            self.last_survived = bool(d[-1] == _INF)
+        return d
+
+
+def _nullable_int(values: np.ndarray, dtype) -> pd.api.extensions.ExtensionArray:
+    """Float array with NaN for missing -> pandas nullable integer array."""
+    mask = np.isnan(values)
+    data = np.where(mask, 0, values).astype(dtype)
+    cls = pd.arrays.IntegerArray
+    return cls(data, mask)
+
+
+def _haversine_np(lon1, lat1, lon2, lat2):
+    p1, p2 = np.radians(lat1), np.radians(lat2)
+    dphi = p2 - p1
+    dlam = np.radians(lon2) - np.radians(lon1)
+    a = np.sin(dphi / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(dlam / 2) ** 2
+    return 2 * EARTH_RADIUS * np.arcsin(np.sqrt(a))
+
+
 def _scanner(settings: CleaningSettings, slow_enabled: bool):
     gap = float(settings.leg_gap)
     haversine = settings.metric == "haversine"
-    fast = _Removal(gap, settings.max_speed_ms, True, haversine)
-    slow = _Removal(gap, settings.min_speed_ms, False, haversine)
+    fast = _Phase(_Removal(gap, settings.max_speed_ms, True, haversine))
+    slow = _Phase(_Removal(gap, settings.min_speed_ms, False, haversine))
+    carry = {"prev": None, "leg": -1}
+
+    def final_steps(ids, t, x, y, lon, lat):
+        """Steps from the previous survivor and leg numbers within each vessel."""
+        n = len(t)
+        prev = carry["prev"]
+        if prev is not None:
+            pid, pt, px, py, plo, pla = prev
+            p_ids = np.concatenate([[pid], ids[:-1]])
+            p_t, p_x, p_y = np.concatenate([[pt], t[:-1]]), np.concatenate([[px], x[:-1]]), np.concatenate([[py], y[:-1]])
+            p_lo, p_la = np.concatenate([[plo], lon[:-1]]), np.concatenate([[pla], lat[:-1]])
+            new_vessel = p_ids != ids
+        else:
+            p_t, p_x, p_y = np.concatenate([[t[0]], t[:-1]]), np.concatenate([[x[0]], x[:-1]]), np.concatenate([[y[0]], y[:-1]])
+            p_lo, p_la = np.concatenate([[lon[0]], lon[:-1]]), np.concatenate([[lat[0]], lat[:-1]])
+            new_vessel = np.concatenate([[True], ids[1:] != ids[:-1]])
+        dt = (t - p_t).astype(float)
+        dx, dy = x - p_x, y - p_y
+        dist = _haversine_np(p_lo, p_la, lon, lat) if haversine else np.sqrt(dx * dx + dy * dy)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            speed = np.where(dt != 0, dist / np.where(dt != 0, dt, 1.0), np.nan)
+        for a in (dt, dx, dy, dist, speed):
+            a[new_vessel] = np.nan
+        start = new_vessel | (dt > gap)
+        seg = np.cumsum(new_vessel)
+        cs = np.cumsum(start)
+        seg_first = np.flatnonzero(np.concatenate([[True], seg[1:] != seg[:-1]]))
+        before = cs[seg_first] - start[seg_first]
+        base = np.full(len(seg_first), -1, dtype=np.int64)
+        if prev is not None and not new_vessel[0]:
+            base[0] = carry["leg"]
+        leg = base[np.searchsorted(seg_first, np.arange(n), side="right") - 1] + cs - before[
+            np.searchsorted(seg_first, np.arange(n), side="right") - 1]
+        carry["prev"] = (ids[-1], t[-1], x[-1], y[-1], lon[-1], lat[-1])
+        carry["leg"] = int(leg[-1])
+        return dt, dx, dy, dist, speed, leg
 
     def run(batches):
-        cur = object()
-        prev = None
-        leg = -1
         for pdf in batches:
-            ids = pdf["id"].tolist()
-            ts = pdf["t"].tolist()
-            xs = pdf["x"].tolist()
-            ys = pdf["y"].tolist()
-            lons = pdf["lon"].tolist()
-            lats = pdf["lat"].tolist()
-            n = len(ids)
-            phase = [None] * n
-            npass = [None] * n
-            o_dt = [None] * n
-            o_dx = [None] * n
-            o_dy = [None] * n
-            o_dist = [None] * n
-            o_speed = [None] * n
-            o_leg = [None] * n
-            for j in range(n):
-                vid, t, x, y, lo, la = ids[j], ts[j], xs[j], ys[j], lons[j], lats[j]
-                if vid != cur:
-                    cur = vid
-                    fast.reset()
-                    slow.reset()
-                    prev = None
-                    leg = -1
-                d = fast.decide(t, x, y, lo, la)
-                if d != _INF:
-                    phase[j], npass[j] = "too_fast", int(d)
-                    continue
-                if slow_enabled:
-                    d = slow.decide(t, x, y, lo, la)
-                    if d != _INF:
-                        phase[j], npass[j] = "too_slow", int(d)
-                        continue
-                if prev is None:
-                    leg += 1
-                else:
-                    pt, px, py, plo, pla = prev
-                    dt = float(t - pt)
-                    dx, dy = x - px, y - py
-                    dist = _haversine(plo, pla, lo, la) if haversine else math.sqrt(dx * dx + dy * dy)
-                    o_dt[j], o_dx[j], o_dy[j], o_dist[j] = dt, dx, dy, dist
-                    o_speed[j] = dist / dt if dt != 0 else None
-                    if dt > gap:
-                        leg += 1
-                prev = (t, x, y, lo, la)
-                o_leg[j] = leg
+            n = len(pdf)
+            ids = pdf["id"].to_numpy()
+            t = pdf["t"].to_numpy()
+            x = pdf["x"].to_numpy(float)
+            y = pdf["y"].to_numpy(float)
+            lon = pdf["lon"].to_numpy(float)
+            lat = pdf["lat"].to_numpy(float)
+            phase = np.full(n, None, dtype=object)
+            npass = np.full(n, np.nan)
+            d1 = fast.run(ids, t, x, y, lon, lat)
+            gone = d1 != _INF
+            phase[gone], npass[gone] = "too_fast", d1[gone]
+            keep = np.flatnonzero(~gone)
+            if slow_enabled and len(keep):
+                d2 = slow.run(ids[keep], t[keep], x[keep], y[keep], lon[keep], lat[keep])
+                gone2 = keep[d2 != _INF]
+                phase[gone2], npass[gone2] = "too_slow", d2[d2 != _INF]
+                keep = keep[d2 == _INF]
+            cols = {c: np.full(n, np.nan) for c in ("dt", "dlon", "dlat", "dist_m", "speed")}
+            legs = np.full(n, np.nan)
+            if len(keep):
+                dt, dx, dy, dist, speed, leg = final_steps(ids[keep], t[keep], x[keep], y[keep],
+                                                           lon[keep], lat[keep])
+                cols["dt"][keep], cols["dlon"][keep], cols["dlat"][keep] = dt, dx, dy
+                cols["dist_m"][keep], cols["speed"][keep] = dist, speed
+                legs[keep] = leg
             yield pdf.assign(
-                drop_phase=pd.Series(phase, dtype="object", index=pdf.index),
-                drop_pass=pd.array(npass, dtype="Int32"),
-                dt=pd.Series(o_dt, dtype="float64", index=pdf.index),
-                dlon=pd.Series(o_dx, dtype="float64", index=pdf.index),
-                dlat=pd.Series(o_dy, dtype="float64", index=pdf.index),
-                dist_m=pd.Series(o_dist, dtype="float64", index=pdf.index),
-                speed=pd.Series(o_speed, dtype="float64", index=pdf.index),
-                leg_seq=pd.array(o_leg, dtype="Int64"),
+                drop_phase=pd.Series(phase, index=pdf.index, dtype="object"),
+                drop_pass=_nullable_int(npass, np.int32),
+                **{c: pd.Series(v, index=pdf.index) for c, v in cols.items()},
+                leg_seq=_nullable_int(legs, np.int64),
             )
 
     return run
