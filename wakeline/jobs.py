@@ -302,9 +302,14 @@ def clean_fill_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- statistics
 
+RAW_VIEW_COLUMNS = ["report_id", "id", "t", "x", "y", "dt", "dlon", "dlat", "dist_m", "speed"]
+
+
 def _views(spark, data_dir):
+    """The clean and the raw-step view; the raw view is written once since reports read it repeatedly."""
     run = _run(spark, data_dir)
-    return run, rawtrack.raw_steps(run.keyed), run.kept
+    raw = materialize(rawtrack.raw_steps(run.keyed).select(*RAW_VIEW_COLUMNS), new_run_dir(spark, "raw_steps"))
+    return run, raw, run.kept
 
 
 def numeric_profile_raw_vs_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.timeparse import utc_date_of_seconds
+from wakeline.operators.quantiles import exact_quantiles
 
 KNOTS_PER_MS = 3600.0 / 1852.0
 
@@ -115,7 +116,13 @@ def reported_vs_derived(clean: DataFrame, leg_gap: float, not_available: float =
 def speed_by_status(clean: DataFrame, leg_gap: float) -> DataFrame:
     """Derived speed per navigation status: count, mean, median and 95th percentile."""
     ok = in_leg(leg_gap) & F.col("speed").isNotNull()
-    return (clean.where(ok).groupBy("nav_status")
-            .agg(F.count(F.lit(1)).alias("n"), F.avg("speed").alias("mean_speed"),
-                 F.percentile("speed", F.lit(0.5)).alias("p50_speed"),
-                 F.percentile("speed", F.lit(0.95)).alias("p95_speed")))
+    # A NULL status is a group of its own; a sentinel key keeps it through the joins.
+    missing = -(2 ** 31)
+    rows = clean.where(ok).withColumn("_s", F.coalesce("nav_status", F.lit(missing)))
+    stats = rows.groupBy("_s").agg(F.count(F.lit(1)).alias("n"), F.avg("speed").alias("mean_speed"))
+    q = exact_quantiles(rows, ["_s"], "speed", [0.5, 0.95]).groupBy("_s").agg(
+        F.max(F.when(F.col("q") == 0.5, F.col("quantile"))).alias("p50_speed"),
+        F.max(F.when(F.col("q") == 0.95, F.col("quantile"))).alias("p95_speed"))
+    out = stats.join(q, "_s", "left")
+    return out.select(F.when(F.col("_s") != missing, F.col("_s")).alias("nav_status"), "n", "mean_speed",
+                      "p50_speed", "p95_speed")
