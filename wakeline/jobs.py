@@ -531,3 +531,8 @@ def write_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "cleaned_csv")
     csv.write_sorted_csv(layout, path, ["t", "report_id"])
     return csv.read_csv(spark, path, layout.schema)
+
+
+def vessel_gap_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting gaps above the leg gap in the cleaned tracks, with the distance jumped across each."""
+    return summaries.gap_events(_run(spark, data_dir).kept, SHIPPED.leg_gap)

@@ -126,3 +126,17 @@ def speed_by_status(clean: DataFrame, leg_gap: float) -> DataFrame:
     out = stats.join(q, "_s", "left")
     return out.select(F.when(F.col("_s") != missing, F.col("_s")).alias("nav_status"), "n", "mean_speed",
                       "p50_speed", "p95_speed")
+
+
+def gap_events(clean: DataFrame, leg_gap: float) -> DataFrame:
+    """Reporting gaps above the leg gap in cleaned tracks: one row per leg start after the first.
+
+    ``gap_start_t``/``gap_end_t`` are the reports either side of the silence,
+    ``jump_m`` the distance between them, ``implied_speed`` that distance over
+    the gap, to spot transponder outages and dark periods.
+    """
+    gaps = clean.where(F.col("dt") > F.lit(float(leg_gap)))
+    return gaps.select("id", (F.col("t") - F.col("dt")).cast("bigint").alias("gap_start_t"),
+                       F.col("t").alias("gap_end_t"), F.col("dt").alias("gap_s"),
+                       F.col("dist_m").alias("jump_m"), F.col("speed").alias("implied_speed"),
+                       F.col("leg_seq").alias("next_leg_seq"))

@@ -411,6 +411,12 @@ SELECT report_id, id, t, lon, lat, coalesce(x, x_mean) AS x, coalesce(y, y_mean)
 FROM means"""
 
 
+VESSEL_GAP_EVENTS_SQL = f"""WITH RECURSIVE {_clean()}
+SELECT id, CAST(t - dt AS BIGINT) AS gap_start_t, t AS gap_end_t, dt AS gap_s, dist_m AS jump_m,
+       speed AS implied_speed, leg_seq AS next_leg_seq
+FROM kept WHERE dt > 1800"""
+
+
 def expected_result_sql() -> dict[str, str]:
     """Job name -> SQL stating its result."""
     return {
@@ -461,4 +467,5 @@ def expected_result_sql() -> dict[str, str]:
         "masked_coordinate_counts": MASKED_COORDINATE_COUNTS_SQL,
         "rolling_mean_by_leg": ROLLING_MEAN_BY_LEG_SQL,
         "clean_fill_repair": CLEAN_FILL_REPAIR_SQL,
+        "vessel_gap_events": VESSEL_GAP_EVENTS_SQL,
     }
