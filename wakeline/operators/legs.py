@@ -73,16 +73,20 @@ def with_leg_numbers(rows: DataFrame, row_id: str = "report_id") -> DataFrame:
 
 
 def keep_large_vessels(rows: DataFrame, min_rows: int) -> DataFrame:
-    """Keep vessels with **more than** ``min_rows`` rows, counted per vessel."""
-    counts = rows.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > min_rows)
-    return rows.join(counts.select("id"), "id", "left_semi")
+    """Keep vessels with **more than** ``min_rows`` rows, counted per vessel.
+
+    Meant for deduplicated rows, whose count per vessel is bounded by its
+    distinct report times: one shuffle by vessel serves count and filter,
+    instead of computing the rows twice for a count joined back.
+    """
+    n = F.count(F.lit(1)).over(Window.partitionBy("id"))
+    return rows.withColumn("_n", n).where(F.col("_n") > min_rows).drop("_n")
 
 
 def keep_long_legs(rows: DataFrame, min_rows: int) -> DataFrame:
     """Keep legs ``(id, leg_seq)`` with **at least** ``min_rows`` rows."""
-    counts = (rows.groupBy("id", "leg_seq").agg(F.count(F.lit(1)).alias("_n"))
-                  .where(F.col("_n") >= min_rows))
-    return rows.join(counts.select("id", "leg_seq"), ["id", "leg_seq"], "left_semi")
+    n = F.count(F.lit(1)).over(Window.partitionBy("id", "leg_seq"))
+    return rows.withColumn("_n", n).where(F.col("_n") >= min_rows).drop("_n")
 
 
 def split_long_legs(rows: DataFrame, max_rows: int, order=("t", "report_id")) -> DataFrame:
