@@ -84,3 +84,55 @@ def test_live_clean_equals_batch_clean(spark, sf):
     got = live.live_clean_tracks(spark, sf)
     exp = live._clean_vessels(batch_dedup(spark, sf))
     assert same(got, exp, ["msg_id", "mmsi", "event_time", "leg_seq"])
+
+
+@pytest.fixture(scope="module")
+def split_feed(spark, sf, tmp_path_factory):
+    """The live table split into six files in arrival order, written one after another,
+    so the stream reads them as six micro-batches."""
+    root = tmp_path_factory.mktemp("split_feed")
+    raw = tables.read_live(spark, sf).withColumn("_part", F.ntile(6).over(Window.orderBy("received_at", "msg_id")))
+    parts = []
+    for i in range(1, 7):
+        part = str(root / f"part{i}")
+        raw.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(part)
+        parts.append(part)
+    return str(root), parts
+
+
+def _stage(spark, parts, upto, folder):
+    """Expose the first ``upto`` files as ``folder/ais_live.parquet`` (copies, in order)."""
+    import glob
+    import os
+    import shutil
+    import time
+    target = os.path.join(folder, "ais_live.parquet")
+    os.makedirs(target, exist_ok=True)
+    for i, part in enumerate(parts[:upto]):
+        name = os.path.join(target, f"part-{i:05d}.parquet")
+        if not os.path.exists(name):
+            src = [f for f in glob.glob(os.path.join(part, "*.parquet"))][0]
+            shutil.copyfile(src, name)
+            time.sleep(0.05)
+    return folder
+
+
+def test_multi_batch_and_resume(spark, sf, split_feed, tmp_path):
+    _, parts = split_feed
+    feed = _stage(spark, parts, 3, str(tmp_path / "feed"))
+    jobs_dir = str(tmp_path / "jobs")
+    live.live_kinematics(spark, feed, f"{jobs_dir}/kin")
+    live.live_leg_sessions(spark, feed, f"{jobs_dir}/ses")
+    live.live_dedup(spark, feed, f"{jobs_dir}/dedup")
+    _stage(spark, parts, 6, feed)
+    dedup = live.live_dedup(spark, feed, f"{jobs_dir}/dedup")
+    assert same(dedup, batch_dedup(spark, sf), dedup.columns)
+    kin = live.live_kinematics(spark, feed, f"{jobs_dir}/kin")
+    fresh = live.live_kinematics(spark, sf)
+    assert same(kin, fresh, ["msg_id", "mmsi", "event_time", "dt", "dist_m"])
+    ses = live.live_leg_sessions(spark, feed, f"{jobs_dir}/ses")
+    assert same(ses, live.live_leg_sessions(spark, sf), ["mmsi", "first_event", "last_event", "n_reports"])
+    hourly = live.live_hourly_vessel_counts(spark, feed)
+    assert same(hourly, live.live_hourly_vessel_counts(spark, sf), ["window_start", "n_reports", "n_vessels"])
+    clean = live.live_clean_tracks(spark, feed)
+    assert same(clean, live._clean_vessels(batch_dedup(spark, sf)), ["msg_id", "mmsi", "event_time", "leg_seq"])

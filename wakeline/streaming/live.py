@@ -77,14 +77,21 @@ def deduplicated(stream: DataFrame) -> DataFrame:
 
 @dataclass
 class LiveJob:
-    """One run of a live job: its folders and its source."""
+    """One live job: its folders and its source.
+
+    ``job_dir`` names the job's folder (checkpoints and outputs). Starting a
+    job again with the same folder resumes from its checkpoints: input already
+    processed is skipped and output already written is not repeated. Without
+    one, a new folder is taken under the session's checkpoint directory.
+    """
 
     spark: SparkSession
     data_dir: str
     name: str
+    job_dir: str | None = None
 
     def __post_init__(self):
-        self.root = new_run_dir(self.spark, f"live_{self.name}")
+        self.root = self.job_dir.rstrip("/") if self.job_dir else new_run_dir(self.spark, f"live_{self.name}")
 
     def source(self) -> DataFrame:
         return sinks.live_stream(self.spark, table_path(self.data_dir, "ais_live"))
@@ -111,15 +118,15 @@ def with_position(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def live_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_dedup(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Deduplicated live feed: first message per vessel and position time."""
-    job = LiveJob(spark, data_dir, "dedup")
+    job = LiveJob(spark, data_dir, "dedup", job_dir)
     return spark.read.schema(schemas.LIVE).parquet(job.silver())
 
 
-def live_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_late_reports(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Per station and arrival hour: messages, late messages, messages without a position time."""
-    job = LiveJob(spark, data_dir, "late")
+    job = LiveJob(spark, data_dir, "late", job_dir)
     late = (F.unix_micros("received_at") - F.unix_micros("event_time")) > F.lit(MAX_LATENESS_S * 1_000_000)
     counts = (job.source().withWatermark("received_at", "10 minutes")
               .groupBy("station_id", F.window("received_at", "1 hour").alias("w"))
@@ -130,9 +137,9 @@ def live_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.latest_versions(spark, out, ["station_id", "hour"], counts)
 
 
-def live_hourly_vessel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_hourly_vessel_counts(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Tumbling one-hour windows of position time: deduplicated reports and distinct vessels."""
-    job = LiveJob(spark, data_dir, "hourly")
+    job = LiveJob(spark, data_dir, "hourly", job_dir)
     per_vessel = (job.silver_stream()
                   .groupBy(F.window("event_time", "1 hour").alias("w"), "mmsi")
                   .agg(F.count(F.lit(1)).alias("n"))
@@ -143,9 +150,9 @@ def live_hourly_vessel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                               F.count(F.lit(1)).alias("n_vessels"))
 
 
-def live_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_latest_position(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Upserted table of each vessel's newest valid live position."""
-    job = LiveJob(spark, data_dir, "latest")
+    job = LiveJob(spark, data_dir, "latest", job_dir)
     pos = F.struct("event_time", "msg_id", "lon", "lat", "sog")
     latest = (with_position(job.silver_stream()).groupBy("mmsi")
               .agg(F.max_by(pos, F.col("event_time")).alias("p"))
@@ -155,9 +162,9 @@ def live_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
         "mmsi", "msg_id", "event_time", "lon", "lat", "sog")
 
 
-def live_leg_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_leg_sessions(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Per vessel, sessions of valid reports with no gap above 1800 s."""
-    job = LiveJob(spark, data_dir, "sessions")
+    job = LiveJob(spark, data_dir, "sessions", job_dir)
     sessions = (with_position(job.silver_stream())
                 .select("mmsi", "event_time", F.unix_micros("event_time").alias("t_us")).groupBy("mmsi")
                 .applyInPandasWithState(_vessel_sessions, SESSION_SCHEMA, SESSION_STATE, "update",
@@ -282,18 +289,18 @@ def kinematics_stream(job: LiveJob) -> DataFrame:
             .withColumn("event_time", F.timestamp_micros("t_us")).drop("t_us"))
 
 
-def live_kinematics(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_kinematics(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Step time, distance and speed of each valid live report from the vessel's previous one."""
-    job = LiveJob(spark, data_dir, "kinematics")
+    job = LiveJob(spark, data_dir, "kinematics", job_dir)
     kin = kinematics_stream(job)
     out = job.versions(kin, "steps")
     return sinks.latest_versions(spark, out, ["mmsi", "event_time"], kin).select(
         "msg_id", "mmsi", "event_time", "dt", "dist_m", "speed")
 
 
-def live_speed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_speed_alerts(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Live reports whose step from the previous report is too fast (one comparison, no fixpoint)."""
-    job = LiveJob(spark, data_dir, "alerts")
+    job = LiveJob(spark, data_dir, "alerts", job_dir)
     kin = kinematics_stream(job)
     out = job.versions(kin, "steps")
     final = sinks.latest_versions(spark, out, ["mmsi", "event_time"], kin)
@@ -313,7 +320,7 @@ def _clean_vessels(rows: DataFrame) -> DataFrame:
                            "x", "y", "dt", "dist_m", "speed", "leg_seq")
 
 
-def live_clean_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_clean_tracks(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """The flagship clean over the deduplicated live feed, kept current per micro-batch.
 
     Each micro-batch re-cleans the vessels it touches from everything received
@@ -321,7 +328,7 @@ def live_clean_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     vessel, so a vessel that falls under the size filter disappears). The
     result is the latest version of every vessel.
     """
-    job = LiveJob(spark, data_dir, "clean")
+    job = LiveJob(spark, data_dir, "clean", job_dir)
     silver = job.silver()
     rows_dir, marks_dir = f"{job.root}/tracks", f"{job.root}/versions"
 
