@@ -165,3 +165,23 @@ def test_profile_exact_quartiles(spark, data_dir):
     pos = np.searchsorted(ranks, a.p50)
     assert abs(pos - 0.5 * len(s)) <= 0.01 * len(s) + 1
     assert a.mean == pytest.approx(r.mean, rel=1e-9)
+
+
+def test_csv_scan_numbers_rows_in_file_order(spark, data_dir, tmp_path):
+    from wakeline.plans.clean import CleanRun
+    from wakeline.operators.normalise import normalise
+    from wakeline.settings import CleaningSettings
+    from wakeline.sources import csv as csvio
+    from wakeline.sources import schemas
+    raw = tables.read_reports(spark, data_dir)
+    out = str(tmp_path / "reports_csv")
+    # Several files, each in report order: the layout a delivery of CSV parts would have.
+    (raw.repartitionByRange(3, "report_id").sortWithinPartitions("report_id").drop("report_id")
+        .write.option("header", True).csv(out))
+    back = csvio.read_csv_numbered(spark, out, schemas.REPORTS_CSV, "report_id")
+    rank = {r.report_id: i for i, r in enumerate(raw.select("report_id").orderBy("report_id").collect())}
+    got = {r.report_id: (r.shipid, r.t) for r in back.collect()}
+    exp = {rank[r.report_id]: (r.shipid, r.t) for r in raw.collect()}
+    assert got == exp
+    run = CleanRun(normalise(back, CleaningSettings()), CleaningSettings(), checkpoint=False)
+    assert run.kept.count() == jobs.clean_tracks(spark, data_dir).count()

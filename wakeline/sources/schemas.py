@@ -52,3 +52,6 @@ SETTINGS = T.StructType([
     T.StructField("convert_to_utm", T.BooleanType()),
     T.StructField("fix_values", T.IntegerType()),
 ])
+
+# The default CSV layout: the report table without a row id (rows are identified by position).
+REPORTS_CSV = T.StructType([f for f in REPORTS.fields if f.name != "report_id"])
