@@ -124,7 +124,12 @@ def test_multi_batch_and_resume(spark, sf, split_feed, tmp_path):
     live.live_kinematics(spark, feed, f"{jobs_dir}/kin")
     live.live_leg_sessions(spark, feed, f"{jobs_dir}/ses")
     live.live_dedup(spark, feed, f"{jobs_dir}/dedup")
+    live.live_late_reports(spark, feed, f"{jobs_dir}/late")
     _stage(spark, parts, 6, feed)
+    late = live.live_late_reports(spark, feed, f"{jobs_dir}/late")
+    assert same(late, live.live_late_reports(spark, sf), late.columns)
+    again = live.live_late_reports(spark, feed, f"{jobs_dir}/late")
+    assert same(again, late, late.columns)
     dedup = live.live_dedup(spark, feed, f"{jobs_dir}/dedup")
     assert same(dedup, batch_dedup(spark, sf), dedup.columns)
     kin = live.live_kinematics(spark, feed, f"{jobs_dir}/kin")

@@ -37,6 +37,8 @@ MAX_LATENESS_S = 3600
 WATERMARK = "2 hours"
 LEG_GAP_S = 1800
 MAX_SPEED = 25.0
+# The feed arrives in received_at order; this only absorbs disorder between files.
+ARRIVAL_WATERMARK = "1 minute"
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -124,17 +126,36 @@ def live_dedup(spark: SparkSession, data_dir: str, job_dir: str | None = None) -
     return spark.read.schema(schemas.LIVE).parquet(job.silver())
 
 
-def live_late_reports(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
-    """Per station and arrival hour: messages, late messages, messages without a position time."""
-    job = LiveJob(spark, data_dir, "late", job_dir)
+def _late_counts(df: DataFrame) -> DataFrame:
     late = (F.unix_micros("received_at") - F.unix_micros("event_time")) > F.lit(MAX_LATENESS_S * 1_000_000)
-    counts = (job.source().withWatermark("received_at", "10 minutes")
-              .groupBy("station_id", F.window("received_at", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("n_messages"), F.count_if(F.coalesce(late, F.lit(False))).alias("n_late"),
+    return (df.groupBy("station_id", F.window("received_at", "1 hour").alias("w"))
+              .agg(F.count(F.lit(1)).alias("n_messages"),
+                   F.count_if(F.coalesce(late, F.lit(False))).alias("n_late"),
                    F.count_if(F.col("event_time").isNull()).alias("n_no_time"))
               .select("station_id", F.col("w.start").alias("hour"), "n_messages", "n_late", "n_no_time"))
-    out = job.versions(counts, "hours")
-    return sinks.latest_versions(spark, out, ["station_id", "hour"], counts)
+
+
+def live_late_reports(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Per station and arrival hour: messages, late messages, messages without a position time.
+
+    Messages arrive in ``received_at`` order, so an hour is final once the
+    arrival-time watermark passes its end; each final hour is written once
+    (append mode, exactly-once file sink). Hours still open when the input
+    ends are reported from their rows as they stand.
+    """
+    job = LiveJob(spark, data_dir, "late", job_dir)
+    out, ckpt = f"{job.root}/hours", f"{job.root}/_checkpoints/hours"
+    counts = _late_counts(job.source().withWatermark("received_at", ARRIVAL_WATERMARK))
+    q = (counts.writeStream.format("parquet").outputMode("append").option("path", out)
+         .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    q.awaitTermination()
+    closed = spark.read.schema(counts.schema).parquet(out)
+    # Hours close in arrival order, so every hour after the last closed one is still open.
+    last = closed.agg(F.max("hour")).first()[0]
+    rows = spark.read.schema(schemas.LIVE).parquet(table_path(data_dir, "ais_live"))
+    if last is not None:
+        rows = rows.where(F.col("received_at") >= F.lit(last) + F.expr("INTERVAL 1 HOUR"))
+    return closed.unionByName(_late_counts(rows))
 
 
 def live_hourly_vessel_counts(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
