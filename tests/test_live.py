@@ -84,6 +84,12 @@ def test_live_clean_equals_batch_clean(spark, sf):
     got = live.live_clean_tracks(spark, sf)
     exp = live._clean_vessels(batch_dedup(spark, sf))
     assert same(got, exp, ["msg_id", "mmsi", "event_time", "leg_seq"])
+    g = {(r.mmsi, r.event_time): r for r in got.collect()}
+    for r in exp.collect():
+        o = g[(r.mmsi, r.event_time)]
+        for c in ("dt", "dist_m", "speed", "x", "y"):
+            a, b = getattr(o, c), getattr(r, c)
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-12, abs=1e-9)
 
 
 @pytest.fixture(scope="module")

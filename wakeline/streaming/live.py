@@ -13,19 +13,21 @@ as late and state is released once no admitted message can touch it.
 
 from __future__ import annotations
 
+import math
 import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wakeline.functions import geo
 from wakeline.operators.normalise import normalise
+from wakeline.operators.outliers import _INF, _Removal
 from wakeline.plans.clean import CleanRun
 from wakeline.settings import CleaningSettings
 from wakeline.sources import schemas
@@ -331,9 +333,19 @@ def live_speed_alerts(spark: SparkSession, data_dir: str, job_dir: str | None =
 
 LIVE_CLEAN_COLUMNS = ["msg_id", "mmsi", "event_time", "x", "y", "dt", "dist_m", "speed", "leg_seq"]
 
+CLEAN_OUT = T.StructType([
+    T.StructField("msg_id", T.LongType()), T.StructField("mmsi", T.LongType()),
+    T.StructField("t_us", T.LongType()), T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType()),
+    T.StructField("dt", T.DoubleType()), T.StructField("dist_m", T.DoubleType()),
+    T.StructField("speed", T.DoubleType()), T.StructField("leg_seq", T.LongType()),
+    T.StructField("kept", T.BooleanType()),
+])
+CLEAN_STATE = ("n_legs long, has_last boolean, last_t double, last_x double, last_y double, "
+               "buf_t array<long>, buf_x array<double>, buf_y array<double>, buf_msg array<long>")
+
 
 def _clean_vessels(rows: DataFrame) -> DataFrame:
-    """The flagship clean over deduplicated live rows: id = mmsi, t = epoch seconds of event_time."""
+    """The flagship clean over deduplicated live rows, as a batch: id = mmsi, t = epoch seconds."""
     s = CleaningSettings(id_column="mmsi", time_column="event_time")
     run = CleanRun(normalise(rows.withColumn("event_time_ts", F.col("event_time")), s), s,
                    row_id="msg_id", numbered=False, checkpoint=False)
@@ -341,32 +353,104 @@ def _clean_vessels(rows: DataFrame) -> DataFrame:
                            "x", "y", "dt", "dist_m", "speed", "leg_seq")
 
 
+def _vessel_clean(key, pdfs, state):
+    """Keep one vessel's open stretches and re-clean them as reports arrive.
+
+    Stretches of reports separated by more than the leg gap are cleaned
+    independently (removals only widen gaps). A stretch ending more than the
+    leg gap before the watermark is final, because no admitted report can
+    join it; it is folded into the vessel's leg count and last kept report,
+    and only the rows of open stretches stay in state. Every row of an open
+    stretch is emitted again, as a version with its ``kept`` flag, whenever
+    the vessel receives reports.
+    """
+    s = CleaningSettings()
+    gap = float(s.leg_gap)
+    gap_us = int(gap * 1_000_000)
+    new = pd.concat(list(pdfs), ignore_index=True)
+    if state.exists:
+        n_legs, has_last, last_t, last_x, last_y, bt, bx, by, bm = state.get
+    else:
+        n_legs, has_last, last_t, last_x, last_y, bt, bx, by, bm = 0, False, 0.0, 0.0, 0.0, [], [], [], []
+    t_us = np.concatenate([np.asarray(bt, dtype="int64"), new["t_us"].to_numpy("int64")])
+    x = np.concatenate([np.asarray(bx, dtype=float), new["x"].to_numpy(float)])
+    y = np.concatenate([np.asarray(by, dtype=float), new["y"].to_numpy(float)])
+    msg = np.concatenate([np.asarray(bm, dtype="int64"), new["msg_id"].to_numpy("int64")])
+    order = np.argsort(t_us, kind="mergesort")
+    t_us, x, y, msg = t_us[order], x[order], y[order], msg[order]
+    t = t_us / 1e6
+    n = len(t)
+    stretch_start = np.concatenate([[True], np.diff(t) > gap]) if n else np.zeros(0, bool)
+    kept = np.zeros(n, bool)
+    fast = _Removal(gap, s.max_speed_ms, True, False)
+    slow = _Removal(gap, s.min_speed_ms, False, False)
+    for j in range(n):
+        if stretch_start[j]:
+            fast.reset()
+            slow.reset()
+        if fast.decide(t[j], x[j], y[j], 0.0, 0.0) != _INF:
+            continue
+        if s.min_speed_ms > 0 and slow.decide(t[j], x[j], y[j], 0.0, 0.0) != _INF:
+            continue
+        kept[j] = True
+    dt = np.full(n, np.nan)
+    dist = np.full(n, np.nan)
+    speed = np.full(n, np.nan)
+    leg = np.full(n, -1, dtype="int64")
+    p_has, pt, px, py, legs = has_last, last_t, last_x, last_y, n_legs
+    for j in np.flatnonzero(kept):
+        if p_has:
+            dt[j] = t[j] - pt
+            dist[j] = math.sqrt((x[j] - px) ** 2 + (y[j] - py) ** 2)
+            speed[j] = dist[j] / dt[j] if dt[j] != 0 else np.nan
+        if not p_has or dt[j] > gap:
+            legs += 1
+        leg[j] = legs - 1
+        p_has, pt, px, py = True, t[j], x[j], y[j]
+    out = pd.DataFrame({"msg_id": msg, "mmsi": key[0], "t_us": t_us, "x": x, "y": y, "dt": dt, "dist_m": dist,
+                        "speed": speed, "leg_seq": leg, "kept": kept})
+    # Fold stretches that no admitted report can reach any more.
+    wm_us = state.getCurrentWatermarkMs() * 1000
+    stretch_id = np.cumsum(stretch_start) - 1 if n else np.zeros(0, "int64")
+    keep_from = n
+    if n:
+        ends = {}
+        for j in range(n):
+            ends[stretch_id[j]] = t_us[j]
+        open_ids = [k for k, e in ends.items() if e + gap_us >= wm_us]
+        keep_from = int(np.flatnonzero(stretch_id == min(open_ids))[0]) if open_ids else n
+    closed_kept = np.flatnonzero(kept[:keep_from])
+    if len(closed_kept):
+        c = closed_kept[-1]
+        has_last, last_t, last_x, last_y = True, float(t[c]), float(x[c]), float(y[c])
+        n_legs = int(leg[c]) + 1
+    state.update((int(n_legs), bool(has_last), float(last_t), float(last_x), float(last_y),
+                  t_us[keep_from:].tolist(), x[keep_from:].tolist(), y[keep_from:].tolist(),
+                  msg[keep_from:].tolist()))
+    if n:
+        out["leg_seq"] = out["leg_seq"].where(out["kept"], None)
+        yield out
+
+
 def live_clean_tracks(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
-    """The flagship clean over the deduplicated live feed, kept current per micro-batch.
+    """The flagship clean over the deduplicated live feed, kept current per vessel.
 
-    Each micro-batch re-cleans the vessels it touches from everything received
-    so far for them and writes a new version of those vessels (a marker row per
-    vessel, so a vessel that falls under the size filter disappears). The
-    result is the latest version of every vessel.
+    Per-vessel state holds the open stretches of the track (see
+    :func:`_vessel_clean`); results are versions per report, and the final
+    table takes each report's latest version, keeps the kept ones and applies
+    the vessel-size filter (more than 20 kept reports).
     """
     job = LiveJob(spark, data_dir, "clean", job_dir)
-    silver = job.silver()
-    rows_dir, marks_dir = f"{job.root}/tracks", f"{job.root}/versions"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("mmsi").distinct()
-        history = spark.read.schema(schemas.LIVE).parquet(silver).join(touched, "mmsi", "left_semi")
-        cleaned = _clean_vessels(history).withColumn("_batch", F.lit(batch_id))
-        cleaned.write.mode("append").parquet(rows_dir)
-        touched.withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(marks_dir)
-
-    stream = spark.readStream.schema(schemas.LIVE).parquet(silver)
-    q = (stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{job.root}/_checkpoints/clean")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    latest = spark.read.parquet(marks_dir).groupBy("mmsi").agg(F.max("_batch").alias("_batch"))
-    try:
-        rows = spark.read.parquet(rows_dir)
-    except Exception:
-        return spark.createDataFrame([], _clean_vessels(spark.read.schema(schemas.LIVE).parquet(silver)).schema)
-    return rows.join(latest, ["mmsi", "_batch"]).dropDuplicates(["mmsi", "event_time"]).select(*LIVE_CLEAN_COLUMNS)
+    valid = with_position(job.silver_stream()).withColumns(
+        {"x": geo.mercator_x("lon", "lat"), "y": geo.mercator_y("lon", "lat"),
+         "t_us": F.unix_micros("event_time")})
+    cleaned = (valid.select("msg_id", "mmsi", "event_time", "t_us", "x", "y").groupBy("mmsi")
+               .applyInPandasWithState(_vessel_clean, CLEAN_OUT, CLEAN_STATE, "update",
+                                       GroupStateTimeout.NoTimeout))
+    out = job.versions(cleaned, "tracks")
+    latest = sinks.latest_versions(spark, out, ["mmsi", "t_us"], cleaned).where("kept")
+    sized = latest.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("mmsi")))
+    min_rows = CleaningSettings().min_rows
+    return (sized.where(F.col("_n") > min_rows)
+                 .select("msg_id", "mmsi", F.timestamp_micros("t_us").alias("event_time"), "x", "y", "dt",
+                         "dist_m", "speed", "leg_seq"))
