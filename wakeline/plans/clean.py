@@ -118,15 +118,42 @@ class CleanRun:
         return nulls.unionByName(dups).unionByName(missing).unionByName(outliers).unionByName(sparse)
 
     def audit(self) -> DataFrame:
-        """Rows per stage: input, each removal reason (0 allowed) and kept."""
+        """Rows per stage: input, each removal reason (0 allowed) and kept.
+
+        Counts come from the intermediate tables, not from labelling every
+        row: duplicates are keyed rows minus deduplicated rows, sparse rows are
+        survivors minus kept rows. Each table contributes signed counts per
+        stage, summed at the end.
+        """
         spark = self.normalised.sparkSession
-        counts = self.rejected().groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+
+        def stage(name, col, sign=1):
+            return F.struct(F.lit(name).alias("stage"), (F.lit(sign) * col).alias("rows"))
+
+        n_null_id = F.count_if(F.col("id").isNull())
+        n_null_t = F.count_if(F.col("id").isNotNull() & F.col("t").isNull())
+        n_all = F.count(F.lit(1))
+        parts = [
+            self.normalised.agg(F.array(
+                stage("input", n_all), stage("null_id", n_null_id), stage("null_time", n_null_t),
+                stage("duplicate", n_all - n_null_id - n_null_t)).alias("s")),
+            self.deduplicated.agg(F.array(
+                stage("duplicate", F.count(F.lit(1)), -1),
+                stage("missing_position", F.count_if(F.col("x").isNull() | F.col("y").isNull()))).alias("s")),
+            self.scanned.where(F.col("drop_phase").isNotNull()).groupBy("drop_phase").agg(
+                F.array(stage("too_fast", F.count_if(F.col("drop_phase") == "too_fast")),
+                        stage("too_slow", F.count_if(F.col("drop_phase") == "too_slow"))).alias("s")).select("s"),
+            self.survivors.agg(F.array(stage("sparse_vessel", F.count(F.lit(1)))).alias("s")),
+            self.kept.agg(F.array(stage("sparse_vessel", F.count(F.lit(1)), -1),
+                                  stage("kept", F.count(F.lit(1)))).alias("s")),
+        ]
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        counts = rows.select(F.inline("s")).groupBy("stage").agg(F.sum("rows").alias("rows"))
         stages = spark.createDataFrame([(s, i) for i, s in enumerate(["input"] + REASONS + ["kept"])],
                                        "stage string, _o int")
-        inp = self.normalised.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("input").alias("stage"), "rows")
-        kept = self.kept.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("kept").alias("stage"), "rows")
-        allc = counts.select(F.col("reason").alias("stage"), "rows").unionByName(inp).unionByName(kept)
-        return (F.broadcast(stages).join(allc, "stage", "left")
+        return (F.broadcast(stages).join(counts, "stage", "left")
                 .select("stage", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "_o")
                 .orderBy("_o").drop("_o"))
 
