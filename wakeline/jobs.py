@@ -16,7 +16,7 @@ from wakeline.functions.timeparse import text_to_seconds
 from wakeline.operators import dedup, kinematics, legs, rawtrack, repair, reports, sketches, summaries
 from wakeline.operators import normalise as norm
 from wakeline.plans import backfill, backfill_audit, job, resume
-from wakeline.plans.clean import CleanRun, clean_reports
+from wakeline.plans.clean import CleanRun, clean_reports, reasons_by_vessel
 from wakeline.settings import CleaningSettings
 from wakeline.sources import csv, tables
 from wakeline.sources.workspace import materialize, new_run_dir
@@ -197,15 +197,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_reasons_by_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vessel: input rows, rows removed for each reason and rows kept."""
-    run = _run(spark, data_dir)
-    reasons = ["null_time", "duplicate", "missing_position", "too_fast", "too_slow", "sparse_vessel"]
-    names = {"sparse_vessel": "n_sparse"}
-    rows = (run.rejected().where(F.col("id").isNotNull()).select("id", "reason")
-            .unionByName(run.kept.select("id", F.lit("kept").alias("reason"))))
-    aggs = [F.count(F.lit(1)).alias("n_input")]
-    aggs += [F.count_if(F.col("reason") == r).alias(names.get(r, f"n_{r}")) for r in reasons]
-    aggs += [F.count_if(F.col("reason") == "kept").alias("n_kept")]
-    return rows.groupBy("id").agg(*aggs)
+    return reasons_by_vessel(_run(spark, data_dir))
 
 
 def outlier_pass_counts(spark: SparkSession, data_dir: str) -> DataFrame:

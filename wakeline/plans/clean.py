@@ -158,6 +158,39 @@ class CleanRun:
                 .orderBy("_o").drop("_o"))
 
 
+def reasons_by_vessel(run: CleanRun) -> DataFrame:
+    """Per vessel key: input rows, rows removed for each reason and rows kept (NULL keys left out).
+
+    Built from signed per-vessel counts of the intermediate tables, like
+    :meth:`CleanRun.audit`, so no raw row needs a label.
+    """
+    def counts(df, **stages):
+        cols = [F.struct(F.lit(k).alias("stage"), v.alias("rows")) for k, v in stages.items()]
+        return df.groupBy("id").agg(F.array(*cols).alias("s"))
+
+    one = F.count(F.lit(1))
+    keyed_in = run.normalised.where(F.col("id").isNotNull())
+    parts = [
+        counts(keyed_in, n_input=one, n_null_time=F.count_if(F.col("t").isNull()),
+               n_duplicate=F.count_if(F.col("t").isNotNull())),
+        counts(run.deduplicated, n_duplicate=-one,
+               n_missing_position=F.count_if(F.col("x").isNull() | F.col("y").isNull())),
+        counts(run.scanned, n_too_fast=F.count_if(F.col("drop_phase") == "too_fast"),
+               n_too_slow=F.count_if(F.col("drop_phase") == "too_slow")),
+        counts(run.survivors, n_sparse=one),
+        counts(run.kept, n_sparse=-one, n_kept=one),
+    ]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    names = ["n_input", "n_null_time", "n_duplicate", "n_missing_position", "n_too_fast", "n_too_slow",
+             "n_sparse", "n_kept"]
+    long = rows.select("id", F.inline("s"))
+    return long.groupBy("id").agg(
+        *[F.coalesce(F.sum(F.when(F.col("stage") == n, F.col("rows"))), F.lit(0)).cast("bigint").alias(n)
+          for n in names])
+
+
 def clean_reports(raw: DataFrame, settings: CleaningSettings = CleaningSettings(), **options) -> CleanRun:
     """Normalise a raw report table and prepare its clean (lazy)."""
     return CleanRun(normalise(raw, settings), settings, **options)
