@@ -36,8 +36,10 @@ class CleanRun:
     ``size_filter`` is ``"vessel"`` (keep vessels with more than ``min_rows``
     rows, the default) or ``"leg"`` (keep legs with at least ``min_rows``
     rows). With ``numbered`` false no global ``leg_num``
-    is computed. With ``checkpoint`` true the scanned survivors are written
-    once to the session's checkpoint folder, so the lookup and the final join
+    is computed. With ``checkpoint`` true the scanned rows (with their outlier
+    verdicts) are written
+    once to the session's checkpoint folder, so the lookup, the final join and
+    the audits
     read them instead of rerunning the scan.
     """
 
@@ -63,14 +65,16 @@ class CleanRun:
 
     @cached_property
     def scanned(self) -> DataFrame:
-        return scan_tracks(self.complete, self.settings, self.row_id, slow=self.slow)
+        """Complete rows with their outlier verdicts; written once when checkpointing, so the
+        survivors, the rejections and the audit read it instead of rerunning the scan."""
+        s = scan_tracks(self.complete, self.settings, self.row_id, slow=self.slow)
+        if self.checkpoint:
+            s = materialize(s, new_run_dir(self.normalised.sparkSession, "scanned"))
+        return s
 
     @cached_property
     def survivors(self) -> DataFrame:
-        s = self.scanned.where(F.col("drop_phase").isNull()).drop("drop_phase", "drop_pass")
-        if self.checkpoint:
-            s = materialize(s, new_run_dir(self.normalised.sparkSession, "survivors"))
-        return s
+        return self.scanned.where(F.col("drop_phase").isNull()).drop("drop_phase", "drop_pass")
 
     @cached_property
     def lookup(self) -> DataFrame:
