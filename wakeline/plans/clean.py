@@ -35,12 +35,10 @@ class CleanRun:
 
     ``size_filter`` is ``"vessel"`` (keep vessels with more than ``min_rows``
     rows, the default) or ``"leg"`` (keep legs with at least ``min_rows``
-    rows). With ``numbered`` false no global ``leg_num``
-    is computed. With ``checkpoint`` true the scanned rows (with their outlier
-    verdicts) are written
-    once to the session's checkpoint folder, so the lookup, the final join and
-    the audits
-    read them instead of rerunning the scan.
+    rows). With ``numbered`` false no global ``leg_num`` is computed. With
+    ``checkpoint`` true the scanned rows (with their outlier verdicts) are
+    written once to the session's checkpoint folder, so the lookup, the final
+    join and the audits read them instead of rerunning the scan.
     """
 
     normalised: DataFrame
