@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import track, tracks
 from wakeline.plans.clean import CleanRun

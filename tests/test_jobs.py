@@ -1,6 +1,5 @@
 """Jobs over the given tables: brute force, laws, round trips and restarts."""
 
-import math
 
 import numpy as np
 import pytest
