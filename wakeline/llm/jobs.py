@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm.bpe import decode_ids, encode_texts
+from wakeline.llm.contamination import find_passages
 from wakeline.llm.language import held_out, identify_language, learn_languages
+from wakeline.llm.near_vectors import link_vectors
 from wakeline.llm.page_text import extract_text
 from wakeline.llm.pseudonyms import find_edits, pseudonymise
+from wakeline.llm.similar_texts import join_similar
 from wakeline.llm.token_counts import count_after_edits
 from wakeline.llm.url_filter import filter_urls
 
@@ -59,3 +62,20 @@ def token_counts_after_redaction(spark: SparkSession, data_dir: str, key: str =
     """Token counts of every document before and after pseudonyms replace its personal values."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
     return count_after_edits(find_edits(docs, key), drop=("text", "edits"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of all embeddings at a cosine of 0.95 or more."""
+    return link_vectors(_read(spark, data_dir, "embeddings"), least=0.95)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark passages that documents hold, one row for each document and benchmark item."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_passages(docs, _read(spark, data_dir, "benchmark"), drop=("text",))
+    return found.select("doc_id", F.inline("passages"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of all documents by four-word shingles at a similarity of 85 % or more."""
+    return join_similar(_read(spark, data_dir, "documents"), width=4, percent=85)
