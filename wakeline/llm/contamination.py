@@ -144,10 +144,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
 
     Each has the item's id, the place of its best piece in bytes of the text, and
     that piece's edits. Case and the amount of white space don't count. Null and
-    empty texts hold none and aren't looked for. The benchmark is broadcast; one
+    empty texts hold none and aren't looked for; an item without an id has the id -1. The benchmark is broadcast; one
     over ``max_benchmark_bytes`` is refused, to be given in parts.
     """
-    items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text")).dropna()
+    items = benchmark.select(F.coalesce(F.col(item_id).cast("long"), F.lit(-1)).alias("id"), F.col(item_text).alias("text")).dropna()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > max_benchmark_bytes:
         raise ValueError(f"the benchmark has {size} bytes of text; give it in parts of up to {max_benchmark_bytes}")

@@ -12,6 +12,7 @@ from wakeline.llm.near_vectors import link_vectors
 from wakeline.llm.page_text import extract_text
 from wakeline.llm.pseudonyms import find_edits, pseudonymise
 from wakeline.llm.similar_texts import join_similar
+from wakeline.llm.text_scores import score_texts
 from wakeline.llm.token_counts import count_after_edits
 from wakeline.llm.url_filter import filter_urls
 
@@ -79,3 +80,8 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of all documents by four-word shingles at a similarity of 85 % or more."""
     return join_similar(_read(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of all documents under a model learnt from four fifths of them."""
+    return score_texts(_read(spark, data_dir, "documents"), held_out("doc_id", 5, 1))

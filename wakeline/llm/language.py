@@ -173,14 +173,14 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", row
 
     rows = sorted(drawn.groupBy("lang").applyInArrow(fit, "lang string, p array<double>").collect())
     n = np.array([known[r["lang"]] for r in rows], float)
-    return LanguageModel([r["lang"] for r in rows], n / n.sum(), np.array([r["p"] for r in rows]).T)
+    return LanguageModel([r["lang"] for r in rows], n / max(n.sum(), 1), np.array([r["p"] for r in rows]).T)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text", tokenizers: str | None = None,
                       drop: tuple[str, ...] = ()) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole text, and ``score``, its probability among those known.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learnt.
+    A text that is null or has no letter is ``und`` with score 0. If no language was learnt, other texts have none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -190,8 +190,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
         p = np.vstack([p, np.zeros(len(languages))]) if languages else np.zeros((len(pieces) + 1, 0))
 
         def identify(texts: pa.Array):
+            lettered = pc.match_substring_regex(texts.fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
             if not languages:
-                return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+                return [None if ok else UNDETERMINED for ok in lettered], np.zeros(len(texts))
             words = scan_words(texts)
             likely = np.log(np.maximum(Lattice(words.data, words.starts, words.ends, pieces).likelihood(p), 1e-300))
             sums = np.zeros((len(words.word) + 1, len(languages)))
@@ -199,7 +200,6 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
             total = np.diff(sums[words.first], axis=0) + np.log(prior)
             best = total.argmax(axis=1)
             score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-            lettered = pc.match_substring_regex(texts.fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
             return [languages[b] if ok else UNDETERMINED for b, ok in zip(best.tolist(), lettered)], np.where(lettered, score, 0)
 
         return identify

@@ -118,7 +118,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.95, row_id: str = "vec_id"
     rows = vectors.select(F.col(row_id).alias("id"), F.col(vector).alias("vector")).withColumn(
         "same", F.when(F.coalesce(usable, F.lit(False)), F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))))
     folder = new_run_dir(vectors.sparkSession, "near-vectors")
-    distinct = rows.filter("same IS NOT NULL").groupBy("same").agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+    distinct = rows.filter("same IS NOT NULL").groupBy("same").agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("vector").alias("vector")).filter("rep IS NOT NULL")
 
     def start():
         known: dict[int, list] = {}

@@ -129,7 +129,7 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80, row_id: str
     docs = docs.select(F.col(row_id).alias("id"), F.col(text).alias("text"))
     sketches = materialize(sketch_texts(docs, width), f"{folder}/sketches")
     same = ["n_shingles", "set_1", "set_2"]
-    distinct = sketches.filter("n_shingles > 0").groupBy(*same).agg(F.min(F.struct("id", "bands")).alias("r")).select(*same, "r.*")
+    distinct = sketches.filter("n_shingles > 0 AND id IS NOT NULL").groupBy(*same).agg(F.min(F.struct("id", "bands")).alias("r")).select(*same, "r.*")
     distinct = materialize(distinct, f"{folder}/distinct")
 
     keys = distinct.select("id", F.explode("bands").alias("key"))
