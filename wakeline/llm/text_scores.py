@@ -1,6 +1,6 @@
 """Scoring texts with a bigram language model learnt from the corpus itself.
 
-Texts are cut into chunks of a few million tokens. Each chunk sends its distinct
+Texts are cut into chunks of some million tokens. Each chunk sends its distinct
 words, and then its distinct word pairs with their counts, to shards by hash.
 A shard adds up what all chunks send, builds its part of the n-gram trie and
 answers each chunk from it. So neither the vocabulary nor the model is ever
@@ -24,7 +24,7 @@ from wakeline.sources.workspace import materialize, new_run_dir
 
 #: The token that ends a text, and that the next text's first word follows.
 END = np.uint64(0x5BD1E9955BD1E995)
-CHUNK_TOKENS = 4_000_000
+CHUNK_TOKENS = 2_500_000
 _ZSTD = pa.Codec("zstd")
 
 
@@ -182,9 +182,9 @@ def score_texts(docs: DataFrame, held_out: Column, row_id: str = "doc_id", text:
     def score(batches):
         unknown = (n_once + 1) / (n_train + n_once + 1)
         for row in _rows(batches):
-            sizes, parts = np.array(row["sizes"].values), row["parts"].as_py()
+            sizes, parts = np.array(row["sizes"].values), row["parts"].values
             codes = _unpack(row["codes"].as_py(), int(sizes.sum()), np.int32)
-            count = np.concatenate([np.array(p["totals"], np.int64) for p in parts])
+            count = parts.field("totals").flatten().to_numpy()
             own = np.where(count > 0, (1 - unknown) * count / max(n_train, 1), unknown)
             base = np.log10((count + 0.5) / (n_train + 0.5 * (n_words + 1)))
             before = np.empty(len(codes), np.int64)
@@ -192,7 +192,7 @@ def score_texts(docs: DataFrame, held_out: Column, row_id: str = "doc_id", text:
             before[:1] = codes[-1:]  # a chunk's last token is an end
             pairs, which = np.unique(before * len(count) + codes, return_inverse=True)
             contexts = np.cumsum(np.diff(pairs // len(count), prepend=-1) > 0) - 1
-            seen, left = (LEVELS[np.frombuffer(b"".join(p[k] for p in parts), np.uint8)] for k in ("seen", "left"))
+            seen, left = (LEVELS[np.frombuffer(b"".join(parts.field(k).to_pylist()), np.uint8)] for k in ("seen", "left"))
             p = np.log10(seen + left[contexts] * own[pairs % len(count)])
             first = np.cumsum(sizes) - sizes
             yield pa.RecordBatch.from_arrays(
