@@ -24,7 +24,7 @@ from wakeline.sources.workspace import materialize, new_run_dir
 
 #: The token that ends a text, and that the next text's first word follows.
 END = np.uint64(0x5BD1E9955BD1E995)
-CHUNK_TOKENS = 2_500_000
+CHUNK_TOKENS = 1_500_000
 _ZSTD = pa.Codec("zstd")
 
 
