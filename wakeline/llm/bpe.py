@@ -52,7 +52,7 @@ class Merger:
     #: Pre-tokens of more bytes are merged one by one.
     LONG = 200
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 1_000_000):
+    def __init__(self, ranks: dict[bytes, int], limit: int = 250_000):
         self.ranks, self.limit = ranks, limit
         self.pair_ranks = PairRanks(ranks)
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
@@ -198,9 +198,7 @@ def decode_ids(docs: DataFrame, ids: str = "ids", tokenizers: str | None = None,
         token = dict(zip(ranks.values(), ranks.keys()))
 
         def decode(rows: pa.Array):
-            values = rows.values.to_numpy(zero_copy_only=False).tolist()
-            bounds = rows.offsets.to_pylist()
-            return [[b"".join(map(token.__getitem__, values[a:b])) for a, b in zip(bounds, bounds[1:])]]
+            return [[b"".join(map(token.__getitem__, ids_.values.to_numpy().tolist())) if ids_.is_valid and len(ids_) else b"" for ids_ in rows]]
 
         return decode
 
