@@ -163,9 +163,11 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", row
     language are left out.
     """
     docs = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(row_id).alias("draw")).dropna()
-    sizes = docs.groupBy("lang").agg(F.count("*").alias("n"))
-    known = {r["lang"]: r["n"] for r in sizes.collect()}  # one row for each language
-    drawn = docs.join(sizes, "lang").filter(F.pmod("draw", F.lit(1 << 30)) < F.lit(sample_rows << 30) / F.col("n")).select("lang", "text")
+    known = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}  # one row for each language
+    if not known:
+        return LanguageModel([], np.zeros(0), np.zeros((0, 0)))
+    most = F.create_map(*(F.lit(x) for lang_, n in known.items() for x in (lang_, min(sample_rows << 30, n << 30) // n)))
+    drawn = docs.filter(F.pmod("draw", F.lit(1 << 30)) < most[F.col("lang")]).select("lang", "text")
 
     def fit(table: pa.Table) -> pa.Table:
         p = _fit(table["text"].combine_chunks(), Pieces(tokenizers), rounds, floor=0.05)
