@@ -70,3 +70,18 @@ def test_stationary_share_and_running_totals(spark):
                                   "id long, t long, report_id long, dt double").withColumn("dist_m", F.col("dt"))
     got = [r.dt_cum for r in reports.running_totals(steps, ("id",)).orderBy("t").collect()]
     assert got == [None, 1.0, None, 3.0]
+
+
+def test_text_time_between_other_white_space(spark):
+    from wakeline.functions.timeparse import _canonical
+
+    row = spark.createDataFrame([("\t2026-03-05 14:22:10\n",)], "s string").select(_canonical(F.col("s")).alias("t")).first()
+    assert row["t"] == "2026-03-05T14:22:10Z"
+
+
+def test_first_report_keeps_undefined_coordinates(spark, data_root):
+    from wakeline import jobs
+
+    raw = spark.read.parquet(f"{data_root}/odd/ais_reports.parquet").select("report_id", F.col("lat").alias("raw"))
+    rows = jobs.dedup_first_report(spark, f"{data_root}/odd").join(raw, "report_id")
+    assert rows.filter(F.isnan("raw")).count() > 0 and rows.filter("NOT lat <=> raw").count() == 0

@@ -19,7 +19,7 @@ CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 
 def _canonical(text: Column) -> Column:
-    s = F.trim(text)
+    s = F.regexp_replace(text, r"^\s+|\s+$", "")
     iso_offset = F.regexp_extract(s, ISO_PATTERN, 4)
     iso = F.concat(F.regexp_extract(s, ISO_PATTERN, 1), F.lit("T"),
                    F.regexp_extract(s, ISO_PATTERN, 2), F.regexp_extract(s, ISO_PATTERN, 3),

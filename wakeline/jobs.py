@@ -77,8 +77,9 @@ def validate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- clean steps
 
 def dedup_first_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One report per (vessel, time): the first in file order."""
-    keyed = dedup.drop_unkeyed(_normalised(spark, data_dir))
+    """One report per (vessel, time): the first in file order, with its columns as delivered."""
+    raw = tables.bind_roles(tables.read_reports(spark, data_dir), SHIPPED.id_column, SHIPPED.lon_column, SHIPPED.lat_column, SHIPPED.time_column)
+    keyed = dedup.drop_unkeyed(raw.select("report_id", "id", "t", "lon", "lat"))
     return dedup.first_per_key(keyed).select("report_id", "id", "t", "lon", "lat")
 
 

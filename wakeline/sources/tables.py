@@ -49,7 +49,7 @@ def with_file_row_number(spark: SparkSession, path: str, schema, name: str = "ro
         "_file",
         F.coalesce(F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_off"))
-    return (df.join(F.broadcast(offsets), "_file")
+    return (df.join(offsets, "_file")
               .select((F.col("_off") + F.col("_row")).cast("bigint").alias(name),
                       *[F.col(f.name) for f in schema.fields]))
 

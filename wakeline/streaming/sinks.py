@@ -8,6 +8,7 @@ be overwritten or deleted.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +52,9 @@ def latest_versions(spark: SparkSession, out: str, keys: list[str], schema_like:
     """The latest version of every key in a versioned result folder."""
     try:
         v = spark.read.parquet(out)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing was written yet
+            raise
         return spark.createDataFrame([], schema_like.schema)
     values = [c for c in v.columns if c not in keys and c != "_batch"]
     latest = v.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
