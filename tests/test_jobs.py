@@ -4,12 +4,14 @@
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 import bruteforce
 from wakeline import jobs
-from wakeline.plans import backfill, resume
-from wakeline.sources import tables
-from wakeline.sources.workspace import new_run_dir
+from wakeline.operators import legs, summaries
+from wakeline.plans import backfill, delivery, resume
+from wakeline.sources import csv, schemas, tables
+from wakeline.sources.workspace import materialize, new_run_dir
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -128,6 +130,103 @@ def test_merge_backfill_equals_clean_over_union(spark, data_dir):
             assert after[rid] == r
 
 
+@pytest.mark.parametrize("part", ["batch", "vessels", "rows", "manifest"])
+def test_failed_merge_can_be_repeated(spark, data_root, monkeypatch, part):
+    reports = tables.read_reports(spark, f"{data_root}/sf0.001")
+    batch = tables.read_reports(spark, f"{data_root}/sf0.001", "ais_backfill")
+    store = backfill.CleanedStore(spark, new_run_dir(spark, "store_test"))
+    before = store.build(reports).count()
+
+    def stop_after(df, path):
+        out = materialize(df, path)
+        if path.endswith(f"/{part}"):
+            raise RuntimeError("stopped")
+        return out
+
+    def no_commit(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(backfill, "materialize", stop_after)
+        if part == "manifest":
+            m.setattr(store, "_commit", no_commit)
+        with pytest.raises(RuntimeError, match="stopped"):
+            store.merge(reports, batch)
+    assert store.table().count() == before
+    union = jobs.clean_reports(reports.unionByName(batch), numbered=False).kept.select(*backfill.MERGE_COLUMNS)
+    merged = store.merge(reports, batch).select(*backfill.MERGE_COLUMNS)
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, union.collect()))
+
+
+def test_merge_writes_only_touched_vessels(spark, data_root):
+    reports = tables.read_reports(spark, f"{data_root}/sf0.001")
+    batch = tables.read_reports(spark, f"{data_root}/sf0.001", "ais_backfill").where("shipid IS NOT NULL")
+    one = batch.where(F.col("shipid") == batch.agg(F.min("shipid")).first()[0])
+    path = new_run_dir(spark, "store_test")
+    store = backfill.CleanedStore(spark, path)
+    store.build(reports)
+    store.merge(reports, one)
+    written = spark.read.parquet(f"{path}/merge-*/rows")
+    assert written.select("id").distinct().count() <= 1
+    everything = store.merge(reports, batch)
+    union = jobs.clean_reports(reports.unionByName(batch), numbered=False).kept
+    assert everything.count() == union.count()
+
+
+def test_resume_refuses_other_units(spark, data_root):
+    reports = tables.read_reports(spark, f"{data_root}/sf0.001")
+    job_dir = new_run_dir(spark, "resume_test")
+    with pytest.raises(resume.StopRequested):
+        resume.resumable_clean(spark, reports, job_dir, stop_after=1)
+    with pytest.raises(ValueError, match="started with 8 units"):
+        resume.resumable_clean(spark, reports, job_dir, units=4)
+    out = jobs.clean_tracks_resume(spark, f"{data_root}/sf0.001", job_dir)
+    assert out.count() == jobs.clean_tracks(spark, f"{data_root}/sf0.001").count()
+
+
+def test_legs_that_start_together_are_numbered_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(legs, "RID_BLOCK", 10)
+    starts = [(i, 0, 0 if i % 3 else 5000 * (i % 4), i * 7 % 1000) for i in range(1000)]
+    df = spark.createDataFrame(starts, "id long, leg_seq long, start_t long, start_rid long")
+    got = [r.id for r in legs.number_legs(df).orderBy("leg_num").collect()]
+    assert got == [r[0] for r in sorted(starts, key=lambda r: r[2:])]
+    assert [r.leg_num for r in legs.number_legs(df).orderBy("leg_num").collect()] == list(range(1000))
+
+
+def test_csv_delivery_is_cleaned_to_csv(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    folder = new_run_dir(spark, "delivery_test")
+    reports = tables.read_reports(spark, data_dir).withColumn("lat", F.when(~F.isnan("lat"), F.col("lat")))
+    csv.write_sorted_csv(reports.withColumnRenamed("sog", "speed"), f"{folder}/in", ["report_id"])
+    known = T.StructType([T.StructField("speed", T.DoubleType()), *schemas.REPORTS.fields])
+    out = delivery.clean_csv(spark, f"{folder}/in", f"{folder}/out", known=known)
+    assert out.columns == ["row_no", "report_id", "id", "t", "lon", "lat", "reported_speed", "cog", "heading",
+                           "nav_status", "dt", "dlon", "dlat", "dist_m", "speed", "leg_num"]
+    expected = jobs.clean_tracks(spark, data_dir).select("report_id", "x", "y", "sog", "speed", "leg_num")
+    got = out.select("report_id", "lon", "lat", "reported_speed", "speed", "leg_num")
+    assert sorted(map(str, got.collect())) == sorted(
+        map(str, expected.toDF("report_id", "lon", "lat", "reported_speed", "speed", "leg_num").collect()))
+    with pytest.raises(ValueError, match="vessel_hash"):
+        delivery.clean_csv(spark, f"{folder}/in", f"{folder}/none", jobs.TEXT_SETTINGS, known)
+
+
+def test_repaired_csv_keeps_positions_of_the_clean(spark, data_dir):
+    out = jobs.write_repaired_csv(spark, data_dir).where("lon IS NOT NULL").select("report_id", "lon", "lat")
+    clean = jobs.clean_tracks(spark, data_dir).select("report_id", "x", "y")
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, clean.collect()))
+
+
+def test_position_runs_and_leg_pairs(spark):
+    positions = "AABAAAC"
+    rows = [(i, 1, i * 60, ord(p) * 1.0, 1.0, ord(p) * 10000.0, 0.0, 0, 102.3 if i == 3 else float(i))
+            for i, p in enumerate(positions)]
+    df = spark.createDataFrame(rows, "report_id long, id long, t long, lon double, lat double, x double, y double, "
+                                     "leg_seq long, sog double")
+    runs = summaries.repeated_position_runs(df).orderBy("start_t").collect()
+    assert [(r.start_t, r.duration_s, r.n_reports, r.max_sog) for r in runs] == [(0, 60, 2, 1.0), (180, 120, 3, 5.0)]
+    assert [tuple(r) for r in summaries.leg_od_pairs(df).collect()] == [(ord("A"), 0, ord("C"), 0, 1, 1)]
+
+
 def test_resume_after_stop(spark, data_dir):
     reports = tables.read_reports(spark, data_dir)
     job_dir = new_run_dir(spark, "resume_test")

@@ -3,10 +3,12 @@
 import numpy as np
 import pytest
 
+from wakeline.operators import sketches
 from wakeline.operators.quantiles import exact_quantiles
 
 
-def test_exact_quantiles_match_numpy(spark):
+@pytest.mark.parametrize("margin", [None, 0.0])  # without a margin, brackets miss and are widened
+def test_exact_quantiles_match_numpy(spark, margin):
     rng = np.random.default_rng(7)
     rows = []
     groups = {"a": rng.normal(size=5000), "b": np.round(rng.exponential(size=3000), 1),
@@ -16,7 +18,7 @@ def test_exact_quantiles_match_numpy(spark):
     rows += [("a", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     qs = [0.25, 0.5, 0.75, 0.95]
-    got = {(r.g, r.q): r.quantile for r in exact_quantiles(df, ["g"], "v", qs, accuracy=100, in_memory_limit=0).collect()}
+    got = {(r.g, r.q): r.quantile for r in exact_quantiles(df, ["g"], "v", qs, accuracy=100, margin=margin).collect()}
     assert len(got) == len(groups) * len(qs)
     for g, vals in groups.items():
         for q in qs:
@@ -24,8 +26,11 @@ def test_exact_quantiles_match_numpy(spark):
     assert got[("c", 0.25)] == 1.75 and got[("c", 0.5)] == 2.5
 
 
-def test_in_memory_path_agrees(spark):
-    df = spark.createDataFrame([("a", float(i % 17)) for i in range(1000)], "g string, v double")
-    a = {r.q: r.quantile for r in exact_quantiles(df, ["g"], "v", [0.1, 0.9], accuracy=50, in_memory_limit=0).collect()}
-    b = {r.q: r.quantile for r in exact_quantiles(df, ["g"], "v", [0.1, 0.9]).collect()}
-    assert a == pytest.approx(b)
+def test_nearest_rank_quantiles(spark):
+    values = [3.0, 1.0, 2.0, 2.0, 9.0, 4.0, 7.0]
+    df = spark.createDataFrame([("a", v) for v in values] + [("b", 5.0), ("b", None)], "g string, v double")
+    got = {r.g: r for r in sketches.grouped_quantiles(df, "g", "v", {"p50": 0.5, "p95": 0.95}).collect()}
+    assert (got["a"].n, got["a"].p50, got["a"].p95) == (7, 3.0, 9.0)
+    assert (got["b"].n, got["b"].p50, got["b"].p95) == (1, 5.0, 5.0)
+    whole = spark.createDataFrame([(i % 100,) for i in range(1000)], "v long")
+    assert {r.q: r.v for r in sketches.deciles(whole, "v").collect()} == {i / 10: 10.0 * i - 1 for i in range(1, 10)}

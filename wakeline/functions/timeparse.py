@@ -71,9 +71,3 @@ def utc_date_of_seconds(t) -> Column:
     """UTC calendar date of epoch seconds, computed without the session zone."""
     t = F.col(t) if isinstance(t, str) else t
     return F.date_from_unix_date(F.floor(t / F.lit(86400)).cast("int"))
-
-
-def floor_to_hour(ts) -> Column:
-    """A TIMESTAMP truncated to the UTC hour, computed without the session zone."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))

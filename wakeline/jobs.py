@@ -154,13 +154,13 @@ def drop_short_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_long_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned legs cut into consecutive pieces of at most 1000 rows."""
-    kept = _run(spark, data_dir).kept
+    kept = _run(spark, data_dir, numbered=False).kept
     return legs.split_long_legs(kept, SHIPPED.max_rows).select("report_id", "id", "leg_seq", "leg_part")
 
 
 def step_bearing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward bearing of each cleaned step within its leg, degrees from north."""
-    kept = _run(spark, data_dir).kept
+    kept = _run(spark, data_dir, numbered=False).kept
     w = Window.partitionBy("id", "leg_seq").orderBy("t", "report_id")
     b = geo.forward_bearing(F.lag("lon").over(w), F.lag("lat").over(w), "lon", "lat")
     return kept.select("report_id", "id", "leg_seq", b.alias("bearing"))
@@ -188,17 +188,17 @@ def clean_tracks_unprojected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw report the clean removed, with the first step that removed it."""
-    return _run(spark, data_dir).rejected()
+    return _run(spark, data_dir, numbered=False).rejected()
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input rows, rows removed at each step and rows kept."""
-    return _run(spark, data_dir).audit()
+    return _run(spark, data_dir, numbered=False).audit()
 
 
 def drop_reasons_by_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vessel: input rows, rows removed for each reason and rows kept."""
-    return reasons_by_vessel(_run(spark, data_dir))
+    return reasons_by_vessel(_run(spark, data_dir, numbered=False))
 
 
 def outlier_pass_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +230,7 @@ def clean_text_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship clean over the text layout; unreadable times go to a quarantine table."""
     run = _text_run(spark, data_dir)
     feed = tables.read_text_feed(spark, data_dir)
-    bad = feed.where(F.col("vessel_hash").isNotNull() & text_to_seconds("report_time").isNull())
+    bad = feed.where(text_to_seconds("report_time").isNull())
     materialize(bad, new_run_dir(spark, "text_bad_time"))
     kept = (run.kept.withColumnRenamed("speed", "speed_ms")
             .withColumnRenamed("reported_speed", "speed"))
@@ -254,7 +254,7 @@ REPAIR_COLUMNS = ["report_id", "id", "t", "lon", "lat", "x", "y", *PASS_THROUGH,
 
 
 def _repaired(spark, data_dir, settings=SHIPPED) -> DataFrame:
-    run = _run(spark, data_dir, settings)
+    run = _run(spark, data_dir, settings, numbered=False)
     return repair.raw_legs(run.keyed, run.kept, settings)
 
 
@@ -265,7 +265,7 @@ def masked_counts(repaired: DataFrame) -> DataFrame:
 
 def mask_rejected_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw reports with known vessel and time; coordinates blanked where the clean removed them."""
-    run = _run(spark, data_dir)
+    run = _run(spark, data_dir, numbered=False)
     return repair.mask_rejected(run.keyed, run.kept).select("report_id", "id", "t", "lon", "lat", "x", "y", "kept")
 
 
@@ -298,9 +298,9 @@ def clean_fill_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 RAW_VIEW_COLUMNS = ["report_id", "id", "t", "x", "y", "dt", "dlon", "dlat", "dist_m", "speed"]
 
 
-def _views(spark, data_dir):
+def _views(spark, data_dir, settings=SHIPPED):
     """The clean and the raw-step view; the raw view is written once since reports read it repeatedly."""
-    run = _run(spark, data_dir)
+    run = _run(spark, data_dir, settings)
     raw = materialize(rawtrack.raw_steps(run.keyed).select(*RAW_VIEW_COLUMNS), new_run_dir(spark, "raw_steps"))
     return run, raw, run.kept
 
@@ -359,13 +359,13 @@ def distance_over_time_by_leg(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.select("report_id", "leg_num", "dt_cum", "dlon", "dlat", "dist_cum")
 
 
-def cleaning_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_statistics_report(spark: SparkSession, data_dir: str, settings: CleaningSettings = SHIPPED) -> DataFrame:
     """The whole statistics run as one long table: ``report, view, group_key, metric, value``.
 
     Profiles of the raw and cleaned views, stationary shares by vessel (raw,
     cleaned) and by leg, and the running distance series of the three views.
     """
-    _, raw, clean = _views(spark, data_dir)
+    _, raw, clean = _views(spark, data_dir, settings)
     prof = reports.numeric_profile({"raw": raw, "clean": clean})
     metrics = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
     prof = prof.select("view", F.col("measure").alias("group_key"),
@@ -399,17 +399,17 @@ def leg_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vessel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per cleaned vessel: reports, legs, first and last time, distance within legs."""
-    return summaries.vessel_summary(_run(spark, data_dir).kept, SHIPPED.leg_gap)
+    return summaries.vessel_summary(_run(spark, data_dir, numbered=False).kept, SHIPPED.leg_gap)
 
 
 def daily_distance_by_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance sailed and reports sent per vessel and UTC day."""
-    return summaries.daily_distance(_run(spark, data_dir).kept, SHIPPED.leg_gap)
+    return summaries.daily_distance(_run(spark, data_dir, numbered=False).kept, SHIPPED.leg_gap)
 
 
 def stop_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops of at least ten minutes below 0.5 m/s within cleaned legs."""
-    return summaries.stop_periods(_run(spark, data_dir).kept, SHIPPED.leg_gap)
+    return summaries.stop_periods(_run(spark, data_dir, numbered=False).kept, SHIPPED.leg_gap)
 
 
 def report_interval_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,7 +420,7 @@ def report_interval_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reported_vs_derived_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vessel: reported speed over ground against derived speed, in knots."""
-    return summaries.reported_vs_derived(_run(spark, data_dir).kept, SHIPPED.leg_gap)
+    return summaries.reported_vs_derived(_run(spark, data_dir, numbered=False).kept, SHIPPED.leg_gap)
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,7 +439,7 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned reports and distinct vessels per 10 km square."""
-    return summaries.grid_density(_run(spark, data_dir).kept)
+    return summaries.grid_density(_run(spark, data_dir, numbered=False).kept)
 
 
 def longest_legs_top100(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,7 +449,7 @@ def longest_legs_top100(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speed_profile_by_nav_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derived speed distribution per reported navigation status."""
-    return summaries.speed_by_status(_run(spark, data_dir).kept, SHIPPED.leg_gap)
+    return summaries.speed_by_status(_run(spark, data_dir, numbered=False).kept, SHIPPED.leg_gap)
 
 
 # ---------------------------------------------------------------- sketches
@@ -460,8 +460,8 @@ def approx_distinct_vessels_per_day(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_speed_quantiles_by_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per vessel: median and 95th percentile of derived in-leg speed, sketched for long tracks."""
-    clean = _run(spark, data_dir).kept
+    """Per vessel: median and 95th percentile of derived in-leg speed, at the nearest rank."""
+    clean = _run(spark, data_dir, numbered=False).kept
     speeds = clean.where(summaries.in_leg(SHIPPED.leg_gap) & F.col("speed").isNotNull())
     q = sketches.grouped_quantiles(speeds, "id", "speed", {"p50_speed": 0.5, "p95_speed": 0.95})
     return q.select("id", "n", "p50_speed", "p95_speed")
@@ -469,7 +469,7 @@ def approx_speed_quantiles_by_vessel(spark: SparkSession, data_dir: str) -> Data
 
 def approx_busy_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 km squares holding at least about a thousandth of the cleaned reports."""
-    return sketches.busy_cells(summaries.grid_cells(_run(spark, data_dir).kept))
+    return sketches.busy_cells(summaries.grid_cells(_run(spark, data_dir, numbered=False).kept))
 
 
 def approx_leg_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -485,7 +485,7 @@ def run_cleaning_job(spark: SparkSession, data_dir: str, config_id: int = 1, sta
     raw = tables.read_reports(spark, data_dir)
     out = materialize(job.run_with_settings(raw, s), new_run_dir(spark, f"cleaning_job_{config_id}"))
     if statistics:
-        materialize(cleaning_statistics_report(spark, data_dir), new_run_dir(spark, "statistics"))
+        materialize(cleaning_statistics_report(spark, data_dir, s), new_run_dir(spark, "statistics"))
     return out
 
 
@@ -508,9 +508,10 @@ def merge_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.merge(reports_df, tables.read_reports(spark, data_dir, "ais_backfill"))
 
 
-def clean_tracks_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean committed per vessel unit, so a stopped run resumes without loss or repeats."""
-    return resume.resumable_clean(spark, tables.read_reports(spark, data_dir), new_run_dir(spark, "resumable"))
+def clean_tracks_resume(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """The clean committed per vessel unit; called again with its ``job_dir``, a stopped run resumes."""
+    job_dir = job_dir or new_run_dir(spark, "resumable")
+    return resume.resumable_clean(spark, tables.read_reports(spark, data_dir), job_dir)
 
 
 CSV_COLUMNS = ["report_id", "id", "t", "lon", "lat", *PASS_THROUGH, "dt", "dlon", "dlat", "dist_m", "speed",
@@ -528,4 +529,29 @@ def write_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vessel_gap_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting gaps above the leg gap in the cleaned tracks, with the distance jumped across each."""
-    return summaries.gap_events(_run(spark, data_dir).kept, SHIPPED.leg_gap)
+    return summaries.gap_events(_run(spark, data_dir, numbered=False).kept, SHIPPED.leg_gap)
+
+
+def write_repaired_csv(spark: SparkSession, data_dir: str, fill: bool = False) -> DataFrame:
+    """The repaired reports as a CSV folder in time order, projected metres in lon and lat; read back.
+
+    With ``fill``, blanked positions are filled from rolling means.
+    """
+    repaired = _repaired(spark, data_dir)
+    if fill:
+        repaired = repair.fill_from_means(repair.rolling_means(repaired))
+    layout = repaired.drop("lon", "lat").withColumnsRenamed({"x": "lon", "y": "lat"}).select(
+        "report_id", "id", "t", "lon", "lat", *PASS_THROUGH, "dt", "leg_num")
+    path = new_run_dir(spark, "repaired_csv")
+    csv.write_sorted_csv(layout, path, ["t", "report_id"])
+    return csv.read_csv(spark, path, layout.schema)
+
+
+def leg_od_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned legs per pair of origin and destination square."""
+    return summaries.leg_od_pairs(_run(spark, data_dir, numbered=False).kept)
+
+
+def repeated_position_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive cleaned reports at exactly the same position."""
+    return summaries.repeated_position_runs(_run(spark, data_dir, numbered=False).kept)

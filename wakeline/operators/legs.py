@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RUN = (Window.unboundedPreceding, Window.currentRow)
+# Row ids per block when numbering legs that start at the same time.
+RID_BLOCK = 100_000
 
 
 def segment_legs(df: DataFrame, leg_gap: float, partition=("id",), order=("t", "report_id"),
@@ -32,26 +34,26 @@ def number_legs(legs: DataFrame) -> DataFrame:
     """Add ``leg_num``: 0, 1, ... over all legs ordered by ``(start_t, start_rid)``.
 
     A single-partition rank would put every leg in one task. Instead legs are
-    counted per start time; offsets come from a running total per hour (one
-    row per hour present) and within each hour (one row per start time), and a
-    leg adds its rank among legs starting at the same time.
+    counted per start time and block of ``RID_BLOCK`` row ids; offsets come from
+    a running total per hour (one row per hour present) and within each hour
+    (one row per start time and block), and a leg adds its rank in its block.
+    Row ids are unique, so a block is bounded however many legs start at once.
     """
-    per_t = (legs.groupBy("start_t").agg(F.count(F.lit(1)).alias("_n"))
-                 .withColumn("_h", F.floor(F.col("start_t") / F.lit(3600))))
-    per_h = per_t.groupBy("_h").agg(F.sum("_n").alias("_hn"))
-    h_off = per_h.select("_h", F.coalesce(
-        F.sum("_hn").over(Window.orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_ho"))
-    t_off = per_t.join(h_off, "_h").select(
-        "start_t",
-        (F.col("_ho") + F.coalesce(
-            F.sum("_n").over(Window.partitionBy("_h").orderBy("start_t")
-                             .rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0))).alias("_to"))
-    rank = F.row_number().over(Window.partitionBy("start_t").orderBy("start_rid"))
-    return (legs.join(t_off, "start_t")
-                .withColumn("leg_num", (F.col("_to") + rank - F.lit(1)).cast("bigint"))
-                .drop("_to"))
+    block = F.floor(F.col("start_rid") / F.lit(RID_BLOCK))
+    blocked = legs.withColumn("_b", block)
+    per_b = (blocked.groupBy("start_t", "_b").agg(F.count(F.lit(1)).alias("_n"))
+                    .withColumn("_h", F.floor(F.col("start_t") / F.lit(3600))))
+    per_h = per_b.groupBy("_h").agg(F.sum("_n").alias("_hn"))
+    before = (Window.unboundedPreceding, -1)
+    h_off = per_h.select("_h", F.coalesce(F.sum("_hn").over(Window.orderBy("_h").rowsBetween(*before)),
+                                          F.lit(0)).alias("_ho"))
+    in_hour = Window.partitionBy("_h").orderBy("start_t", "_b").rowsBetween(*before)
+    offsets = per_b.join(h_off, "_h").select(
+        "start_t", "_b", (F.col("_ho") + F.coalesce(F.sum("_n").over(in_hour), F.lit(0))).alias("_off"))
+    rank = F.row_number().over(Window.partitionBy("start_t", "_b").orderBy("start_rid"))
+    return (blocked.join(offsets, ["start_t", "_b"])
+                   .withColumn("leg_num", (F.col("_off") + rank - F.lit(1)).cast("bigint"))
+                   .drop("_b", "_off"))
 
 
 def leg_lookup(rows: DataFrame, row_id: str = "report_id", numbered: bool = True) -> DataFrame:
@@ -83,12 +85,6 @@ def keep_large_vessels(rows: DataFrame, min_rows: int) -> DataFrame:
     return rows.withColumn("_n", n).where(F.col("_n") > min_rows).drop("_n")
 
 
-def keep_long_legs(rows: DataFrame, min_rows: int) -> DataFrame:
-    """Keep legs ``(id, leg_seq)`` with **at least** ``min_rows`` rows."""
-    n = F.count(F.lit(1)).over(Window.partitionBy("id", "leg_seq"))
-    return rows.withColumn("_n", n).where(F.col("_n") >= min_rows).drop("_n")
-
-
 def split_long_legs(rows: DataFrame, max_rows: int, order=("t", "report_id")) -> DataFrame:
     """Add ``leg_part``: consecutive pieces of at most ``max_rows`` rows within each leg."""
     w = Window.partitionBy("id", "leg_seq").orderBy(*order)

@@ -31,9 +31,3 @@ def normalise(df: DataFrame, settings: CleaningSettings = CleaningSettings()) ->
         both = F.col("lon").isNotNull() & F.col("lat").isNotNull()
         xy = {"x": F.when(both, F.col("lon")), "y": F.when(both, F.col("lat"))}
     return df.withColumns(xy)
-
-
-def order_columns(df: DataFrame, row_id: str, first: list[str]) -> DataFrame:
-    """Put ``row_id`` and the role columns first, pass-through columns after."""
-    lead = [row_id] + [c for c in first if c in df.columns]
-    return df.select(*lead, *[c for c in df.columns if c not in lead])

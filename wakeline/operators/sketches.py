@@ -1,9 +1,7 @@
-"""Approximate aggregates for tables too large for exact ones.
+"""Cheap aggregates: sketched distinct counts, nearest-rank quantiles and heavy hitters.
 
-Quantiles use Spark's mergeable quantile sketch (``percentile_approx``),
-distinct counts HyperLogLog++ (``approx_count_distinct``). Groups small
-enough for the sketch's rank error to matter are answered exactly instead,
-from their sorted values, which are then bounded by ``SMALL_GROUP``.
+Distinct counts use HyperLogLog++ (``approx_count_distinct``). Quantiles give a
+value that occurs, at the nearest rank, without interpolation.
 """
 
 from __future__ import annotations
@@ -13,48 +11,43 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.timeparse import utc_date_of_seconds
 
-SMALL_GROUP = 1000
-ACCURACY = 100000
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 
 
-def _nearest_rank(sorted_values: F.Column, n: F.Column, q: float) -> F.Column:
-    rank = F.greatest(F.lit(1), F.least(n, F.round(F.lit(q) * n))).cast("int")
-    return F.element_at(sorted_values, rank)
+def _nearest_rank(q: F.Column, n: F.Column) -> F.Column:
+    """The 1-based rank closest to ``q * n``, within 1..n."""
+    return F.greatest(F.lit(1), F.least(n, F.round(q * n)))
 
 
-def grouped_quantiles(df: DataFrame, key: str, value: str, quantiles: dict[str, float],
-                      accuracy: int = ACCURACY) -> DataFrame:
-    """Per group: exact count ``n`` and one value per named quantile.
+def grouped_quantiles(df: DataFrame, key: str, value: str, quantiles: dict[str, float]) -> DataFrame:
+    """Per group: count ``n`` and the value at the nearest rank of each named quantile.
 
-    Groups of fewer than ``SMALL_GROUP`` values give the value at the nearest
-    rank; larger groups a sketch value whose rank is within ``n / accuracy``.
+    Meant for cleaned tracks: a vessel has one row per report time at most, so
+    a group's sort is bounded by the time span, and it spills.
     """
-    counts = df.groupBy(key).agg(F.count(value).alias("n"))
-    small_keys = counts.where(F.col("n") < SMALL_GROUP).select(key)
-    large_keys = counts.where(F.col("n") >= SMALL_GROUP).select(key)
-    small = (df.join(small_keys, key, "left_semi").groupBy(key)
-               .agg(F.count(value).alias("n"), F.sort_array(F.collect_list(value)).alias("_v")))
-    small = small.select(key, "n", *[_nearest_rank(F.col("_v"), F.col("n"), q).alias(name)
-                                     for name, q in quantiles.items()])
-    qs = list(quantiles.values())
-    large = (df.join(large_keys, key, "left_semi").groupBy(key)
-               .agg(F.count(value).alias("n"), F.percentile_approx(value, qs, accuracy).alias("_q")))
-    large = large.select(key, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(quantiles)])
-    return small.unionByName(large)
-
-
-def deciles(df: DataFrame, value: str, accuracy: int = ACCURACY) -> DataFrame:
-    """Rows ``(q, <value>)`` for q = 0.1 .. 0.9 over the whole table."""
-    n = df.where(F.col(value).isNotNull()).count()
-    if n < SMALL_GROUP:
-        agg = df.agg(F.sort_array(F.collect_list(value)).alias("_v"), F.count(value).alias("_n"))
-        vals = F.array(*[_nearest_rank(F.col("_v"), F.col("_n"), q).cast("double") for q in DECILES])
-    else:
-        agg = df.agg(F.percentile_approx(value, DECILES, accuracy).alias("_a"))
-        vals = F.col("_a").cast("array<double>")
-    qs = F.array(*[F.lit(q) for q in DECILES])
-    return agg.select(F.inline(F.arrays_zip(qs.alias("q"), vals.alias(value))))
+    group = Window.partitionBy(key)
+    ranked = df.where(F.col(value).isNotNull()).select(
+        key, value, F.row_number().over(group.orderBy(value)).alias("_rank"), F.count(F.lit(1)).over(group).alias("n"))
+    return ranked.groupBy(key).agg(F.first("n").alias("n"), *[
+        F.max(F.when(F.col("_rank") == _nearest_rank(F.lit(q), F.col("n")), F.col(value))).alias(name)
+        for name, q in quantiles.items()])
+
+
+def deciles(df: DataFrame, value: str) -> DataFrame:
+    """Rows ``(q, <value>)`` for q = 0.1 .. 0.9 over the whole table: the value at the nearest rank.
+
+    Equal values are counted first. Leg durations are whole seconds, so the
+    table that gets ranked is bounded by the longest leg, not by their number.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_m"))
+    ordered = Window.orderBy(value)
+    ranked = counts.withColumns({
+        "_end": F.sum("_m").over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
+        "_n": F.sum("_m").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))})
+    qs = F.explode(F.array(*[F.lit(q) for q in DECILES]))
+    rank = _nearest_rank(F.col("q"), F.col("_n"))
+    return (ranked.select("*", qs.alias("q")).where((rank > F.col("_end") - F.col("_m")) & (rank <= F.col("_end")))
+                  .select("q", F.col(value).cast("double").alias(value)))
 
 
 def distinct_vessels_per_day(keyed: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -67,11 +60,8 @@ def distinct_vessels_per_day(keyed: DataFrame, rsd: float = 0.01) -> DataFrame:
 def busy_cells(cells: DataFrame, share: float = 0.00075) -> DataFrame:
     """Cells holding at least ``share`` of all reports, with their report counts.
 
-    Cell keys are bounded by the area covered, not by the number of reports,
-    so the per-cell counts are a small table aggregated map-side; the total is
-    a window over that table.
+    Counts are added up map-side; the total is one number, summed from them.
     """
     per = cells.groupBy("cell_x", "cell_y").agg(F.count(F.lit(1)).alias("approx_reports"))
-    total = F.sum("approx_reports").over(Window.partitionBy())
-    return (per.withColumn("_N", total)
-               .where(F.col("approx_reports") >= F.lit(share) * F.col("_N")).drop("_N"))
+    total = per.agg(F.sum("approx_reports")).scalar()
+    return per.where(F.col("approx_reports") >= F.lit(share) * total)

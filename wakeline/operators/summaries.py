@@ -140,3 +140,37 @@ def gap_events(clean: DataFrame, leg_gap: float) -> DataFrame:
                        F.col("t").alias("gap_end_t"), F.col("dt").alias("gap_s"),
                        F.col("dist_m").alias("jump_m"), F.col("speed").alias("implied_speed"),
                        F.col("leg_seq").alias("next_leg_seq"))
+
+
+def leg_od_pairs(clean: DataFrame, row_id: str = "report_id") -> DataFrame:
+    """Legs and distinct vessels per pair of origin and destination cell, to summarise traffic flows.
+
+    A leg's origin and destination are the cells of its first and last report;
+    a leg that ends where it began counts for the pair of that cell with itself.
+    """
+    order = F.struct("t", row_id)
+    cell = F.struct("cell_x", "cell_y")
+    legs = grid_cells(clean).groupBy("id", "leg_seq").agg(
+        F.min_by(cell, order).alias("_o"), F.max_by(cell, order).alias("_d"))
+    return (legs.groupBy(F.col("_o.cell_x").alias("orig_x"), F.col("_o.cell_y").alias("orig_y"),
+                         F.col("_d.cell_x").alias("dest_x"), F.col("_d.cell_y").alias("dest_y"))
+                .agg(F.count(F.lit(1)).alias("n_legs"), F.count_distinct("id").alias("n_vessels")))
+
+
+def repeated_position_runs(clean: DataFrame, row_id: str = "report_id", not_available: float = 102.3) -> DataFrame:
+    """Runs of two or more consecutive reports of a leg at exactly the same position.
+
+    ``max_sog`` is the highest speed reported meanwhile: a high one suggests a
+    frozen transponder, a low one a vessel that lies still.
+    """
+    w = Window.partitionBy("id", "leg_seq").orderBy("t", row_id)
+    moved = (F.col("lon") != F.lag("lon").over(w)) | (F.col("lat") != F.lag("lat").over(w))
+    rows = clean.withColumn("_moved", F.coalesce(moved, F.lit(False)).cast("int"))
+    rows = rows.withColumn("_run", F.sum("_moved").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    sog = F.when(~F.isnan("sog") & (F.col("sog") != not_available), F.col("sog"))
+    runs = rows.groupBy("id", "leg_seq", "_run").agg(
+        F.min("t").alias("start_t"), F.max("t").alias("end_t"), F.count(F.lit(1)).alias("n_reports"),
+        F.first("lon").alias("lon"), F.first("lat").alias("lat"), F.max(sog).alias("max_sog"))
+    return runs.where(F.col("n_reports") > 1).select(
+        "id", "leg_seq", "start_t", "end_t", (F.col("end_t") - F.col("start_t")).alias("duration_s"), "n_reports",
+        "lon", "lat", "max_sog")

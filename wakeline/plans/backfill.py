@@ -1,119 +1,94 @@
-"""Merging a late batch into a cleaned table, rewriting only the vessels it touches.
-
-The cleaned table is stored in vessel units (a hash of the vessel key). Each
-unit's current data folder is listed in a small manifest with one row per
-unit, and a merge writes new folders for the touched units plus a new
-manifest version, so readers always see a complete version and no file is
-overwritten or deleted. Accepted batch rows are appended to the store; a
-batch merged again adds nothing and leaves the table unchanged.
+"""Merging late batches into a cleaned table, rewriting only the vessels they touch.
+
+A store holds versions. The first holds every cleaned vessel; each merge adds one
+with the vessels its batch touches, cleaned anew. A reader takes a vessel's rows
+from the newest version that has it. A version counts once its line is in the
+manifest, and that line names its rows, its vessels and its accepted batch rows
+together: a merge that stops earlier leaves the table as it was and can be
+repeated. No file is overwritten or deleted. One merge runs at a time.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators.normalise import normalise
 from wakeline.plans.clean import CleanRun
 from wakeline.settings import CleaningSettings
+from wakeline.sources.workspace import materialize, read_if_written, unique_name
 
 MERGE_COLUMNS = ["report_id", "id", "t", "lon", "lat", "x", "y", "dt", "dlon", "dlat", "dist_m", "speed",
                  "leg_seq"]
 
 
-def unit_of(col: str, units: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(units)).cast("int")
-
-
 class CleanedStore:
     """A cleaned report table kept current as late batches arrive."""
 
-    def __init__(self, spark: SparkSession, path: str, settings: CleaningSettings = CleaningSettings(),
-                 units: int = 16):
-        self.spark, self.path, self.settings, self.units = spark, path.rstrip("/"), settings, units
+    def __init__(self, spark: SparkSession, path: str, settings: CleaningSettings = CleaningSettings()):
+        self.spark, self.path, self.settings = spark, path.rstrip("/"), settings
 
-    # -- layout
-    def _manifest_dir(self) -> str:
-        return f"{self.path}/manifest"
-
-    def _versions(self) -> list[int]:
-        try:
-            m = self.spark.read.parquet(self._manifest_dir())
-        except Exception:
-            return []
-        return [r.version for r in m.select("version").distinct().collect()]
-
-    def _manifest(self) -> list:
-        versions = self._versions()
-        if not versions:
-            return []
-        v = max(versions)
-        m = self.spark.read.parquet(self._manifest_dir()).where(F.col("version") == v)
-        return m.orderBy("unit").collect()
-
-    def table(self) -> DataFrame:
-        """The current cleaned table."""
-        paths = [r.path for r in self._manifest() if r.path]
-        if not paths:
-            raise RuntimeError("store is empty; call build() first")
-        return self.spark.read.parquet(*paths)
+    def _versions(self) -> list:
+        """The manifest: one row per build or merge, oldest first."""
+        manifest = read_if_written(self.spark, f"{self.path}/manifest")
+        return [] if manifest is None else manifest.orderBy("version").collect()
 
-    def _batches(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/batches")
-        except Exception:
-            return None
+    def _commit(self, version: int, folder: str) -> None:
+        line = self.spark.createDataFrame([(version, folder)], "version int, folder string")
+        line.coalesce(1).write.mode("append").parquet(f"{self.path}/manifest")
 
-    # -- writing
     def _clean(self, raw: DataFrame) -> DataFrame:
-        run = CleanRun(normalise(raw, self.settings), self.settings, numbered=False)
-        return run.kept.select(*MERGE_COLUMNS).withColumn("_unit", unit_of("id", self.units))
-
-    def _write_units(self, cleaned: DataFrame, units: list[int], version: int, previous: dict) -> None:
-        folder = f"{self.path}/data/v{version}-{uuid.uuid4().hex[:8]}"
-        cleaned.write.mode("errorifexists").partitionBy("_unit").parquet(folder)
-        present = {r._unit for r in self.spark.read.parquet(folder).select("_unit").distinct().collect()}
-        rows = []
-        for u in range(self.units):
-            if u in units:
-                rows.append((version, u, f"{folder}/_unit={u}" if u in present else None))
-            else:
-                rows.append((version, u, previous.get(u)))
-        (self.spark.createDataFrame(rows, "version int, unit int, path string")
-             .coalesce(1).write.mode("append").parquet(self._manifest_dir()))
+        return CleanRun(normalise(raw, self.settings), self.settings, numbered=False).kept.select(*MERGE_COLUMNS)
+
+    def _read(self, versions: list, part: str) -> DataFrame:
+        """``part`` of all ``versions``, with the version each row comes from."""
+        parts = [self.spark.read.parquet(f"{v.folder}/{part}").withColumn("_version", F.lit(v.version))
+                 for v in versions]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def build(self, reports: DataFrame) -> DataFrame:
         """Clean ``reports`` into a new store."""
-        self._write_units(self._clean(reports), list(range(self.units)), 0, {})
+        if self._versions():
+            raise ValueError(f"{self.path} already holds a store")
+        folder = f"{self.path}/{unique_name('build')}"
+        materialize(self._clean(reports), f"{folder}/rows")
+        self._commit(0, folder)
         return self.table()
 
+    def table(self) -> DataFrame:
+        """The current cleaned table."""
+        versions = self._versions()
+        if not versions:
+            raise RuntimeError("store is empty; call build() first")
+        rows = self._read(versions, "rows")
+        if len(versions) == 1:
+            return rows.drop("_version")
+        newest = self._read(versions[1:], "vessels").groupBy("id").agg(F.max("_version").alias("_newest"))
+        current = F.col("_version") == F.coalesce("_newest", F.lit(versions[0].version))
+        return rows.join(newest, "id", "left").where(current).select(*MERGE_COLUMNS)
+
     def merge(self, reports: DataFrame, batch: DataFrame) -> DataFrame:
-        """Upsert ``batch`` so the table equals a clean over ``reports`` and every merged batch."""
-        seen = self._batches()
-        fresh = batch if seen is None else batch.join(seen.select("report_id"), "report_id", "left_anti")
-        fresh_dir = f"{self.path}/batches/batch={uuid.uuid4().hex[:8]}"
-        fresh.write.mode("errorifexists").parquet(fresh_dir)
-        fresh = self.spark.read.parquet(fresh_dir)
-        touched = (fresh.where(F.col("shipid").isNotNull()).select("shipid").distinct()
-                   .withColumn("_unit", unit_of("shipid", self.units)))
-        units = sorted(r._unit for r in touched.select("_unit").distinct().collect())
-        if not units:
+        """Upsert ``batch`` so the table equals a clean over ``reports`` and every merged batch.
+
+        Batch rows merged before add nothing.
+        """
+        versions = self._versions()
+        if not versions:
+            raise RuntimeError("store is empty; call build() first")
+        folder = f"{self.path}/{unique_name('merge')}"
+        merged = self._read(versions[1:], "batch").drop("_version") if versions[1:] else None
+        fresh = batch if merged is None else batch.join(merged.select("report_id"), "report_id", "left_anti")
+        fresh = materialize(fresh.select(*reports.columns), f"{folder}/batch")
+        if fresh.isEmpty():
             return self.table()
-        all_batches = self.spark.read.parquet(f"{self.path}/batches")
-        raw = reports.unionByName(all_batches.select(*reports.columns))
-        raw_units = raw.withColumn("_unit", unit_of("shipid", self.units)).where(F.col("_unit").isin(units))
-        touched_raw = raw_units.join(touched.select("shipid"), "shipid", "left_semi").drop("_unit")
-        recleaned = self._clean(touched_raw)
-        manifest = self._manifest()
-        previous = {r.unit: r.path for r in manifest}
-        keep_paths = [previous[u] for u in units if previous.get(u)]
-        if keep_paths:
-            old = self.spark.read.parquet(*keep_paths).withColumn(
-                "_unit", unit_of("id", self.units))
-            untouched = old.join(touched.select(F.col("shipid").alias("id")), "id", "left_anti")
-            recleaned = recleaned.unionByName(untouched.select(*recleaned.columns))
-        version = max(r.version for r in manifest) + 1
-        self._write_units(recleaned, units, version, previous)
+        key = self.settings.id_column
+        touched = materialize(fresh.where(F.col(key).isNotNull()).select(F.col(key).alias("id")).distinct(),
+                              f"{folder}/vessels")
+        raw = reports.unionByName(fresh) if merged is None else reports.unionByName(merged).unionByName(fresh)
+        raw = raw.join(touched.withColumnRenamed("id", key), key, "left_semi")
+        materialize(self._clean(raw), f"{folder}/rows")
+        self._commit(versions[-1].version + 1, folder)
         return self.table()

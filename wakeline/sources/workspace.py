@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,9 +25,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def unique_name(name: str) -> str:
+    return f"{name}-{uuid.uuid4().hex[:12]}"
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of one job."""
-    return f"{checkpoint_root(spark)}/wakeline/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark)}/wakeline/{unique_name(name)}"
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The parquet table at ``path``, or None where no write has finished yet; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -8,11 +8,11 @@ be overwritten or deleted.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.sources import schemas
+from wakeline.sources.workspace import read_if_written
 
 
 def stream_path(path: str) -> str:
@@ -25,10 +25,15 @@ def stream_path(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def live_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The live feed as a stream, one file per micro-batch, in file (arrival) order."""
-    return (spark.readStream.schema(schemas.LIVE).option("maxFilesPerTrigger", files_per_trigger)
-                 .parquet(stream_path(path)))
+def live_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The live feed as a stream, in file (arrival) order.
+
+    ``files_per_batch`` bounds a micro-batch; by default one takes all files that have arrived.
+    """
+    source = spark.readStream.schema(schemas.LIVE)
+    if files_per_batch:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
+    return source.parquet(stream_path(path))
 
 
 def run_append(df: DataFrame, out: str, checkpoint: str) -> None:
@@ -50,11 +55,8 @@ def run_versions(df: DataFrame, out: str, checkpoint: str, mode: str = "update")
 
 def latest_versions(spark: SparkSession, out: str, keys: list[str], schema_like: DataFrame) -> DataFrame:
     """The latest version of every key in a versioned result folder."""
-    try:
-        v = spark.read.parquet(out)
-    except AnalysisException as e:
-        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing was written yet
-            raise
+    v = read_if_written(spark, out)
+    if v is None:
         return spark.createDataFrame([], schema_like.schema)
     values = [c for c in v.columns if c not in keys and c != "_batch"]
     latest = v.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
