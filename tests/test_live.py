@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wakeline.functions import geo
 from wakeline.sources import tables
-from wakeline.streaming import live
+from wakeline.streaming import live, sinks
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +72,71 @@ def test_sessions_latest_and_hourly(spark, sf):
     assert same(live.live_hourly_vessel_counts(spark, sf), hourly, ["window_start", "n_reports", "n_vessels"])
 
 
+def write_batches(spark, folder, rows, first=0):
+    """Deliver one file per list of (event second, arrival second, lon) of vessel 1, made up for the test."""
+    for i, batch in enumerate(rows, first):
+        reports = [(i * 100_000 + j, 1, e, r, lon, 10.0, 5.0, "RX") for j, (e, r, lon) in enumerate(batch)]
+        df = spark.createDataFrame(reports, "msg_id long, mmsi long, e long, r long, lon double, lat double, "
+                                            "sog double, station_id string")
+        df = df.select("msg_id", "mmsi", F.timestamp_seconds("e").alias("event_time"),
+                       F.timestamp_seconds("r").alias("received_at"),
+                       "lon", "lat", "sog", "station_id")
+        df.coalesce(1).write.mode("append").parquet(f"{folder}/ais_live.parquet")
+
+
+def test_a_vessel_that_never_pauses_is_cleaned_in_bounded_steps(spark, tmp_path):
+    feed, job_dir = str(tmp_path / "feed"), str(tmp_path / "job")
+    start = 1_774_656_000
+    for i in range(4):  # three hours of a report a minute each; every 50th position is a spike
+        times = [start + (i * 180 + j) * 60 for j in range(180)]
+        write_batches(spark, feed, [[(t, t + 1, 1 + (t - start) * 1e-5 + (t // 60 % 50 == 0)) for t in times]], i)
+        got = live.live_clean_tracks(spark, feed, job_dir)
+    assert same(got, live._clean_vessels(batch_dedup(spark, feed)), ["msg_id", "mmsi", "event_time", "dt", "leg_seq"])
+    written = spark.read.parquet(f"{job_dir}/tracks").groupBy("_batch").count()
+    assert {r["count"] for r in written.collect()} == {180}
+
+
+def test_future_dates_sessions_alerts_and_latest(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    start = 1_774_656_000
+    hour = 3600
+    batches = [
+        [(start, start, 1.0), (start + 600, start + 600, 1.001), (start + 90 * hour, start + 601, 1.0)],
+        [(start + hour, start + hour, 1.0), (start + 1200, start + hour + 1, 3.0)],
+        [(start + 9 * hour, start + 9 * hour, 1.0), (start + 9 * hour + 60, start + 9 * hour + 60, 2.0)],
+        # this one comes between the two above and takes the spike's first alert back
+        [(start + 9 * hour + 59, start + 9 * hour + 90, 1.9999), (start + 20 * hour, start + 20 * hour, 1.0)],
+    ]
+    dirs = {name: str(tmp_path / name) for name in ("dedup", "sessions", "alerts", "latest")}
+    for i, batch in enumerate(batches):
+        write_batches(spark, feed, [batch], i)
+        dedup = live.live_dedup(spark, feed, dirs["dedup"])
+        sessions = live.live_leg_sessions(spark, feed, dirs["sessions"])
+        alerts = live.live_speed_alerts(spark, feed, dirs["alerts"])
+        latest = live.live_latest_position(spark, feed, dirs["latest"])
+    assert dedup.count() == 9
+    found = sessions.select((F.unix_seconds("first_event") - start).alias("a"),
+                            (F.unix_seconds("last_event") - start).alias("b"), "n_reports").collect()
+    assert sorted(tuple(r) for r in found) == [
+        (0, 1200, 3), (hour, hour, 1), (9 * hour, 9 * hour + 60, 3), (20 * hour, 20 * hour, 1), (90 * hour, 90 * hour, 1)]
+    closed = spark.read.parquet(f"{dirs['sessions']}/sessions").where("closed")
+    assert closed.count() == closed.select("first_us").distinct().count() == 3
+    seconds = [r[0] - start for r in alerts.select(F.unix_seconds("event_time")).collect()]
+    assert sorted(seconds) == [1200, 9 * hour + 59]
+    assert [r.event_time.timestamp() for r in latest.collect()] == [start + 90 * hour]
+
+
+def test_upserted_table_is_rewritten_and_survives_replays(spark, tmp_path):
+    feed, schema = str(tmp_path / "feed"), "k long, at long, v string"
+    table = sinks.UpsertTable(str(tmp_path / "table"), T._parse_datatype_string(schema), "k", "at", rewrite_every=2)
+    assert table.read(spark).count() == 0
+    for i in range(5):
+        spark.createDataFrame([(1, 10 - i, f"old{i}"), (i + 2, i, "x")], schema).coalesce(1).write.mode("append").parquet(feed)
+        table.run(spark.readStream.schema(schema).parquet(feed), str(tmp_path / "checkpoint"))
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, 10, "old0")] + [(i + 2, i, "x") for i in range(5)]
+    assert spark.read.parquet(f"{tmp_path}/table/part=2").count() == 6
+
+
 def test_late_reports(spark, sf):
     raw = tables.read_live(spark, sf)
     late = (F.unix_micros("received_at") - F.unix_micros("event_time")) > 3600 * 10**6

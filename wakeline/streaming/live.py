@@ -4,11 +4,11 @@ latest positions, step kinematics, speed alerts and the live clean.
 The deduplicated stream (silver) is written once per job run by an
 append-mode query with exactly-once file output; the other jobs read it as a
 stream. Lateness: a message is admitted when it arrives at most
-``MAX_LATENESS`` after its position time. Since the feed arrives in
-``received_at`` order, an admitted message is never older than the newest
-position time seen minus ``MAX_LATENESS`` minus clock skew; the event-time
-watermark delay ``WATERMARK`` covers both, so no admitted message is dropped
-as late and state is released once no admitted message can touch it.
+``MAX_LATENESS_S`` after its position time. The feed arrives in ``received_at``
+order, so the stream's clock is the earlier of both times: a message dated in
+the future cannot push it ahead, and no admitted message is older than the
+watermark, which trails the clock by ``WATERMARK``. What an admitted message
+can no longer change is final and leaves the state.
 """
 
 from __future__ import annotations
@@ -51,32 +51,45 @@ def admitted(stream: DataFrame) -> DataFrame:
     return stream.where(F.col("event_time").isNotNull() & (lag_s <= F.lit(MAX_LATENESS_S * 1_000_000)))
 
 
+def with_clock(stream: DataFrame) -> DataFrame:
+    """Add the column ``clock``, the earlier of position and arrival time, and the watermark on it."""
+    return stream.withColumn("clock", F.least("event_time", "received_at")).withWatermark("clock", WATERMARK)
+
+
+def _wake_after(state, t_us: int) -> None:
+    """Have the group called again once the watermark has passed ``t_us``."""
+    state.setTimeoutTimestamp(max(int(t_us) // 1000, state.getCurrentWatermarkMs()) + 1)
+
+
 def _first_in_stream(key, pdfs, state):
-    """Per vessel: emit the first message of every position time not seen before.
+    """Per vessel and day: emit the first message of every position time not seen before.
 
-    State is the vessel's already emitted position times that an admitted copy
-    could still repeat (not older than the watermark), so it stays bounded by
-    the reports of one watermark delay.
+    State is the emitted position times that an admitted copy could still
+    repeat. It is removed once the watermark has passed the last of them.
     """
     pdf = pd.concat(list(pdfs), ignore_index=True)
+    if state.hasTimedOut:
+        state.remove()
+        return
     seen = np.asarray(state.get[0], dtype="int64") if state.exists else np.zeros(0, dtype="int64")
     first = (pdf.sort_values(["_t_us", "_r_us", "msg_id"], kind="mergesort")
                 .drop_duplicates("_t_us", keep="first"))
     fresh = first[~first["_t_us"].isin(seen)]
-    wm_us = state.getCurrentWatermarkMs() * 1000
-    keep = np.concatenate([seen, fresh["_t_us"].to_numpy("int64")])
-    state.update((np.sort(keep[keep >= wm_us]).tolist(),))
+    times = np.concatenate([seen, fresh["_t_us"].to_numpy("int64")])
+    state.update((np.sort(times[times >= state.getCurrentWatermarkMs() * 1000]).tolist(),))
+    _wake_after(state, times.max())
     if len(fresh):
-        yield fresh.drop(columns=["_t_us", "_r_us"])
+        yield fresh[schemas.LIVE.names]
 
 
 def deduplicated(stream: DataFrame) -> DataFrame:
     """One message per (mmsi, event_time): the first in stream order, columns unchanged."""
-    micros = {"_t_us": F.unix_micros("event_time"), "_r_us": F.unix_micros("received_at")}
-    return (admitted(stream).withWatermark("event_time", WATERMARK).withColumns(micros)
-            .groupBy("mmsi")
+    helpers = {"_t_us": F.unix_micros("event_time"), "_r_us": F.unix_micros("received_at"),
+               "_day": F.to_date("event_time")}
+    return (with_clock(admitted(stream)).withColumns(helpers)
+            .groupBy("mmsi", "_day")
             .applyInPandasWithState(_first_in_stream, schemas.LIVE, "seen array<long>", "append",
-                                    GroupStateTimeout.NoTimeout))
+                                    GroupStateTimeout.EventTimeTimeout))
 
 
 @dataclass
@@ -107,12 +120,11 @@ class LiveJob:
         return out
 
     def silver_stream(self) -> DataFrame:
-        return (self.spark.readStream.schema(schemas.LIVE).parquet(self.silver())
-                .withWatermark("event_time", WATERMARK))
+        return self.spark.readStream.schema(schemas.LIVE).parquet(self.silver())
 
-    def versions(self, df: DataFrame, stage: str, mode: str = "update") -> str:
+    def versions(self, df: DataFrame, stage: str) -> str:
         out = f"{self.root}/{stage}"
-        sinks.run_versions(df, out, f"{self.root}/_checkpoints/{stage}", mode)
+        sinks.run_versions(df, out, f"{self.root}/_checkpoints/{stage}")
         return out
 
 
@@ -161,99 +173,83 @@ def live_late_reports(spark: SparkSession, data_dir: str, job_dir: str | None =
 
 
 def live_hourly_vessel_counts(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
-    """Tumbling one-hour windows of position time: deduplicated reports and distinct vessels."""
+    """Tumbling one-hour windows of position time: deduplicated reports and distinct vessels.
+
+    Counts add up, so each micro-batch writes its own and the stream keeps no state.
+    """
     job = LiveJob(spark, data_dir, "hourly", job_dir)
-    per_vessel = (job.silver_stream()
-                  .groupBy(F.window("event_time", "1 hour").alias("w"), "mmsi")
-                  .agg(F.count(F.lit(1)).alias("n"))
-                  .select(F.col("w.start").alias("window_start"), "mmsi", "n"))
-    out = job.versions(per_vessel, "per_vessel")
-    latest = sinks.latest_versions(spark, out, ["window_start", "mmsi"], per_vessel)
-    return latest.groupBy("window_start").agg(F.sum("n").cast("bigint").alias("n_reports"),
-                                              F.count(F.lit(1)).alias("n_vessels"))
+    hour = F.window("event_time", "1 hour").start.alias("window_start")
+    out = f"{job.root}/per_vessel"
+    sinks.run_versions(job.silver_stream(), out, f"{job.root}/_checkpoints/per_vessel",
+                       lambda batch: batch.groupBy(hour, "mmsi").agg(F.count(F.lit(1)).alias("n")))
+    counts = sinks.read_versions(spark, out, "window_start timestamp, mmsi long, n long")
+    per_vessel = (counts.dropDuplicates(["window_start", "mmsi", "_batch"])
+                  .groupBy("window_start", "mmsi").agg(F.sum("n").alias("n")))
+    return per_vessel.groupBy("window_start").agg(F.sum("n").alias("n_reports"), F.count(F.lit(1)).alias("n_vessels"))
 
 
 def live_latest_position(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Upserted table of each vessel's newest valid live position."""
     job = LiveJob(spark, data_dir, "latest", job_dir)
-    pos = F.struct("event_time", "msg_id", "lon", "lat", "sog")
-    latest = (with_position(job.silver_stream()).groupBy("mmsi")
-              .agg(F.max_by(pos, F.col("event_time")).alias("p"))
-              .select("mmsi", "p.msg_id", "p.event_time", "p.lon", "p.lat", "p.sog"))
-    out = job.versions(latest, "positions")
-    return sinks.latest_versions(spark, out, ["mmsi"], latest).select(
-        "mmsi", "msg_id", "event_time", "lon", "lat", "sog")
+    positions = with_position(job.silver_stream()).select("mmsi", "msg_id", "event_time", "lon", "lat", "sog")
+    table = sinks.UpsertTable(f"{job.root}/positions", positions.schema, "mmsi", "event_time")
+    table.run(positions, f"{job.root}/_checkpoints/positions")
+    return table.read(spark)
 
 
-def live_leg_sessions(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
-    """Per vessel, sessions of valid reports with no gap above 1800 s."""
-    job = LiveJob(spark, data_dir, "sessions", job_dir)
-    sessions = (with_position(job.silver_stream())
-                .select("mmsi", "event_time", F.unix_micros("event_time").alias("t_us")).groupBy("mmsi")
-                .applyInPandasWithState(_vessel_sessions, SESSION_SCHEMA, SESSION_STATE, "update",
-                                        GroupStateTimeout.NoTimeout))
-    out = job.versions(sessions, "sessions")
-    v = spark.read.parquet(out).select(
-        "mmsi", F.timestamp_micros("first_us").alias("first_event"),
-        F.timestamp_micros("last_us").alias("last_event"), "n_reports")
-    return final_sessions(v)
-
-
-SESSION_SCHEMA = "mmsi long, first_us long, last_us long, n_reports long"
+SESSION_SCHEMA = "mmsi long, first_us long, last_us long, n_reports long, closed boolean"
 SESSION_STATE = "first_us array<long>, last_us array<long>, n array<long>"
 
 
 def _vessel_sessions(key, pdfs, state):
-    """Merge new report times into the vessel's open sessions; emit the sessions that changed.
+    """Merge new report times into the vessel's open sessions; emit them, closed ones for the last time.
 
     Two reports belong to one session when no gap between consecutive ones
-    exceeds the leg gap. A session stays open while an admitted report could
-    still extend it (its end plus the gap is not below the watermark).
+    exceeds the leg gap. A session closes when its end plus the gap lies below
+    the watermark; the vessel is called again when the next one is due.
     """
     gap_us = LEG_GAP_S * 1_000_000
-    t = np.sort(pd.concat(list(pdfs), ignore_index=True)["t_us"].to_numpy("int64"))
-    if state.exists:
-        f0, l0, n0 = (np.asarray(a, dtype="int64") for a in state.get)
+    rows = pd.concat(list(pdfs), ignore_index=True)
+    t = np.zeros(0, dtype="int64") if state.hasTimedOut else rows["t_us"].to_numpy("int64")
+    held = state.get if state.exists else ([], [], [])
+    first, last, n = (np.concatenate([np.asarray(a, dtype="int64"), b])
+                      for a, b in zip(held, (t, t, np.ones_like(t))))
+    order = np.argsort(first, kind="mergesort")
+    first, last, n = first[order], np.maximum.accumulate(last[order]), n[order]
+    starts = np.flatnonzero(np.concatenate([[True], first[1:] - last[:-1] > gap_us]))
+    first, last, n = first[starts], np.maximum.reduceat(last, starts), np.add.reduceat(n, starts)
+    closed = last + gap_us < state.getCurrentWatermarkMs() * 1000
+    if closed.all():
+        state.remove()
     else:
-        f0 = l0 = n0 = np.zeros(0, dtype="int64")
-    firsts = np.concatenate([f0, t])
-    lasts = np.concatenate([l0, t])
-    counts = np.concatenate([n0, np.ones(len(t), dtype="int64")])
-    touched = np.concatenate([np.zeros(len(f0), bool), np.ones(len(t), bool)])
-    order = np.argsort(firsts, kind="mergesort")
-    firsts, lasts, counts, touched = firsts[order], lasts[order], counts[order], touched[order]
-    out_f, out_l, out_n, out_t = [], [], [], []
-    for f, l, n, tt in zip(firsts.tolist(), lasts.tolist(), counts.tolist(), touched.tolist()):
-        if out_f and f - out_l[-1] <= gap_us:
-            out_l[-1] = max(out_l[-1], l)
-            out_n[-1] += n
-            out_t[-1] = out_t[-1] or tt
-        else:
-            out_f.append(f), out_l.append(l), out_n.append(n), out_t.append(tt)
-    wm_us = state.getCurrentWatermarkMs() * 1000
-    keep = [i for i in range(len(out_f)) if out_l[i] + gap_us >= wm_us]
-    state.update(([out_f[i] for i in keep], [out_l[i] for i in keep], [out_n[i] for i in keep]))
-    changed = [i for i in range(len(out_f)) if out_t[i]]
-    if changed:
-        yield pd.DataFrame({"mmsi": key[0], "first_us": [out_f[i] for i in changed],
-                            "last_us": [out_l[i] for i in changed], "n_reports": [out_n[i] for i in changed]})
+        state.update((first[~closed].tolist(), last[~closed].tolist(), n[~closed].tolist()))
+        _wake_after(state, last[~closed].min() + gap_us)
+    yield pd.DataFrame({"mmsi": key[0], "first_us": first, "last_us": last, "n_reports": n, "closed": closed})
 
 
-def final_sessions(versions: DataFrame) -> DataFrame:
-    """Sessions only grow and merge, so every emitted version lies inside one final session:
-    keep the versions not covered by a larger one of the same vessel."""
-    v = versions.select("mmsi", "first_event", "last_event", "n_reports").distinct()
-    o = v.select("mmsi", F.col("first_event").alias("f2"), F.col("last_event").alias("l2"),
-                 F.col("n_reports").alias("n2"))
-    covered = v.join(o, (v.mmsi == o.mmsi) & (o.f2 <= v.first_event) & (o.l2 >= v.last_event)
-                     & (o.n2 > v.n_reports), "left_semi")
-    return v.join(covered, ["mmsi", "first_event", "last_event", "n_reports"], "left_anti")
+def live_leg_sessions(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Per vessel, sessions of valid reports with no gap above 1800 s.
+
+    A closed session is written once. Sessions still open when the input ends
+    are those that the vessel's last micro-batch wrote.
+    """
+    job = LiveJob(spark, data_dir, "sessions", job_dir)
+    sessions = (with_position(with_clock(job.silver_stream()))
+                .select("mmsi", "clock", F.unix_micros("event_time").alias("t_us")).groupBy("mmsi")
+                .applyInPandasWithState(_vessel_sessions, SESSION_SCHEMA, SESSION_STATE, "update",
+                                        GroupStateTimeout.EventTimeTimeout))
+    written = sinks.read_versions(spark, job.versions(sessions, "sessions"), SESSION_SCHEMA)
+    newest = F.max("_batch").over(Window.partitionBy("mmsi"))
+    return (written.withColumn("_newest", newest).where("closed OR _batch = _newest")
+            .select("mmsi", F.timestamp_micros("first_us").alias("first_event"),
+                    F.timestamp_micros("last_us").alias("last_event"), "n_reports").distinct())
 
 
 KIN_SCHEMA = T.StructType([
     T.StructField("msg_id", T.LongType()), T.StructField("mmsi", T.LongType()),
     T.StructField("t_us", T.LongType()), T.StructField("dt", T.DoubleType()),
     T.StructField("dist_m", T.DoubleType()), T.StructField("speed", T.DoubleType()),
+    T.StructField("alert", T.BooleanType()), T.StructField("was_alert", T.BooleanType()),
 ])
 KIN_STATE = "t_us array<long>, x array<double>, y array<double>, msg array<long>"
 
@@ -266,12 +262,17 @@ def _steps(t_us, x, y):
     return dt, dist, speed
 
 
+def _too_fast(dt, dist, speed):
+    return (dt <= LEG_GAP_S) & (speed > MAX_SPEED)
+
+
 def _vessel_steps(key, pdfs, state):
     """Keep a vessel's recent reports; emit (new versions of) the steps that new reports change.
 
     Reports older than the watermark can no longer gain a predecessor, so only
     the newest of them stays as the anchor for later steps; a vessel's state
-    is one anchor row plus the reports of the last watermark delay.
+    is one anchor row plus the reports of the last watermark delay. ``alert``
+    says that the step is too fast, ``was_alert`` that its last version was.
     """
     new = pd.concat(list(pdfs), ignore_index=True)
     if state.exists:
@@ -286,6 +287,8 @@ def _vessel_steps(key, pdfs, state):
     buf["msg_id"] = buf["msg_id"].astype("int64")
     dt, dist, speed = _steps(buf["t_us"].to_numpy(), buf["x"].to_numpy(float), buf["y"].to_numpy(float))
     isnew = buf["_new"].to_numpy(bool)
+    was_alert = np.zeros(len(buf), bool)
+    was_alert[np.flatnonzero(~isnew)[1:]] = _too_fast(*_steps(*(old[c].to_numpy(float) for c in ("t_us", "x", "y"))))
     changed = isnew.copy()
     changed[1:] |= isnew[:-1]
     out = pd.DataFrame({
@@ -293,6 +296,7 @@ def _vessel_steps(key, pdfs, state):
         "t_us": buf["t_us"],
         "dt": np.concatenate([[np.nan], dt]), "dist_m": np.concatenate([[np.nan], dist]),
         "speed": np.concatenate([[np.nan], speed]),
+        "alert": np.concatenate([[False], _too_fast(dt, dist, speed)]), "was_alert": was_alert,
     })[changed]
     wm_us = state.getCurrentWatermarkMs() * 1000
     keep_from = max(int(np.searchsorted(buf["t_us"].to_numpy(), wm_us, side="left")) - 1, 0)
@@ -303,9 +307,9 @@ def _vessel_steps(key, pdfs, state):
 
 
 def kinematics_stream(job: LiveJob) -> DataFrame:
-    valid = with_position(job.silver_stream()).withColumns(
+    valid = with_position(with_clock(job.silver_stream())).withColumns(
         {"x": geo.mercator_x("lon", "lat"), "y": geo.mercator_y("lon", "lat")})
-    return (valid.select("msg_id", "mmsi", "event_time", F.unix_micros("event_time").alias("t_us"), "x", "y")
+    return (valid.select("msg_id", "mmsi", "clock", F.unix_micros("event_time").alias("t_us"), "x", "y")
             .groupBy("mmsi")
             .applyInPandasWithState(_vessel_steps, KIN_SCHEMA, KIN_STATE, "update",
                                     GroupStateTimeout.NoTimeout)
@@ -315,24 +319,25 @@ def kinematics_stream(job: LiveJob) -> DataFrame:
 def live_kinematics(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Step time, distance and speed of each valid live report from the vessel's previous one."""
     job = LiveJob(spark, data_dir, "kinematics", job_dir)
-    kin = kinematics_stream(job)
-    out = job.versions(kin, "steps")
-    return sinks.latest_versions(spark, out, ["mmsi", "event_time"], kin).select(
+    steps = kinematics_stream(job).drop("alert", "was_alert")
+    out = job.versions(steps, "steps")
+    return sinks.latest_versions(spark, out, ["mmsi", "event_time"], steps).select(
         "msg_id", "mmsi", "event_time", "dt", "dist_m", "speed")
 
 
 def live_speed_alerts(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
-    """Live reports whose step from the previous report is too fast (one comparison, no fixpoint)."""
+    """Live reports whose step from the previous report is too fast (one comparison, no fixpoint).
+
+    The stream writes an alert when it finds it, and takes it back when a report
+    that arrives later comes between and shows the step to be slower.
+    """
     job = LiveJob(spark, data_dir, "alerts", job_dir)
-    kin = kinematics_stream(job)
-    out = job.versions(kin, "steps")
-    final = sinks.latest_versions(spark, out, ["mmsi", "event_time"], kin)
-    return final.where((F.col("dt") <= LEG_GAP_S) & (F.col("speed") > MAX_SPEED)).select(
+    alerts = kinematics_stream(job).where("alert OR was_alert").select("msg_id", "mmsi", "event_time", "speed", "alert")
+    out = job.versions(alerts, "alerts")
+    return sinks.latest_versions(spark, out, ["mmsi", "event_time"], alerts).where("alert").select(
         "msg_id", "mmsi", "event_time", "speed")
 
 
-LIVE_CLEAN_COLUMNS = ["msg_id", "mmsi", "event_time", "x", "y", "dt", "dist_m", "speed", "leg_seq"]
-
 CLEAN_OUT = T.StructType([
     T.StructField("msg_id", T.LongType()), T.StructField("mmsi", T.LongType()),
     T.StructField("t_us", T.LongType()), T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType()),
@@ -340,8 +345,8 @@ CLEAN_OUT = T.StructType([
     T.StructField("speed", T.DoubleType()), T.StructField("leg_seq", T.LongType()),
     T.StructField("kept", T.BooleanType()),
 ])
-CLEAN_STATE = ("n_legs long, has_last boolean, last_t double, last_x double, last_y double, "
-               "buf_t array<long>, buf_x array<double>, buf_y array<double>, buf_msg array<long>")
+CLEAN_STATE = ("n_legs long, stack_t array<double>, stack_x array<double>, stack_y array<double>, "
+               "stack_pass array<double>, t_us array<long>, x array<double>, y array<double>, msg_id array<long>")
 
 
 def _clean_vessels(rows: DataFrame) -> DataFrame:
@@ -354,103 +359,70 @@ def _clean_vessels(rows: DataFrame) -> DataFrame:
 
 
 def _vessel_clean(key, pdfs, state):
-    """Keep one vessel's open stretches and re-clean them as reports arrive.
-
-    Stretches of reports separated by more than the leg gap are cleaned
-    independently (removals only widen gaps). A stretch ending more than the
-    leg gap before the watermark is final, because no admitted report can
-    join it; it is folded into the vessel's leg count and last kept report,
-    and only the rows of open stretches stay in state. Every row of an open
-    stretch is emitted again, as a version with its ``kept`` flag, whenever
-    the vessel receives reports.
+    """Clean one vessel's track as reports arrive; emit the reports from the first new one on.
+
+    Whether a report is kept depends on earlier ones alone. Below the watermark
+    nothing new can come, so what happened there is summed up in the number of
+    legs and the stack of the outlier scan, whose lowest entry is the last kept
+    report. Only the reports above the watermark are held to be scanned again.
+    The too-slow limit of the default settings never removes a report.
     """
     s = CleaningSettings()
     gap = float(s.leg_gap)
-    gap_us = int(gap * 1_000_000)
-    new = pd.concat(list(pdfs), ignore_index=True)
+    scan = _Removal(gap, s.max_speed_ms, True, False)
+    columns = ["t_us", "x", "y", "msg_id"]
+    new = pd.concat(list(pdfs), ignore_index=True)[columns]
+    legs, rows = 0, new
     if state.exists:
-        n_legs, has_last, last_t, last_x, last_y, bt, bx, by, bm = state.get
-    else:
-        n_legs, has_last, last_t, last_x, last_y, bt, bx, by, bm = 0, False, 0.0, 0.0, 0.0, [], [], [], []
-    t_us = np.concatenate([np.asarray(bt, dtype="int64"), new["t_us"].to_numpy("int64")])
-    x = np.concatenate([np.asarray(bx, dtype=float), new["x"].to_numpy(float)])
-    y = np.concatenate([np.asarray(by, dtype=float), new["y"].to_numpy(float)])
-    msg = np.concatenate([np.asarray(bm, dtype="int64"), new["msg_id"].to_numpy("int64")])
-    order = np.argsort(t_us, kind="mergesort")
-    t_us, x, y, msg = t_us[order], x[order], y[order], msg[order]
-    t = t_us / 1e6
-    n = len(t)
-    stretch_start = np.concatenate([[True], np.diff(t) > gap]) if n else np.zeros(0, bool)
-    kept = np.zeros(n, bool)
-    fast = _Removal(gap, s.max_speed_ms, True, False)
-    slow = _Removal(gap, s.min_speed_ms, False, False)
-    for j in range(n):
-        if stretch_start[j]:
-            fast.reset()
-            slow.reset()
-        if fast.decide(t[j], x[j], y[j], 0.0, 0.0) != _INF:
-            continue
-        if s.min_speed_ms > 0 and slow.decide(t[j], x[j], y[j], 0.0, 0.0) != _INF:
-            continue
-        kept[j] = True
-    dt = np.full(n, np.nan)
-    dist = np.full(n, np.nan)
-    speed = np.full(n, np.nan)
-    leg = np.full(n, -1, dtype="int64")
-    p_has, pt, px, py, legs = has_last, last_t, last_x, last_y, n_legs
-    for j in np.flatnonzero(kept):
-        if p_has:
-            dt[j] = t[j] - pt
-            dist[j] = math.sqrt((x[j] - px) ** 2 + (y[j] - py) ** 2)
-            speed[j] = dist[j] / dt[j] if dt[j] != 0 else np.nan
-        if not p_has or dt[j] > gap:
-            legs += 1
-        leg[j] = legs - 1
-        p_has, pt, px, py = True, t[j], x[j], y[j]
-    out = pd.DataFrame({"msg_id": msg, "mmsi": key[0], "t_us": t_us, "x": x, "y": y, "dt": dt, "dist_m": dist,
-                        "speed": speed, "leg_seq": leg, "kept": kept})
-    # Fold stretches that no admitted report can reach any more.
-    wm_us = state.getCurrentWatermarkMs() * 1000
-    stretch_id = np.cumsum(stretch_start) - 1 if n else np.zeros(0, "int64")
-    keep_from = n
-    if n:
-        ends = {}
-        for j in range(n):
-            ends[stretch_id[j]] = t_us[j]
-        open_ids = [k for k, e in ends.items() if e + gap_us >= wm_us]
-        keep_from = int(np.flatnonzero(stretch_id == min(open_ids))[0]) if open_ids else n
-    closed_kept = np.flatnonzero(kept[:keep_from])
-    if len(closed_kept):
-        c = closed_kept[-1]
-        has_last, last_t, last_x, last_y = True, float(t[c]), float(x[c]), float(y[c])
-        n_legs = int(leg[c]) + 1
-    state.update((int(n_legs), bool(has_last), float(last_t), float(last_x), float(last_y),
-                  t_us[keep_from:].tolist(), x[keep_from:].tolist(), y[keep_from:].tolist(),
-                  msg[keep_from:].tolist()))
-    if n:
-        out["leg_seq"] = out["leg_seq"].where(out["kept"], None)
-        yield out
+        legs, st, sx, sy, sp, *held = state.get
+        scan.stack = [(t, x, y, 0.0, 0.0, p) for t, x, y, p in zip(st, sx, sy, sp)]
+        if held[0]:
+            rows = pd.concat([pd.DataFrame(dict(zip(columns, held))), new], ignore_index=True)
+    rows = rows.sort_values("t_us", kind="mergesort")
+    n_final = int(np.searchsorted(rows["t_us"].to_numpy(), state.getCurrentWatermarkMs() * 1000))
+    first_new = new["t_us"].min()
+    final = None
+    out = []
+    for i, (t_us, x, y, msg) in enumerate(zip(*(rows[c].tolist() for c in columns))):
+        if i == n_final:
+            final = legs, list(scan.stack)
+        t = t_us / 1e6
+        last = scan.stack[0] if scan.stack else None
+        kept = scan.decide(t, x, y, 0.0, 0.0) == _INF
+        dt = dist = speed = leg = None
+        if kept:
+            if last:
+                dt = t - last[0]
+                dist = math.sqrt((x - last[1]) ** 2 + (y - last[2]) ** 2)
+                speed = dist / dt if dt else None
+            legs += last is None or dt > gap
+            leg = legs - 1
+        if t_us >= first_new:
+            out.append((msg, key[0], t_us, x, y, dt, dist, speed, leg, kept))
+    legs, stack = final or (legs, scan.stack)
+    st, sx, sy, _, _, sp = (list(c) for c in zip(*stack)) if stack else [[]] * 6
+    state.update((legs, st, sx, sy, sp, *(rows[c].iloc[n_final:].tolist() for c in columns)))
+    yield pd.DataFrame(out, columns=CLEAN_OUT.names).astype(
+        {"dt": float, "dist_m": float, "speed": float, "leg_seq": "Int64"})
 
 
 def live_clean_tracks(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """The flagship clean over the deduplicated live feed, kept current per vessel.
 
-    Per-vessel state holds the open stretches of the track (see
-    :func:`_vessel_clean`); results are versions per report, and the final
-    table takes each report's latest version, keeps the kept ones and applies
-    the vessel-size filter (more than 20 kept reports).
+    Results are versions per report (see :func:`_vessel_clean`). The final table
+    takes each report's latest version, keeps the kept ones and applies the
+    vessel-size filter (more than 20 kept reports).
     """
     job = LiveJob(spark, data_dir, "clean", job_dir)
-    valid = with_position(job.silver_stream()).withColumns(
+    valid = with_position(with_clock(job.silver_stream())).withColumns(
         {"x": geo.mercator_x("lon", "lat"), "y": geo.mercator_y("lon", "lat"),
          "t_us": F.unix_micros("event_time")})
-    cleaned = (valid.select("msg_id", "mmsi", "event_time", "t_us", "x", "y").groupBy("mmsi")
+    cleaned = (valid.select("msg_id", "mmsi", "clock", "t_us", "x", "y").groupBy("mmsi")
                .applyInPandasWithState(_vessel_clean, CLEAN_OUT, CLEAN_STATE, "update",
                                        GroupStateTimeout.NoTimeout))
     out = job.versions(cleaned, "tracks")
-    latest = sinks.latest_versions(spark, out, ["mmsi", "t_us"], cleaned).where("kept")
-    sized = latest.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("mmsi")))
-    min_rows = CleaningSettings().min_rows
-    return (sized.where(F.col("_n") > min_rows)
-                 .select("msg_id", "mmsi", F.timestamp_micros("t_us").alias("event_time"), "x", "y", "dt",
-                         "dist_m", "speed", "leg_seq"))
+    kept = sinks.latest_versions(spark, out, ["mmsi", "t_us"], cleaned).where("kept")
+    large = kept.groupBy("mmsi").count().where(F.col("count") > CleaningSettings().min_rows)
+    return (kept.join(large, "mmsi", "left_semi")
+                .select("msg_id", "mmsi", F.timestamp_micros("t_us").alias("event_time"), "x", "y", "dt",
+                        "dist_m", "speed", "leg_seq"))
