@@ -107,3 +107,12 @@ def test_knots_convert_limits(spark):
     # 13 m/s breaks 25 kn (12.86 m/s) but not 25 m/s.
     assert kept_times(spark, [(0, 0), (10, 130), (20, 140)], s) == [0, 20]
     assert kept_times(spark, [(0, 0), (10, 130), (20, 140)]) == [0, 10, 20]
+
+
+def test_other_columns_pass_unchanged(spark):
+    rows = track(spark, [(0, 0), (10, 100), (20, 200)]).selectExpr(
+        "*", "CASE t WHEN 0 THEN double('NaN') WHEN 10 THEN 1.5D END AS sog", "timestamp_seconds(t) AS seen")
+    got = CleanRun(rows, NO_SIZE, checkpoint=False, numbered=False).kept
+    assert got.filter("t = 0 AND isnan(sog)").count() == 1
+    assert got.filter("t = 20 AND sog IS NULL AND NOT isnan(dist_m)").count() == 1
+    assert got.filter("seen = timestamp_seconds(t)").count() == 3

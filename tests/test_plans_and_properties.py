@@ -24,7 +24,7 @@ def test_dedup_combines_before_shuffling_and_scan_follows_two_shuffles(spark, fo
     assert text.count("Exchange hashpartitioning") == 2
     assert "hashpartitioning(id" in text and "partial_min" in text
     first_exchange = text.index("Exchange")
-    assert text.index("MapInPandas") < first_exchange
+    assert text.index("MapInArrow") < first_exchange
     assert text.rindex("partial_min") > text.rindex("Exchange")
 
 

@@ -34,7 +34,7 @@ import math
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -53,6 +53,8 @@ SCAN_FIELDS = [
     T.StructField("leg_seq", T.LongType()),
 ]
 
+SCAN_TYPES = {"drop_pass": pa.int32(), "leg_seq": pa.int64()}
+
 _INF = math.inf
 
 # Ship this module's code with the task, so executors need no installed copy.
@@ -190,14 +192,6 @@ class _Phase:
         return d
 
 
-def _nullable_int(values: np.ndarray, dtype) -> pd.api.extensions.ExtensionArray:
-    """Float array with NaN for missing -> pandas nullable integer array."""
-    mask = np.isnan(values)
-    data = np.where(mask, 0, values).astype(dtype)
-    cls = pd.arrays.IntegerArray
-    return cls(data, mask)
-
-
 def _haversine_np(lon1, lat1, lon2, lat2):
     p1, p2 = np.radians(lat1), np.radians(lat2)
     dphi = p2 - p1
@@ -249,39 +243,30 @@ def _scanner(settings: CleaningSettings, slow_enabled: bool):
         return dt, dx, dy, dist, speed, leg
 
     def run(batches):
-        for pdf in batches:
-            n = len(pdf)
-            ids = pdf["id"].to_numpy()
-            t = pdf["t"].to_numpy()
-            x = pdf["x"].to_numpy(float)
-            y = pdf["y"].to_numpy(float)
-            lon = pdf["lon"].to_numpy(float)
-            lat = pdf["lat"].to_numpy(float)
+        for batch in batches:
+            n = batch.num_rows
+            ids, t, x, y, lon, lat = (batch.column(c).to_numpy(zero_copy_only=False)
+                                      for c in ("id", "t", "x", "y", "lon", "lat"))
             phase = np.full(n, None, dtype=object)
-            npass = np.full(n, np.nan)
+            cols = {f.name: np.full(n, np.nan) for f in SCAN_FIELDS[1:]}
             d1 = fast.run(ids, t, x, y, lon, lat)
             gone = d1 != _INF
-            phase[gone], npass[gone] = "too_fast", d1[gone]
+            phase[gone], cols["drop_pass"][gone] = "too_fast", d1[gone]
             keep = np.flatnonzero(~gone)
             if slow_enabled and len(keep):
                 d2 = slow.run(ids[keep], t[keep], x[keep], y[keep], lon[keep], lat[keep])
                 gone2 = keep[d2 != _INF]
-                phase[gone2], npass[gone2] = "too_slow", d2[d2 != _INF]
+                phase[gone2], cols["drop_pass"][gone2] = "too_slow", d2[d2 != _INF]
                 keep = keep[d2 == _INF]
-            cols = {c: np.full(n, np.nan) for c in ("dt", "dlon", "dlat", "dist_m", "speed")}
-            legs = np.full(n, np.nan)
             if len(keep):
-                dt, dx, dy, dist, speed, leg = final_steps(ids[keep], t[keep], x[keep], y[keep],
-                                                           lon[keep], lat[keep])
-                cols["dt"][keep], cols["dlon"][keep], cols["dlat"][keep] = dt, dx, dy
-                cols["dist_m"][keep], cols["speed"][keep] = dist, speed
-                legs[keep] = leg
-            yield pdf.assign(
-                drop_phase=pd.Series(phase, index=pdf.index, dtype="object"),
-                drop_pass=_nullable_int(npass, np.int32),
-                **{c: pd.Series(v, index=pdf.index) for c, v in cols.items()},
-                leg_seq=_nullable_int(legs, np.int64),
-            )
+                steps = final_steps(ids[keep], t[keep], x[keep], y[keep], lon[keep], lat[keep])
+                for name, values in zip(("dt", "dlon", "dlat", "dist_m", "speed", "leg_seq"), steps):
+                    cols[name][keep] = values
+            # The input columns go on as they came; NaN stands for missing only in the new ones.
+            new = [pa.array(phase, pa.string())]
+            new += [pa.array(v, pa.float64(), from_pandas=True).cast(SCAN_TYPES.get(c, pa.float64()))
+                    for c, v in cols.items()]
+            yield pa.RecordBatch.from_arrays(batch.columns + new, batch.schema.names + ["drop_phase", *cols])
 
     return run
 
@@ -307,4 +292,4 @@ def scan_tracks(complete: DataFrame, settings: CleaningSettings = CleaningSettin
     complete = complete.drop(*drop)
     schema = T.StructType(list(complete.schema.fields) + SCAN_FIELDS)
     ordered = complete.repartition("id").sortWithinPartitions("id", "t", row_id)
-    return ordered.mapInPandas(_scanner(settings, slow), schema)
+    return ordered.mapInArrow(_scanner(settings, slow), schema)
