@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from wakeline.llm import similar_texts
 from wakeline.llm.components import connected_components
 from wakeline.llm.elias_fano import EliasFano
 from wakeline.llm.language import held_out
@@ -73,6 +74,20 @@ def test_similar_texts(spark, block):
     assert found == {i: (len(s), component[i]) for i, s in sets.items()}
 
 
+def test_blocks_of_near_copies_are_bounded(spark, monkeypatch):
+    compare = similar_texts.compare_groups
+
+    def small(ids, *rest):
+        assert len(ids) <= 4 * 16  # two blocks of about 16 texts
+        return compare(ids, *rest)
+
+    monkeypatch.setattr(similar_texts, "compare_groups", small)
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join([*words[:i], f"own{i}", *words[i + 1:]])) for i in range(200)]
+    found = join_similar(spark.createDataFrame(rows, "doc_id long, text string"), block=16).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict.fromkeys(range(200), 0)
+
+
 def test_rising_sequence():
     rng = np.random.default_rng(1)
     for n in (0, 1, 7, 900):

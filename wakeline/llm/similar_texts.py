@@ -123,7 +123,8 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80, row_id: str
     ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
     Equal sets are compared once. A candidate cluster with more than ``block``
-    texts is cut into blocks, and every pair of blocks is its own task.
+    texts is cut by a hash of the id into blocks of about that size, however
+    similar the texts are, and every pair of blocks is its own task.
     """
     folder = new_run_dir(docs.sparkSession, "similar-texts")
     docs = docs.select(F.col(row_id).alias("id"), F.col(text).alias("text"))
@@ -148,7 +149,7 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80, row_id: str
         return collect
 
     sets = append_columns(members.join(docs, "id"), "text", [T.StructField("tokens", T.ArrayType(T.LongType()))], start, drop=("text",))
-    sets = sets.withColumn("own", F.pmod(F.xxhash64("near"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    sets = sets.withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     sets = sets.select("cluster", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), F.col("own").alias("side"), "near", "id", "tokens")
 
     def compare(table: pa.Table) -> pa.Table:
