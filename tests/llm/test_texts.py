@@ -113,6 +113,20 @@ def test_passages_are_found_with_edits_and_only_there():
     assert [[h["item_id"] for h in f] for f in found] == [[7], [7], [], [], [], []]
 
 
+def test_quotations_from_inside_an_item_are_found():
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9)))
+    item, other = (" ".join(word() for _ in range(60)) for _ in range(2))
+    passages = contamination.Passages([(7, item)], contamination.Settings())
+    starts = [i for i in range(len(item) - 80) if item[i] != " " != item[i + 79]]
+    found = passages.find(pa.array([f"{other}#{item[i:i + 80]}#{other}" for i in starts]))
+    at = len(other) + 1
+    assert found == [[{"item_id": 7, "start": at, "stop": at + 80, "edits": 0}]] * len(starts)
+    edited = [f"{other}#{item[i:i + 20]}{item[i + 21:i + 50]}##{item[i + 50:i + 80]}#{other}" for i in starts]
+    assert [[(h["item_id"], h["edits"] <= 3) for h in f] for f in passages.find(pa.array(edited))] == [[(7, True)]] * len(starts)
+    assert passages.find(pa.array([f"{other}#{item[100:160]}#{other}", other])) == [[], []]
+
+
 def test_segmentations_are_summed():
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")

@@ -1,10 +1,10 @@
 """Finding benchmark passages in documents, also with edits.
 
-Benchmark texts are cut into overlapping pieces. A place in a document that
-matches a piece within its edit budget shares a known number of character
-q-grams with it, all near one diagonal. Counting shared q-grams in overlapping
-bands of diagonals therefore misses no such place, and a banded alignment
-checks what is left.
+Every run of a set number of bytes in a benchmark text is a piece. A place in a
+document that matches a piece within its edit budget shares a known number of
+character q-grams with it, all near one diagonal. Counting shared q-grams in
+overlapping bands of diagonals therefore misses no such place, and a banded
+alignment checks what is left.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wakeline.llm.columns import append_columns
-from wakeline.llm.textscan import LOWER, WHITE, Text, mix, text_bytes
+from wakeline.llm.textscan import LOWER, WHITE, Text, mix, runs, text_bytes
 
 HITS = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("start", T.IntegerType()),
                                  T.StructField("stop", T.IntegerType()), T.StructField("edits", T.IntegerType())]))
@@ -27,7 +27,6 @@ Q = 10
 
 class Settings(NamedTuple):
     piece: int = 80       # bytes of a benchmark piece
-    step: int = 40        # from one piece to the next
     rate: float = 0.075   # edits per byte that a match may have; below 1 / Q
 
 
@@ -57,36 +56,36 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
 
 
 class Passages:
-    """The benchmark's pieces, and the places of their q-grams."""
+    """The benchmark's items, and the places of their q-grams."""
 
     BITS = 22
+    ALIGNED = 1 << 12  # pieces aligned at once
 
     def __init__(self, items: list[tuple[int, str | None]], settings: Settings):
-        self.settings = settings
         text, _ = plain_bytes(pa.array([t for _, t in items], pa.string()))
-        pieces = []
+        spans = []
         for (item, _), a, b in zip(items, text.offsets.tolist(), text.offsets[1:].tolist()):
             while a < b and text.data[a] == 32:
                 a += 1
             while a < b and text.data[b - 1] == 32:
                 b -= 1
-            last = max(b - settings.piece, a)
-            pieces += [(item, s, min(s + settings.piece, b)) for s in sorted({*range(a, last, settings.step), last}) if b > a]
+            if b > a:
+                spans.append((item, a, b))
         self.data = text.data
-        self.item, self.start, self.stop = np.array(pieces, np.int64).reshape(-1, 3).T
-        sizes = self.stop - self.start
-        self.budget = (sizes * settings.rate).astype(np.int64)
-        self.needed = sizes - Q + 1 - Q * self.budget
+        self.item, self.start, self.stop = np.array(spans, np.int64).reshape(-1, 3).T
+        self.size = np.minimum(self.stop - self.start, settings.piece)  # of the item's pieces
+        self.budget = (self.size * settings.rate).astype(np.int64)
+        self.needed = self.size - Q + 1 - Q * self.budget
         self.band = int(self.budget.max(initial=0)) + 1
         # A piece too short to have a q-gram left after its edits is looked for without edits.
         none_left = self.needed < 1
         self.budget[none_left] = 0
-        self.needed[none_left] = np.maximum(sizes[none_left] - Q + 1, 1)
+        self.needed[none_left] = np.maximum(self.size[none_left] - Q + 1, 1)
         grams = gram_hashes(text.data)
-        places = np.concatenate([np.empty(0, np.int64), *(np.arange(a, b - Q + 1) for a, b in zip(self.start, self.stop))])
-        owner = np.repeat(np.arange(len(sizes)), np.maximum(sizes - Q + 1, 0))
+        n = np.maximum(self.stop - self.start - Q + 1, 0)
+        places, owner = runs(self.start, n), np.repeat(np.arange(len(n)), n)
         order = np.argsort(grams[places], kind="stable")
-        self.grams, self.owner, self.at = grams[places][order], owner[order], (places - self.start[owner])[order]
+        self.grams, self.owner, self.at = grams[places][order], owner[order], places[order]
         self.filter = np.zeros(1 << self.BITS, bool)
         self.filter[self.grams >> np.uint64(64 - self.BITS)] = True
 
@@ -97,45 +96,99 @@ class Passages:
         here = np.flatnonzero(self.filter[grams >> np.uint64(64 - self.BITS)])
         low, high = (np.searchsorted(self.grams, grams[here], side=s) for s in ("left", "right"))
         n = high - low
-        match = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
-        here = np.repeat(here, n)
-        piece, diagonal = self.owner[match], here - self.at[match] + len(self.data)
-        # Any run of `band` diagonals lies within one of these bands of twice that width.
-        keys = np.concatenate([piece << 40 | (diagonal // self.band), piece << 40 | (diagonal // self.band - 1)])
-        key, count = np.unique(keys, return_counts=True)
-        key = key[count >= self.needed[key >> 40]]
-        piece, begin = key >> 40, (key & (1 << 40) - 1) * self.band - len(self.data)
-        edits, stop = self._align(text.data, piece, begin)
-        row = np.searchsorted(text.offsets, np.clip(stop, 1, None) - 1, side="right") - 1
+        match = runs(low, n)
+        here, owner, at = np.repeat(here, n), self.owner[match], self.at[match]
         found: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for i in np.flatnonzero(edits <= self.budget[piece]).tolist():
-            p, r = piece[i], int(row[i])
-            start = max(int(stop[i] - self.stop[p] + self.start[p]), int(text.offsets[r]))
-            if stop[i] - text.offsets[r] < (self.stop - self.start)[p] - self.budget[p]:
-                continue  # it reaches into the text before
-            offset = source[text.offsets[r]]
-            hit = int(edits[i]), int(source[start] - offset), int(source[stop[i] - 1] - offset) + 1
-            item = int(self.item[p])
-            found[r][item] = min(found[r].get(item, hit), hit)
+
+        def add(row: int, owner: int, edits: int, start: int, stop: int) -> None:
+            offset, item = source[text.offsets[row]], int(self.item[owner])
+            hit = edits, int(source[start] - offset), int(source[stop - 1] - offset) + 1
+            found[row][item] = min(found[row].get(item, hit), hit)
+
+        rows, owners, starts = self._unedited(text, here, owner, at)
+        for r, o, start in zip(rows.tolist(), owners.tolist(), starts.tolist()):
+            add(r, o, 0, start, start + int(self.size[o]))
+        owner, at, begin = self._candidates(here, owner, at)
+        # Where an item has an unedited piece in a text, no other piece is better.
+        first, last = (self._row(text, x) for x in (begin - self.band, begin + 3 * self.band + self.size[owner]))
+        left = (first != last) | ~np.isin(first * len(self.item) + owner, rows * len(self.item) + owners)
+        owner, at, begin = owner[left], at[left], begin[left]
+        for i in range(0, len(owner), self.ALIGNED):
+            o = owner[i:i + self.ALIGNED]
+            edits, stop = self._align(text.data, at[i:i + self.ALIGNED], self.size[o], begin[i:i + self.ALIGNED])
+            row = self._row(text, stop - 1)
+            inside = stop - text.offsets[row] >= self.size[o] - self.budget[o]  # else it reaches into the text before
+            start = np.maximum(stop - self.size[o], text.offsets[row])
+            for k in np.flatnonzero((edits <= self.budget[o]) & inside).tolist():
+                add(int(row[k]), int(o[k]), int(edits[k]), int(start[k]), int(stop[k]))
         return [[{"item_id": k, "start": a, "stop": b, "edits": e} for k, (e, a, b) in sorted(f.items())] for f in found]
 
-    def _align(self, data: np.ndarray, piece: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    @staticmethod
+    def _row(text: Text, at: np.ndarray) -> np.ndarray:
+        return np.searchsorted(text.offsets, np.clip(at, 0, max(len(text.data) - 1, 0)), side="right") - 1
+
+    def _unedited(self, text: Text, here: np.ndarray, owner: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first unedited piece of each item in each text: the text's row, the item and the place."""
+        order = np.lexsort((at, here - at))
+        here, owner, at = here[order], owner[order], at[order]
+        more = self.size[owner] - Q  # q-grams of a piece after its first
+        last = np.minimum(np.arange(len(at)) + more, len(at) - 1)
+        whole = (owner[last] == owner) & (here[last] - here == more) & (at[last] - at == more)
+        here, owner = here[whole], owner[whole]
+        row = self._row(text, here)
+        one = row == self._row(text, here + self.size[owner] - 1)
+        here, owner, row = here[one], owner[one], row[one]
+        order = np.lexsort((here, owner, row))
+        here, owner, row = here[order], owner[order], row[order]
+        new = np.ones(len(row), bool)
+        new[1:] = (row[1:] != row[:-1]) | (owner[1:] != owner[:-1])
+        return row[new], owner[new], here[new]
+
+    def _candidates(self, here: np.ndarray, owner: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces that share enough q-grams with a band of diagonals: item, start, and where the band has that start in the text."""
+        shift = len(self.data) + self.band
+        diagonal = (here - at + shift) // self.band
+        # Any run of `band` diagonals lies within one of these bands of twice that width.
+        key = np.concatenate([owner << 40 | diagonal, owner << 40 | diagonal - 1])
+        at = np.concatenate([at, at])
+        order = np.lexsort((at, key))
+        key, at = key[order], at[order]
+        owner = key >> 40
+        last = np.arange(len(key)) + self.needed[owner] - 1
+        enough = last < len(key)
+        last = np.minimum(last, len(key) - 1)
+        enough &= (key[last] == key) & (at[last] - at <= self.size[owner] - Q)
+        key, owner, low, high = key[enough], owner[enough], at[last[enough]], at[enough]
+        low = np.maximum(low - self.size[owner] + Q, self.start[owner])
+        high = np.minimum(high, self.stop[owner] - self.size[owner])
+        same = key[1:] == key[:-1]
+        low[1:][same] = np.maximum(low[1:], high[:-1] + 1)[same]
+        n = np.maximum(high - low + 1, 0)
+        key, at = np.repeat(key, n), runs(low, n)
+        # The alignment around a band covers the band before as well.
+        order = np.lexsort((key, at))
+        key, at = key[order], at[order]
+        followed = np.zeros(len(key) + 1, bool)
+        followed[:-2] = (key[1:] == key[:-1] + 1) & (at[1:] == at[:-1]) if len(key) else False
+        left = ~(followed[:-1] & ~followed[1:])
+        key, at = key[left], at[left]
+        return key >> 40, at, at + (key & (1 << 40) - 1) * self.band - shift
+
+    def _align(self, data: np.ndarray, piece: np.ndarray, size: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The fewest edits that turn each piece into text near its band of diagonals, and where that text ends."""
-        width, margin = 4 * self.band + 1, self.band
-        size = self.stop[piece] - self.start[piece]
-        cost = np.zeros((len(piece), width), np.int32)  # the text may start at any diagonal of the band
-        shift = np.arange(width)
-        done = cost.copy()
-        for i in range(int(size.max(initial=0))):
-            at = (begin - margin + i)[:, None] + shift
-            letters = np.where((at >= 0) & (at < len(data)), data[np.clip(at, 0, max(len(data) - 1, 0))], 0)
-            cost += letters != self.data[np.minimum(self.start[piece] + i, len(self.data) - 1)][:, None]
-            np.minimum(cost[:, :-1], done[:, 1:] + 1, out=cost[:, :-1])  # a byte of the piece that the text lacks
-            cost = np.minimum.accumulate(cost - shift, axis=1) + shift    # bytes that only the text has
-            done = np.where((i < size)[:, None], cost, done)
-            cost = done.copy()
-        best = done.argmin(axis=1)
-        return done[np.arange(len(piece)), best], begin - margin + size + best
+        width, margin, longest = 4 * self.band + 1, self.band, int(size.max(initial=0))
+        at = begin - margin + np.arange(longest + width)[:, None]
+        letters = np.where((at >= 0) & (at < len(data)), data[np.clip(at, 0, max(len(data) - 1, 0))], 0)
+        wanted = self.data[np.minimum(piece + np.arange(longest)[:, None], len(self.data) - 1)]
+        shift = np.arange(width, dtype=np.int32)[:, None]
+        done = np.zeros((width, len(piece)), np.int32)  # the text may start at any diagonal of the band
+        for i in range(longest):
+            cost = done + (letters[i:i + width] != wanted[i])
+            np.minimum(cost[:-1], done[1:] + 1, out=cost[:-1])  # a byte of the piece that the text lacks
+            cost = np.minimum.accumulate(cost - shift, axis=0) + shift  # bytes that only the text has
+            done = np.where(i < size, cost, done)
+        best = done.argmin(axis=0)
+        return done[best, np.arange(len(piece))], begin - margin + size + best
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text",
