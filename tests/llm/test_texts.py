@@ -88,6 +88,18 @@ def test_other_numbers_stay(spark):
     assert sorted((r["text"] or "", len(r["edits"])) for r in row) == [("", 0), (text, 0)]
 
 
+@pytest.mark.parametrize("before, card, after", [
+    ("", "4111 1111 1111 1111", " 123"), ("", "4111-1111-1111-1111", "-123"), ("", "4111 1111 1111 1111", " 12/27"),
+    ("", "4111111111111111", " 123"), ("", "4111-1111-1111-1111", "-1227"), ("12 ", "4111 1111 1111 1111", ""),
+    ("12-", "4111-1111-1111-1111", ""), ("", "3782 822463 10005", " 1234")])
+def test_card_numbers_beside_other_numbers(before, card, after):
+    # These are the card issuers' public test numbers.
+    key = pseudonyms.Permutation(b"k")
+    edits = pseudonyms.replacements(f"pay {before}{card}{after} now", key)
+    start = 4 + len(before)
+    assert edits == [{"start": start, "stop": start + len(card), "kind": "card", "value": pseudonyms.pseudonym(card, "card", key)}]
+
+
 def test_main_text():
     page = """<html><head><title>T</title></head><body><nav><a href=x>Home</a></nav><div id="cookie-notice">We use cookies.</div>
       <div class=content><h2>Head</h2><p>A long paragraph, with text &amp; more.<p>Second <i>o</i>ne;<br>here.<script>x="</p>"</script>

@@ -32,6 +32,12 @@ _NUMBER = re.compile(r"""(?<![\w.+-])(?:
     | (?P<phone>(?:\+\d{1,3}[ -]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4} | \+\d{1,3}(?:[ -]?\d{2,4}){3,4})
     | (?P<card>\d(?:[ -]?\d){12,18})
     )(?![\w-]|\.\d)""".replace("\n", " "), re.X)
+#: Up to 20 digits, one more than a card number has, also behind a number and a hyphen.
+_DIGITS = re.compile(r"(?<![\w.+])(?<!(?<!\d)-)\d(?:[ -]?\d){12,19}")
+_GROUP_END = re.compile(r"\d(?!\w|\.\d|-(?!\d))")
+#: Card numbers as they are usually written, and by their issuers' first digits and lengths.
+_WRITTEN = re.compile(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|\d{4}[ -]\d{6}[ -]\d{4,5}")
+_ISSUED = re.compile(r"4(?:\d{12}|\d{15}|\d{18})|(?:5[1-5]|2[2-7]|35)\d{14}|3[47]\d{13}|3[0689]\d{12}|6\d{15,18}")
 _FIRST = re.compile(r"[\d+(]")
 _ADDRESS = re.compile(r"[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,24}")
 _SECRET = re.compile(r"(?<![0-9A-Za-z])(?=[0-9A-Fa-f]*\d)[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])")
@@ -80,6 +86,10 @@ def luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def _is_card(digits: str) -> bool:
+    return luhn_digit(digits[:-1]) == digits[-1] and len(set(digits)) > 1
+
+
 def _refill(shape: str, symbols: str) -> str:
     """``shape`` with its letters and digits replaced in turn, each letter in its case."""
     left = iter(symbols)
@@ -106,7 +116,7 @@ def pseudonym(value: str, kind: str, key: Permutation, back: bool = False) -> st
     move = key.backward if back else key.forward
     digits = "".join(c for c in value if c.isdigit())
     if kind == "card":
-        if luhn_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
+        if not _is_card(digits):
             return None
         body = _permute_symbols(digits[:-1], kind, move)
         return _refill(value, body + luhn_digit(body))
@@ -140,17 +150,40 @@ def pseudonym(value: str, kind: str, key: Permutation, back: bool = False) -> st
     return _permute_symbols(value, kind, move, hexadecimal=kind == "secret")
 
 
+def _card_end(text: str, start: int) -> int | None:
+    """Where a card number from ``start`` on ends that has other numbers beside it.
+
+    One run in ten has a valid check digit by chance, so it must also look like a card number.
+    """
+    run = _DIGITS.match(text, start)
+    ends = []
+    for m in _GROUP_END.finditer(text, start) if run else ():
+        if m.end() > run.end():
+            break
+        ends.append(m.end())
+    for end in reversed(ends):
+        digits = re.sub("[ -]", "", text[start:end])
+        if 13 <= len(digits) <= 19 and _is_card(digits) and (_WRITTEN.fullmatch(text, start, end) or _ISSUED.fullmatch(digits)):
+            return end
+    return None
+
+
 def find_values(text: str) -> Iterator[tuple[int, int, str]]:
     """Spans that look like personal values, by kind; they may still prove invalid."""
     if "@" in text:
         yield from ((m.start(), m.end(), "address") for m in _ADDRESS.finditer(text))
     yield from ((m.start(), m.end(), "secret") for m in _SECRET.finditer(text))
-    at = 0
+    at = invalid = 0
     while first := _FIRST.search(text, at):
-        m = _NUMBER.match(text, first.start())
-        if m:
-            yield m.start(), m.end(), m.lastgroup
-            at = m.end()
+        start = first.start()
+        m = _NUMBER.match(text, start)
+        kind, stop = (m.lastgroup, m.end()) if m else ("card", None)
+        if kind == "card" and (not m or start < invalid or not _is_card(re.sub("[ -]", "", m.group()))):
+            invalid = max(invalid, stop or 0)
+            stop = _card_end(text, start)
+        if stop:
+            yield start, stop, kind
+            at = stop
         else:
             at = first.end()
             while at < len(text) and text[at].isdigit():
