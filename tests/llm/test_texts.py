@@ -108,6 +108,21 @@ def test_main_text():
     assert [page_text.main_text(p) for p in (None, "", "<p>", "<!-- x", "plain")] == ["", "", "", "", "plain"]
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<form id="aspnetForm">{}</form>', '<div class="content-sidebar-wrap"><main>{}</main></div>', '<form><div class="has-sidebar"><article>{}</article></div></form>'])
+def test_main_text_within_a_wrapper_named_like_an_aside(wrapper):
+    article = "<h1>Head</h1><p>A long paragraph, with text and more of it.</p><p>A second one, which is about as long.</p>"
+    beside = '<nav><a href=x>Home</a></nav>{}<div class="related"><article><p>Read this</p></article></div><footer>By us</footer>'
+    text = "Head A long paragraph, with text and more of it. A second one, which is about as long."
+    assert page_text.main_text(f"<body>{wrapper.format(beside.format(article))}") == text
+
+
+def test_many_comments_are_not_the_main_text():
+    comments = "<article class=comment><p>Great, thanks!</p></article>" * 40
+    page = f"<div><p>A long paragraph, with text and more of it.</p></div><div class=comments>{comments}</div>"
+    assert page_text.main_text(page) == "A long paragraph, with text and more of it."
+
+
 def test_url_rules():
     trie = url_filter.UrlTrie(["net/", "example.com/de/", "a.org/pri"], ["example.net/en/", "org/fr/"])
     judge = lambda url: (trie.match(*url_filter.split_url(url)) or (None,))[0]

@@ -28,6 +28,8 @@ HIDDEN = {"script", "style", "template", "noscript", "iframe", "object", "svg",
 _RAW = {"script", "style", "textarea", "title", "iframe", "noscript"}
 #: Elements that by their meaning lie outside an article.
 ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "label", "fieldset", "address"}
+#: Those of them that can't hold an article.
+CONTROLS = {"menu", "button", "select", "label"}
 #: Markup inside a line of text: it takes no part in paths and doesn't end a block.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -52,8 +54,8 @@ class Block(NamedTuple):
 
 def text_blocks(page: str) -> list[Block]:
     """The shown blocks of text outside asides, each with the path of its block elements."""
-    blocks: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, its name in paths, whether what is in it is left out
+    blocks: list[tuple[Block, tuple[int, ...]]] = []
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, its name in paths, whether it is never shown, the asides around
     parts: list[str] = []
     linked = links = 0
 
@@ -61,7 +63,7 @@ def text_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         if text and not (stack and stack[-1][2]):
-            blocks.append(Block(tuple(s[1] for s in stack), text, linked))
+            blocks.append((Block(tuple(s[1] for s in stack), text, linked), stack[-1][3] if stack else ()))
         parts.clear()
         linked = 0
 
@@ -115,10 +117,41 @@ def text_blocks(page: str) -> list[Block]:
         beside = any(BESIDE.intersection(re.split(r"[-_]+", n)) for n in names) and tag not in ("html", "body", "main", "article")
         # The header of an article is part of it, that of the page isn't.
         header = tag == "header" and not any(s[0] in ("article", "main") for s in stack)
-        out = bool(stack and stack[-1][2]) or tag in HIDDEN or tag in ASIDE or header or beside
-        stack.append((tag, ".".join([tag, *names[:1]]), out))
+        out = bool(stack and stack[-1][2]) or tag in HIDDEN or tag in CONTROLS
+        asides = stack[-1][3] if stack else ()
+        if tag in ASIDE or header or beside:
+            asides = *asides, at  # by its place in the page
+        stack.append((tag, ".".join([tag, *names[:1]]), out, asides))
     finish()
-    return blocks
+    return _without_asides(blocks)
+
+
+def _in_article(block: Block) -> bool:
+    return any(step.partition(".")[0] in ("article", "main") for step in block.path)
+
+
+def _without_asides(found: list[tuple[Block, tuple[int, ...]]]) -> list[Block]:
+    """The blocks outside asides. An aside that is wrapped around the article is none.
+
+    It is one that holds the page's article or main part, or most of its
+    unlinked text, and has a path that scores higher than all outside of asides.
+    """
+    size = lambda blocks: sum(len(b.text) - min(b.linked, len(b.text)) for b in blocks)
+    best = lambda blocks: max(path_scores(blocks).values(), default=0)
+    most = size([b for b, _ in found]) / 2
+    wrappers: set[int] = set()
+    while True:
+        kept: list[Block] = []
+        asides: dict[int, list[Block]] = {}
+        for block, around in found:
+            outer = next((a for a in around if a not in wrappers), None)
+            (kept if outer is None else asides.setdefault(outer, [])).append(block)
+        marked = any(map(_in_article, kept))
+        may = [a for a, blocks in asides.items() if size(blocks) > most or not marked and any(map(_in_article, blocks))]
+        wrapper = max(may, key=lambda a: best(asides[a]), default=None)
+        if wrapper is None or best(asides[wrapper]) <= best(kept):
+            return kept
+        wrappers.add(wrapper)
 
 
 def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
