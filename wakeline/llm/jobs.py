@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm.bpe import decode_ids, encode_texts
+from wakeline.llm.centroids import cluster_vectors
 from wakeline.llm.contamination import find_passages
+from wakeline.llm.importance import resample
 from wakeline.llm.language import held_out, identify_language, learn_languages
 from wakeline.llm.near_vectors import link_vectors
+from wakeline.llm.packing import pack_texts
 from wakeline.llm.page_text import extract_text
 from wakeline.llm.pseudonyms import find_edits, pseudonymise
 from wakeline.llm.similar_texts import join_similar
@@ -85,3 +88,21 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probabilities of all documents under a model learnt from four fifths of them."""
     return score_texts(_read(spark, data_dir, "documents"), held_out("doc_id", 5, 1))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the tokens of every document lie in training sequences of at most 2048 tokens."""
+    pieces = pack_texts(_read(spark, data_dir, "documents").select("doc_id", "text"), drop=("text",))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "context", "step_id")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of all documents of 20 words or more, drawn by how much their words look like the benchmark's."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    drawn = resample(docs, _read(spark, data_dir, "benchmark"), percent=10, seed=2024, drop=("text",))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All well-formed embeddings in eight clusters."""
+    return cluster_vectors(_read(spark, data_dir, "embeddings").select("vec_id", "embedding"))
