@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import geo
 from wakeline.functions.timeparse import text_to_seconds
-from wakeline.operators import dedup, kinematics, legs, rawtrack, repair, reports, sketches, summaries
+from wakeline.operators import dedup, encounters, kinematics, legs, places, ports, rawtrack, repair, reports, simplify, sketches, summaries
 from wakeline.operators import normalise as norm
 from wakeline.plans import backfill, backfill_audit, job, resume
 from wakeline.plans.clean import CleanRun, clean_reports, reasons_by_vessel
@@ -221,9 +221,9 @@ def parse_text_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.select("row_no", "report_time", text_to_seconds("report_time").alias("t"))
 
 
-def _text_run(spark, data_dir) -> CleanRun:
+def _text_run(spark, data_dir, **options) -> CleanRun:
     feed = tables.read_text_feed(spark, data_dir).withColumnRenamed("speed", "reported_speed")
-    return CleanRun(norm.normalise(feed, TEXT_SETTINGS), TEXT_SETTINGS, row_id="row_no")
+    return CleanRun(norm.normalise(feed, TEXT_SETTINGS), TEXT_SETTINGS, row_id="row_no", **options)
 
 
 def clean_text_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -555,3 +555,34 @@ def leg_od_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_position_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive cleaned reports at exactly the same position."""
     return summaries.repeated_position_runs(_run(spark, data_dir, numbered=False).kept)
+
+
+# ---------------------------------------------------------------- movement
+
+def resample_tracks(spark: SparkSession, data_dir: str, step_s: int = 60) -> DataFrame:
+    """Positions along every cleaned leg at each full minute, to compare tracks at the same times."""
+    return encounters.resample(_run(spark, data_dir, numbered=False).kept, SHIPPED.leg_gap, step_s)
+
+
+def vessel_encounters(spark: SparkSession, data_dir: str, reach_m: float = 1000.0) -> DataFrame:
+    """Periods in which two vessels were within 1000 m of each other, to study close passages and meetings at sea."""
+    positions = materialize(resample_tracks(spark, data_dir).drop("leg_seq"), new_run_dir(spark, "positions"))
+    return encounters.encounters(positions, reach_m)
+
+
+def stop_places(spark: SparkSession, data_dir: str, reach_m: float = 1000.0) -> DataFrame:
+    """Berths and anchorages where vessels stopped, with visits, vessels and time spent."""
+    stops = stop_periods(spark, data_dir).select(
+        "id", "start_t", "end_t", geo.mercator_x("lon", "lat").alias("x"), geo.mercator_y("lon", "lat").alias("y"))
+    return places.stop_places(materialize(stops, new_run_dir(spark, "stops")), reach_m)
+
+
+def simplify_tracks(spark: SparkSession, data_dir: str, tolerance_m: float = 50.0) -> DataFrame:
+    """The cleaned reports that carry their leg's shape to within 50 m, for maps and compact storage."""
+    clean = _run(spark, data_dir, numbered=False).kept.select("report_id", "id", "leg_seq", "t", "x", "y")
+    return simplify.simplify_legs(clean, tolerance_m)
+
+
+def departure_port_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs, vessels and distance per departure port of the text feed, whatever way its name is spelt."""
+    return ports.port_traffic(_text_run(spark, data_dir, numbered=False).kept, TEXT_SETTINGS.leg_gap)

@@ -416,6 +416,28 @@ SELECT id, CAST(t - dt AS BIGINT) AS gap_start_t, t AS gap_end_t, dt AS gap_s, d
        speed AS implied_speed, leg_seq AS next_leg_seq
 FROM kept WHERE dt > 1800"""
 
+_MINUTES = """steps AS (
+  SELECT id, leg_seq, t, x, y, lead(t) OVER w AS t2, lead(x) OVER w AS x2, lead(y) OVER w AS y2
+  FROM kept WINDOW w AS (PARTITION BY id, leg_seq ORDER BY t)
+), times AS (
+  SELECT *, unnest(range(CAST(ceil(t / 60.0) * 60 AS BIGINT), coalesce(t2, t + 1), 60)) AS m FROM steps
+), minutes AS (
+  SELECT id, m AS t, leg_seq, CASE WHEN m = t THEN x ELSE x + (x2 - x) * (m - t) / (t2 - t) END AS x,
+         CASE WHEN m = t THEN y ELSE y + (y2 - y) * (m - t) / (t2 - t) END AS y
+  FROM times
+)"""
+
+RESAMPLE_TRACKS_SQL = f"WITH RECURSIVE {_clean()}, {_MINUTES} SELECT * FROM minutes"
+
+VESSEL_ENCOUNTERS_SQL = f"""WITH RECURSIVE {_clean()}, {_MINUTES}, close AS (
+  SELECT a.id AS id_a, b.id AS id_b, a.t, a.x, a.y, sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS d
+  FROM minutes a JOIN minutes b ON a.t = b.t AND a.id < b.id
+), runs AS (
+  SELECT *, t - 60 * row_number() OVER (PARTITION BY id_a, id_b ORDER BY t) AS run FROM close WHERE d <= 1000
+)
+SELECT id_a, id_b, min(t) AS start_t, max(t) AS end_t, min(d) AS min_dist_m, arg_min(x, t) AS x, arg_min(y, t) AS y
+FROM runs GROUP BY id_a, id_b, run"""
+
 
 def expected_result_sql() -> dict[str, str]:
     """Job name -> SQL stating its result."""
@@ -468,4 +490,6 @@ def expected_result_sql() -> dict[str, str]:
         "rolling_mean_by_leg": ROLLING_MEAN_BY_LEG_SQL,
         "clean_fill_repair": CLEAN_FILL_REPAIR_SQL,
         "vessel_gap_events": VESSEL_GAP_EVENTS_SQL,
+        "resample_tracks": RESAMPLE_TRACKS_SQL,
+        "vessel_encounters": VESSEL_ENCOUNTERS_SQL,
     }
