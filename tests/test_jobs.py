@@ -283,3 +283,17 @@ def test_csv_scan_numbers_rows_in_file_order(spark, data_dir, tmp_path):
     assert got == exp
     run = CleanRun(normalise(back, CleaningSettings()), CleaningSettings(), checkpoint=False)
     assert run.kept.count() == jobs.clean_tracks(spark, data_dir).count()
+
+
+def test_statistics_report_holds_the_single_reports(spark, data_dir):
+    report = jobs.cleaning_statistics_report(spark, data_dir)
+    rows = {(r["report"], r["view"], r["metric"]): r["n"] for r in report.groupBy("report", "view", "metric").agg(F.count("*").alias("n")).collect()}
+    clean = jobs.clean_tracks(spark, data_dir)
+    assert rows["distance_series", "clean", "dist_cum"] == rows["distance_series", "leg", "dt_cum"] == clean.count()
+    assert rows["stationary_share", "leg", "n"] == clean.select("leg_num").distinct().count()
+    assert rows["stationary_share", "clean", "n"] == clean.select("id").distinct().count()
+    means = {r["group_key"]: r["value"] for r in report.where("report = 'profile' AND view = 'clean' AND metric = 'mean'").collect()}
+    want = clean.agg(F.avg("speed"), F.avg("x")).first()
+    assert (means["speed"], means["x"]) == pytest.approx(tuple(want))
+    last = report.where("report = 'distance_series' AND view = 'leg' AND metric = 'dist_cum'").agg(F.max("value")).first()[0]
+    assert last == pytest.approx(jobs.leg_summary(spark, data_dir).agg(F.max("distance_m")).first()[0])

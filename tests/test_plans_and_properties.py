@@ -78,3 +78,41 @@ def test_hot_vessel_with_many_copies(spark):
     assert len([r for r in kept if r.id == 2]) == 25
     audit = {r.stage: r.rows for r in run.audit().collect()}
     assert audit["duplicate"] == 120 * 299
+
+
+def test_an_audit_reads_the_raw_table_once(spark, folder):
+    """Rows of the raw table are counted as they are read."""
+    raw = jobs.tables.read_reports(spark, folder)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    n = raw.count()
+    run = CleanRun(jobs.norm.normalise(raw.mapInArrow(count, raw.schema)), audited=True, numbered=False)
+    stages = {r["stage"]: r["rows"] for r in run.audit().collect()}
+    assert stages["input"] == n == seen.value
+    run.reasons_by_vessel().collect()
+    assert seen.value == n
+    assert run.rejected().count() == n - stages["kept"]
+    assert seen.value == 2 * n, "one more pass names the repeats"
+
+
+def test_running_sums_of_one_vessel_spread_over_days(spark):
+    from wakeline.operators.running import add_running_sums
+
+    rows = spark.range(5000).selectExpr("1 AS id", "id * 300 AS t", "CASE WHEN id % 7 > 0 THEN CAST(id % 5 AS DOUBLE) END AS v")
+    out = add_running_sums(rows, ("id",), {"upto": "v"}, ("t",))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert out.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    total = 0.0
+    for r in out.orderBy("t").collect():
+        total += r["v"] or 0.0
+        assert r["upto"] == total
+    before = add_running_sums(rows, ("id",), {"before": "v"}, ("t",), itself=False)
+    assert before.agg(F.max("before")).first()[0] == total - 4999 % 5

@@ -34,3 +34,20 @@ def test_nearest_rank_quantiles(spark):
     assert (got["b"].n, got["b"].p50, got["b"].p95) == (1, 5.0, 5.0)
     whole = spark.createDataFrame([(i % 100,) for i in range(1000)], "v long")
     assert {r.q: r.v for r in sketches.deciles(whole, "v").collect()} == {i / 10: 10.0 * i - 1 for i in range(1, 10)}
+
+
+@pytest.mark.parametrize("margin", [None, 0.0, 0.2])
+def test_column_quantiles_match_numpy(spark, margin):
+    from wakeline.operators.quantiles import column_quantiles
+
+    rng = np.random.default_rng(3)
+    rows = [(float(a), None if b < -1 else float(b), float(c), None, 5.0)
+            for a, b, c in zip(rng.integers(0, 3, 2001), rng.normal(size=2001), rng.exponential(size=2001))]
+    columns = ["few", "some", "all", "none", "same"]
+    df = spark.createDataFrame(rows, ", ".join(f"`{c}` double" for c in columns))
+    got = column_quantiles(df, columns, [0.25, 0.5, 0.75], accuracy=50, margin=margin)
+    assert got["none"] is None
+    for c, values in zip(columns, zip(*rows)):
+        known = [v for v in values if v is not None]
+        if known:
+            assert np.allclose(got[c], np.quantile(known, [0.25, 0.5, 0.75]), rtol=1e-12), c

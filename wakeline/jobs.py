@@ -16,7 +16,7 @@ from wakeline.functions.timeparse import text_to_seconds
 from wakeline.operators import dedup, encounters, kinematics, legs, places, ports, rawtrack, repair, reports, simplify, sketches, summaries
 from wakeline.operators import normalise as norm
 from wakeline.plans import backfill, backfill_audit, job, resume
-from wakeline.plans.clean import CleanRun, clean_reports, reasons_by_vessel
+from wakeline.plans.clean import CleanRun, clean_reports
 from wakeline.settings import CleaningSettings
 from wakeline.sources import csv, tables
 from wakeline.sources.workspace import materialize, new_run_dir
@@ -186,19 +186,25 @@ def clean_tracks_unprojected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- audit
 
+def _audited(spark, data_dir) -> CleanRun:
+    """A clean that counts what it removes; columns that no rule looks at are not read."""
+    raw = tables.read_reports(spark, data_dir).drop(*PASS_THROUGH)
+    return clean_reports(raw, SHIPPED, numbered=False, audited=True)
+
+
 def rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw report the clean removed, with the first step that removed it."""
-    return _run(spark, data_dir, numbered=False).rejected()
+    return _audited(spark, data_dir).rejected()
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input rows, rows removed at each step and rows kept."""
-    return _run(spark, data_dir, numbered=False).audit()
+    return _audited(spark, data_dir).audit()
 
 
 def drop_reasons_by_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vessel: input rows, rows removed for each reason and rows kept."""
-    return reasons_by_vessel(_run(spark, data_dir, numbered=False))
+    return _audited(spark, data_dir).reasons_by_vessel()
 
 
 def outlier_pass_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +247,8 @@ def clean_text_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaning audit of the text layout, with unreadable times as their own stage."""
-    run = _text_run(spark, data_dir)
+    feed = tables.read_text_feed(spark, data_dir).drop(*TEXT_PASS_THROUGH)
+    run = CleanRun(norm.normalise(feed, TEXT_SETTINGS), TEXT_SETTINGS, row_id="row_no", numbered=False, audited=True)
     audit = run.audit()
     return audit.select(F.when(F.col("stage") == "null_time", "bad_time").otherwise(F.col("stage")).alias("stage"),
                         "rows")
@@ -298,22 +305,23 @@ def clean_fill_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 RAW_VIEW_COLUMNS = ["report_id", "id", "t", "x", "y", "dt", "dlon", "dlat", "dist_m", "speed"]
 
 
-def _views(spark, data_dir, settings=SHIPPED):
-    """The clean and the raw-step view; the raw view is written once since reports read it repeatedly."""
-    run = _run(spark, data_dir, settings)
+def _views(spark, data_dir, settings=SHIPPED, numbered=False):
+    """The raw rows with their steps and the clean, both written once since reports read them repeatedly."""
+    run = _run(spark, data_dir, settings, numbered=numbered)
     raw = materialize(rawtrack.raw_steps(run.keyed).select(*RAW_VIEW_COLUMNS), new_run_dir(spark, "raw_steps"))
-    return run, raw, run.kept
+    columns = [*RAW_VIEW_COLUMNS, "leg_seq", *(["leg_num"] if numbered else [])]
+    return raw, materialize(run.kept.select(*columns), new_run_dir(spark, "clean_steps"))
 
 
 def numeric_profile_raw_vs_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact before-and-after profile of t, x, y and the step measures."""
-    _, raw, clean = _views(spark, data_dir)
+    raw, clean = _views(spark, data_dir)
     return reports.numeric_profile({"raw": raw, "clean": clean})
 
 
 def approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The before-and-after profile with sketched quartiles, for tables too large for exact ones."""
-    _, raw, clean = _views(spark, data_dir)
+    raw, clean = _views(spark, data_dir)
     return reports.numeric_profile({"raw": raw, "clean": clean}, approx=True)
 
 
@@ -325,12 +333,13 @@ def _stationary_by_vessel(raw, clean) -> DataFrame:
 
 def stationary_share_by_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vessel, raw and cleaned: reports and percentages of zero dlat, dlon and speed."""
-    _, raw, clean = _views(spark, data_dir)
+    raw, clean = _views(spark, data_dir)
     return _stationary_by_vessel(raw, clean).orderBy("n", "view", "id")
 
 
-def _by_leg_steps(clean: DataFrame) -> DataFrame:
-    return kinematics.add_steps(clean.drop(*kinematics.STEP_COLUMNS), partition=("leg_num",))
+def _by_leg_steps(clean: DataFrame, leg_gap: float = SHIPPED.leg_gap) -> DataFrame:
+    """A cleaned table whose legs each start without a step."""
+    return clean.withColumns({c: F.when(summaries.in_leg(leg_gap), F.col(c)) for c in kinematics.STEP_COLUMNS})
 
 
 def stationary_share_by_leg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,7 +357,7 @@ def _distance_by_vessel(raw, clean) -> DataFrame:
 
 def distance_over_time_by_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running elapsed time and distance along each vessel's raw and cleaned track."""
-    _, raw, clean = _views(spark, data_dir)
+    raw, clean = _views(spark, data_dir)
     return _distance_by_vessel(raw, clean)
 
 
@@ -365,7 +374,7 @@ def cleaning_statistics_report(spark: SparkSession, data_dir: str, settings: Cle
     Profiles of the raw and cleaned views, stationary shares by vessel (raw,
     cleaned) and by leg, and the running distance series of the three views.
     """
-    _, raw, clean = _views(spark, data_dir, settings)
+    raw, clean = _views(spark, data_dir, settings, numbered=True)
     prof = reports.numeric_profile({"raw": raw, "clean": clean})
     metrics = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
     prof = prof.select("view", F.col("measure").alias("group_key"),
@@ -374,7 +383,8 @@ def cleaning_statistics_report(spark: SparkSession, data_dir: str, settings: Cle
     share_cols = ["n", "pct_zero_dlat", "pct_zero_dlon", "pct_zero_speed"]
     vs = _stationary_by_vessel(raw, clean).select("view", F.col("id").cast("string").alias("group_key"),
                                                   *[F.col(c).cast("double").alias(c) for c in share_cols])
-    ls = reports.stationary_share(_by_leg_steps(clean), "leg_num").select(
+    by_leg = _by_leg_steps(clean, settings.leg_gap)
+    ls = reports.stationary_share(by_leg, "leg_num").select(
         F.lit("leg").alias("view"), F.col("leg_num").cast("string").alias("group_key"),
         *[F.col(c).cast("double").alias(c) for c in share_cols])
     shares = vs.unionByName(ls).unpivot(["view", "group_key"], share_cols, "metric", "value").withColumn(
@@ -382,7 +392,7 @@ def cleaning_statistics_report(spark: SparkSession, data_dir: str, settings: Cle
     series_cols = ["dt_cum", "dlon", "dlat", "dist_cum"]
     dv = _distance_by_vessel(raw, clean).select("view", F.col("report_id").cast("string").alias("group_key"),
                                                 *series_cols)
-    dl = reports.running_totals(_by_leg_steps(clean), ("leg_num",)).select(
+    dl = reports.running_totals(by_leg, ("leg_num",)).select(
         F.lit("leg").alias("view"), F.col("report_id").cast("string").alias("group_key"), *series_cols)
     series = dv.unionByName(dl).unpivot(["view", "group_key"], series_cols, "metric", "value").withColumn(
         "report", F.lit("distance_series"))
@@ -444,7 +454,7 @@ def grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def longest_legs_top100(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred cleaned legs with the longest sailed distance."""
-    return summaries.longest_legs(leg_summary(spark, data_dir), 100)
+    return summaries.longest_legs(summaries.leg_summary(_run(spark, data_dir, numbered=False).kept, SHIPPED.leg_gap), 100)
 
 
 def speed_profile_by_nav_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -474,7 +484,7 @@ def approx_busy_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_leg_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deciles of cleaned leg durations."""
-    return sketches.deciles(leg_summary(spark, data_dir), "duration_s")
+    return sketches.deciles(summaries.leg_summary(_run(spark, data_dir, numbered=False).kept, SHIPPED.leg_gap), "duration_s")
 
 
 # ---------------------------------------------------------------- jobs over settings, batches, restarts

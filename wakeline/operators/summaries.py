@@ -21,16 +21,17 @@ def in_leg(leg_gap: float) -> F.Column:
 
 
 def leg_summary(clean: DataFrame, leg_gap: float) -> DataFrame:
-    """One row per leg: start, end, duration, reports, sailed distance, mean and top speed."""
+    """One row per leg: start, end, duration, reports, sailed distance, mean and top speed; its number if ``clean`` has it."""
     inside = in_leg(leg_gap)
+    numbered = "leg_num" in clean.columns
     agg = clean.groupBy("id", "leg_seq").agg(
-        F.first("leg_num").alias("leg_num"),
+        *([F.first("leg_num").alias("leg_num")] if numbered else []),
         F.min("t").alias("start_t"), F.max("t").alias("end_t"),
         F.count(F.lit(1)).alias("n_reports"),
         F.coalesce(F.sum(F.when(inside, F.col("dist_m"))), F.lit(0.0)).alias("distance_m"),
         F.max(F.when(inside, F.col("speed"))).alias("max_speed"))
     dur = F.col("end_t") - F.col("start_t")
-    return agg.select("id", "leg_seq", "leg_num", "start_t", "end_t", dur.alias("duration_s"), "n_reports",
+    return agg.select("id", "leg_seq", *(["leg_num"] if numbered else []), "start_t", "end_t", dur.alias("duration_s"), "n_reports",
                       "distance_m", F.try_divide(F.col("distance_m"), F.when(dur != 0, dur)).alias("mean_speed"),
                       "max_speed")
 

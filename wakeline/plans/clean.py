@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators import dedup, legs
@@ -38,7 +38,9 @@ class CleanRun:
     rows). With ``numbered`` false no global ``leg_num`` is computed. With
     ``checkpoint`` true the scanned rows (with their outlier verdicts) are
     written once to the session's checkpoint folder, so the lookup, the final
-    join and the audits read them instead of rerunning the scan.
+    join and the audits read them instead of rerunning the scan. With
+    ``audited`` true the deduplicated rows are written as well, with the number
+    of raw rows behind each, so that an audit needs no further look at the raw table.
     """
 
     normalised: DataFrame
@@ -48,13 +50,24 @@ class CleanRun:
     size_filter: str = "vessel"
     checkpoint: bool = True
     slow: bool | None = None
+    audited: bool = False
 
     @cached_property
     def keyed(self) -> DataFrame:
         return dedup.drop_unkeyed(self.normalised)
 
+    @cached_property
+    def counted(self) -> DataFrame:
+        """The first row of every (id, t), also where one of them is NULL, and ``n_rows``, how many rows it has."""
+        rows = dedup.first_per_key(self.normalised, row_id=self.row_id, copies="n_rows")
+        if self.audited and self.checkpoint:
+            rows = materialize(rows, new_run_dir(self.normalised.sparkSession, "deduplicated"))
+        return rows
+
     @cached_property
     def deduplicated(self) -> DataFrame:
+        if self.audited:
+            return dedup.drop_unkeyed(self.counted).drop("n_rows")
         return dedup.first_per_key(self.keyed, row_id=self.row_id)
 
     @cached_property
@@ -104,93 +117,57 @@ class CleanRun:
         return self.survivors.join(look, ["id", "leg_seq"], "left_semi")
 
     def rejected(self) -> DataFrame:
-        """Every removed input row with the first step that removed it: ``row_id, id, reason``."""
+        """Every removed input row with the first step that removed it: ``row_id, id, reason``.
+
+        What became of the first row of each (id, t) is known from the clean.
+        One more pass over the keys of the raw table finds the rest: repeats, and rows without an id or time.
+        """
         rid = self.row_id
-        nulls = (self.normalised.where(F.col("id").isNull() | F.col("t").isNull())
-                 .select(rid, "id", F.when(F.col("id").isNull(), "null_id")
-                         .otherwise("null_time").alias("reason")))
-        w = Window.partitionBy("id", "t").orderBy(rid)
-        dups = (self.keyed.select(rid, "id", "t").withColumn("_rn", F.row_number().over(w))
-                .where(F.col("_rn") > 1).select(rid, "id", F.lit("duplicate").alias("reason")))
-        missing = (self.deduplicated.where(F.col("x").isNull() | F.col("y").isNull())
+        keyed = dedup.drop_unkeyed(self.counted)
+        missing = (keyed.where(F.col("x").isNull() | F.col("y").isNull())
                    .select(rid, "id", F.lit("missing_position").alias("reason")))
         outliers = (self.scanned.where(F.col("drop_phase").isNotNull())
                     .select(rid, "id", F.col("drop_phase").alias("reason")))
         sparse = self.sparse.select(rid, "id", F.lit("sparse_vessel").alias("reason"))
-        return nulls.unionByName(dups).unionByName(missing).unionByName(outliers).unionByName(sparse)
-
-    def audit(self) -> DataFrame:
-        """Rows per stage: input, each removal reason (0 allowed) and kept.
-
-        Counts come from the intermediate tables, not from labelling every
-        row: duplicates are keyed rows minus deduplicated rows, sparse rows are
-        survivors minus kept rows. Each table contributes signed counts per
-        stage, summed at the end.
-        """
-        spark = self.normalised.sparkSession
-
-        def stage(name, col, sign=1):
-            return F.struct(F.lit(name).alias("stage"), (F.lit(sign) * col).alias("rows"))
-
-        n_null_id = F.count_if(F.col("id").isNull())
-        n_null_t = F.count_if(F.col("id").isNotNull() & F.col("t").isNull())
-        n_all = F.count(F.lit(1))
+        repeated = keyed.where(F.col("n_rows") > 1).select("id", "t", F.col(rid).alias("_first"))
+        reason = (F.when(F.col("id").isNull(), "null_id").when(F.col("t").isNull(), "null_time")
+                  .when(F.col(rid) != F.col("_first"), "duplicate"))
+        rest = (self.normalised.select(rid, "id", "t").join(repeated, ["id", "t"], "left")
+                .select(rid, "id", reason.alias("reason")).where(F.col("reason").isNotNull()))
+        return rest.unionByName(missing).unionByName(outliers).unionByName(sparse)
+
+    def _counts(self, *by: str) -> DataFrame:
+        """Rows per stage (and ``by``) as ``stage, rows``, from tables with a row per (id, t), removed row or leg."""
+        keyed = F.col("id").isNotNull() & F.col("t").isNotNull()
+        n, one = F.col("n_rows"), F.lit(1)
         parts = [
-            self.normalised.agg(F.array(
-                stage("input", n_all), stage("null_id", n_null_id), stage("null_time", n_null_t),
-                stage("duplicate", n_all - n_null_id - n_null_t)).alias("s")),
-            self.deduplicated.agg(F.array(
-                stage("duplicate", F.count(F.lit(1)), -1),
-                stage("missing_position", F.count_if(F.col("x").isNull() | F.col("y").isNull()))).alias("s")),
-            self.scanned.where(F.col("drop_phase").isNotNull()).groupBy("drop_phase").agg(
-                F.array(stage("too_fast", F.count_if(F.col("drop_phase") == "too_fast")),
-                        stage("too_slow", F.count_if(F.col("drop_phase") == "too_slow"))).alias("s")).select("s"),
-            self.survivors.agg(F.array(stage("sparse_vessel", F.count(F.lit(1)))).alias("s")),
-            self.kept.agg(F.array(stage("sparse_vessel", F.count(F.lit(1)), -1),
-                                  stage("kept", F.count(F.lit(1)))).alias("s")),
+            (self.counted, {
+                "input": n, "null_id": F.when(F.col("id").isNull(), n),
+                "null_time": F.when(F.col("id").isNotNull() & F.col("t").isNull(), n), "duplicate": F.when(keyed, n - 1),
+                "missing_position": F.when(keyed & (F.col("x").isNull() | F.col("y").isNull()), one)}),
+            (self.scanned.where(F.col("drop_phase").isNotNull()), {
+                phase: F.when(F.col("drop_phase") == phase, one) for phase in ("too_fast", "too_slow")}),
+            (self.lookup, {"sparse_vessel": F.when(~self._passes(), F.col("n_leg")), "kept": F.when(self._passes(), F.col("n_leg"))}),
         ]
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        counts = rows.select(F.inline("s")).groupBy("stage").agg(F.sum("rows").alias("rows"))
-        stages = spark.createDataFrame([(s, i) for i, s in enumerate(["input"] + REASONS + ["kept"])],
-                                       "stage string, _o int")
-        return (F.broadcast(stages).join(counts, "stage", "left")
-                .select("stage", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "_o")
-                .orderBy("_o").drop("_o"))
-
-
-def reasons_by_vessel(run: CleanRun) -> DataFrame:
-    """Per vessel key: input rows, rows removed for each reason and rows kept (NULL keys left out).
-
-    Built from signed per-vessel counts of the intermediate tables, like
-    :meth:`CleanRun.audit`, so no raw row needs a label.
-    """
-    def counts(df, **stages):
-        cols = [F.struct(F.lit(k).alias("stage"), v.alias("rows")) for k, v in stages.items()]
-        return df.groupBy("id").agg(F.array(*cols).alias("s"))
-
-    one = F.count(F.lit(1))
-    keyed_in = run.normalised.where(F.col("id").isNotNull())
-    parts = [
-        counts(keyed_in, n_input=one, n_null_time=F.count_if(F.col("t").isNull()),
-               n_duplicate=F.count_if(F.col("t").isNotNull())),
-        counts(run.deduplicated, n_duplicate=-one,
-               n_missing_position=F.count_if(F.col("x").isNull() | F.col("y").isNull())),
-        counts(run.scanned, n_too_fast=F.count_if(F.col("drop_phase") == "too_fast"),
-               n_too_slow=F.count_if(F.col("drop_phase") == "too_slow")),
-        counts(run.survivors, n_sparse=one),
-        counts(run.kept, n_sparse=-one, n_kept=one),
-    ]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    names = ["n_input", "n_null_time", "n_duplicate", "n_missing_position", "n_too_fast", "n_too_slow",
-             "n_sparse", "n_kept"]
-    long = rows.select("id", F.inline("s"))
-    return long.groupBy("id").agg(
-        *[F.coalesce(F.sum(F.when(F.col("stage") == n, F.col("rows"))), F.lit(0)).cast("bigint").alias(n)
-          for n in names])
+        found = None
+        for rows, stages in parts:
+            sums = F.array(*[F.struct(F.lit(stage).alias("stage"), F.coalesce(F.sum(v), F.lit(0)).alias("rows"))
+                             for stage, v in stages.items()])
+            part = rows.groupBy(*by).agg(sums.alias("_s")).select(*by, F.inline("_s"))
+            found = part if found is None else found.unionByName(part)
+        return found
+
+    def audit(self) -> DataFrame:
+        """Rows per stage: input, each removal reason (0 allowed) and kept."""
+        order = F.array(*map(F.lit, ["input", *REASONS, "kept"]))
+        return self._counts().orderBy(F.array_position(order, F.col("stage")))
+
+    def reasons_by_vessel(self) -> DataFrame:
+        """Per vessel key: input rows, rows removed for each reason and rows kept (NULL keys left out)."""
+        names = {"input": "n_input", "null_time": "n_null_time", "duplicate": "n_duplicate", "missing_position": "n_missing_position",
+                 "too_fast": "n_too_fast", "too_slow": "n_too_slow", "sparse_vessel": "n_sparse", "kept": "n_kept"}
+        return self._counts("id").where(F.col("id").isNotNull()).groupBy("id").agg(
+            *[F.coalesce(F.sum(F.when(F.col("stage") == stage, F.col("rows"))), F.lit(0)).alias(name) for stage, name in names.items()])
 
 
 def clean_reports(raw: DataFrame, settings: CleaningSettings = CleaningSettings(), **options) -> CleanRun:
