@@ -185,3 +185,44 @@ def test_languages_of_held_out_rows(spark, data_root):
     assert sum(r.lang == r.lang_pred for r in rows) >= 0.95 * len(rows)
     odd = spark.createDataFrame([(1, None, None), (2, "12 —", "en")], "doc_id long, text string, lang string")
     assert {r.lang_pred for r in language.identify_language(odd, language.learn_languages(odd.limit(0))).collect()} == {"und"}
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(st.one_of(st.characters(categories=["Nd"]), st.sampled_from("-+. @()/aé:²½Ⅷ")), max_size=40))
+def test_digits_of_any_script_are_replaced_or_left(text):
+    key = pseudonyms.Permutation(b"k")
+    edits = pseudonyms.replacements(text, key)
+    assert len(pseudonyms.apply_edits(text, edits)) == len(text) or any(e["kind"] == "ip" for e in edits)
+
+
+def test_a_number_has_one_pseudonym_in_all_scripts():
+    # Invented phone numbers.
+    key = pseudonyms.Permutation(b"k")
+    edits = [pseudonyms.replacements(t, key) for t in ("call 012-345-6789", "call ٠١٢-٣٤٥-٦٧٨٩", "call ०१२-३४५-६७८९")]
+    values = [e[0]["value"] for e in edits]
+    assert len({"".join(str(int(c)) if c.isdigit() else c for c in v) for v in values}) == 1 and len(set(values)) == 3
+    assert pseudonyms.replacements(f"call {values[1]}", key)[0]["value"] != "٠١٢-٣٤٥-٦٧٨٩"
+
+
+@pytest.mark.parametrize("piece, text", [
+    ("<header><h1>Headline</h1></header>", "Headline"), ("<ul><li>One<li>Two</ul>", "One Two"),
+    ("<table><tr><td>1<td>kg</table>", "1 kg"), ("<figure><img src=x><figcaption>A boat</figcaption></figure>", "A boat"),
+    ("<pre><code>x = 1</code></pre>", "x = 1"), ("<h2><a href=x>Linked</a></h2>", "Linked")])
+def test_a_marked_article_is_kept_whole(piece, text):
+    body = "".join(f"<p>A long paragraph, with text; and more of it, number {i}, and so on, and on.</p>" for i in range(9))
+    page = f'<body><header>Site</header><article>{piece}<div class="entry-content">{body}</div><div class=share>Share</div></article><footer>By us</footer>'
+    assert page_text.main_text(page).split(" A long")[0] == text
+    assert page_text.main_text(page).endswith("and on.")
+
+
+@pytest.mark.parametrize("markup", ["<div>", "<nav>", "</section><p>"])
+def test_pages_of_unclosed_tags_take_linear_time(markup):
+    import time
+
+    def seconds(n):
+        start = time.process_time()
+        page_text.main_text(f"{markup}some text" * n)
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 40 * max(seconds(4000), 0.02)

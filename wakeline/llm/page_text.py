@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -47,34 +48,52 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。、，；：！？]")
 
 
 class Block(NamedTuple):
-    path: tuple[str, ...]
+    path: int    # number of its tag path
+    parent: int  # that of the path one step shorter
+    part: str    # "article" or "main" if it lies in one, else empty
     text: str
     linked: int  # characters within links
 
 
+class Element(NamedTuple):
+    tag: str
+    path: int
+    part: str
+    hidden: bool
+    aside: int   # number of the innermost aside around, or -1
+
+
 def text_blocks(page: str) -> list[Block]:
     """The shown blocks of text outside asides, each with the path of its block elements."""
-    blocks: list[tuple[Block, tuple[int, ...]]] = []
-    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, its name in paths, whether it is never shown, the asides around
+    blocks: list[tuple[Block, int]] = []
+    root = Element("", 0, "", False, -1)
+    stack: list[Element] = []
+    paths: dict[tuple[int, str], int] = {}
+    asides: list[int] = []  # the aside around each aside
+    open_: Counter[str] = Counter()
     parts: list[str] = []
     linked = links = 0
 
     def finish() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
-        if text and not (stack and stack[-1][2]):
-            blocks.append((Block(tuple(s[1] for s in stack), text, linked), stack[-1][3] if stack else ()))
+        inner = stack[-1] if stack else root
+        if text and not inner.hidden:
+            blocks.append((Block(inner.path, stack[-2].path if len(stack) > 1 else 0, inner.part, text, linked), inner.aside))
         parts.clear()
         linked = 0
 
     def close(tags: set[str], within: set[str]) -> None:
         """End the innermost open element of ``tags``, unless one of ``within`` lies in between."""
+        if not any(open_[tag] for tag in tags):
+            return
         for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] in tags:
+            if stack[i].tag in tags:
                 finish()
+                open_.subtract(element.tag for element in stack[i:])
                 del stack[i:]
                 return
-            if stack[i][0] in within:
+            if stack[i].tag in within:
                 return
 
     at, end = 0, len(page)
@@ -115,22 +134,22 @@ def text_blocks(page: str) -> list[Block]:
             continue
         names = [n for m in _NAMES.finditer(markup["attributes"]) for n in " ".join(filter(None, m.groups())).lower().split()]
         beside = any(BESIDE.intersection(re.split(r"[-_]+", n)) for n in names) and tag not in ("html", "body", "main", "article")
+        around = stack[-1] if stack else root
         # The header of an article is part of it, that of the page isn't.
-        header = tag == "header" and not any(s[0] in ("article", "main") for s in stack)
-        out = bool(stack and stack[-1][2]) or tag in HIDDEN or tag in CONTROLS
-        asides = stack[-1][3] if stack else ()
+        header = tag == "header" and not around.part
+        aside = around.aside
         if tag in ASIDE or header or beside:
-            asides = *asides, at  # by its place in the page
-        stack.append((tag, ".".join([tag, *names[:1]]), out, asides))
+            asides.append(aside)
+            aside = len(asides) - 1
+        path = paths.setdefault((around.path, ".".join([tag, *names[:1]])), len(paths) + 1)
+        part = tag if tag == "article" or tag == "main" and not around.part else around.part
+        stack.append(Element(tag, path, part, around.hidden or tag in HIDDEN or tag in CONTROLS, aside))
+        open_[tag] += 1
     finish()
-    return _without_asides(blocks)
-
+    return _without_asides(blocks, asides)
 
-def _in_article(block: Block) -> bool:
-    return any(step.partition(".")[0] in ("article", "main") for step in block.path)
 
-
-def _without_asides(found: list[tuple[Block, tuple[int, ...]]]) -> list[Block]:
+def _without_asides(found: list[tuple[Block, int]], around: list[int]) -> list[Block]:
     """The blocks outside asides. An aside that is wrapped around the article is none.
 
     It is one that holds the page's article or main part, or most of its
@@ -143,18 +162,21 @@ def _without_asides(found: list[tuple[Block, tuple[int, ...]]]) -> list[Block]:
     while True:
         kept: list[Block] = []
         asides: dict[int, list[Block]] = {}
-        for block, around in found:
-            outer = next((a for a in around if a not in wrappers), None)
-            (kept if outer is None else asides.setdefault(outer, [])).append(block)
-        marked = any(map(_in_article, kept))
-        may = [a for a, blocks in asides.items() if size(blocks) > most or not marked and any(map(_in_article, blocks))]
+        # The outermost aside around each that is no wrapper; an aside's number is above those around it. The last entry is for none.
+        outer = [-1] * (len(around) + 1)
+        for a, over in enumerate(around):
+            outer[a] = outer[over] if outer[over] >= 0 else -1 if a in wrappers else a
+        for block, aside in found:
+            (kept if outer[aside] < 0 else asides.setdefault(outer[aside], [])).append(block)
+        marked = any(b.part for b in kept)
+        may = [a for a, blocks in asides.items() if size(blocks) > most or not marked and any(b.part for b in blocks)]
         wrapper = max(may, key=lambda a: best(asides[a]), default=None)
         if wrapper is None or best(asides[wrapper]) <= best(kept):
             return kept
         wrappers.add(wrapper)
 
 
-def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
+def path_scores(blocks: list[Block]) -> dict[int, float]:
     """How much a tag path looks like running text.
 
     The ratio of unlinked characters per block is fused with that of
@@ -162,33 +184,32 @@ def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     hang from the same parent, so that headings and short lines go with the
     paragraphs around them.
     """
-    sums: dict[tuple[str, ...], list[float]] = {}
+    sums: dict[tuple[str, int], list[float]] = {}
     for b in blocks:
         values = len(b.text) - min(b.linked, len(b.text)), len(_PUNCTUATION.findall(b.text)), 1
-        for key in (b.path, ("*", *b.path[:-1])):
+        for key in (("own", b.path), ("near", b.parent)):
             total = sums.setdefault(key, [0, 0, 0])
             for i, v in enumerate(values):
                 total[i] += v
     scores = {}
-    for path in {b.path for b in blocks}:
-        own, near = sums[path], sums["*", *path[:-1]]
+    for path, parent in {(b.path, b.parent) for b in blocks}:
+        own, near = sums["own", path], sums["near", parent]
         text, marks = ((own[i] / own[2] + near[i] / near[2]) / 2 for i in (0, 1))
         scores[path] = math.sqrt(text * (1 + marks))
     return scores
 
 
 def main_text(page: str | None, share: float = 0.1) -> str:
-    """The blocks whose path scores at least ``share`` of the page's best path, joined in order.
+    """The page's article, its blocks joined in order.
 
-    If the page marks an article or main part that holds text, only paths
-    within it count.
+    If the page marks an article, or else a main part, that holds text, it is all of that:
+    headlines, lists, tables, captions and code too. Otherwise it is the blocks whose path
+    scores at least ``share`` of the page's best path.
     """
     blocks = text_blocks(page or "")
     for part in ("article", "main"):
-        marked = [b for b in blocks if any(step.partition(".")[0] == part for step in b.path)]
-        if marked:
-            blocks = marked
-            break
+        if marked := [b.text for b in blocks if b.part == part]:
+            return " ".join(marked)
     scores = path_scores(blocks)
     least = share * max(scores.values(), default=0)
     return " ".join(b.text for b in blocks if scores[b.path] >= least)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime
 import math
 import re
+import unicodedata
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -39,6 +40,8 @@ _GROUP_END = re.compile(r"\d(?!\w|\.\d|-(?!\d))")
 _WRITTEN = re.compile(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|\d{4}[ -]\d{6}[ -]\d{4,5}")
 _ISSUED = re.compile(r"4(?:\d{12}|\d{15}|\d{18})|(?:5[1-5]|2[2-7]|35)\d{14}|3[47]\d{13}|3[0689]\d{12}|6\d{15,18}")
 _FIRST = re.compile(r"[\d+(]")
+#: Decimal digits of other scripts than ASCII.
+_OTHER_DIGIT = re.compile(r"[^\D0-9]")
 _ADDRESS = re.compile(r"[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,24}")
 _SECRET = re.compile(r"(?<![0-9A-Za-z])(?=[0-9A-Fa-f]*\d)[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])")
 _DAY_0, _DAYS = datetime.date(1900, 1, 1).toordinal(), 73_049  # to the end of 2099
@@ -163,7 +166,7 @@ def _card_end(text: str, start: int) -> int | None:
         ends.append(m.end())
     for end in reversed(ends):
         digits = re.sub("[ -]", "", text[start:end])
-        if 13 <= len(digits) <= 19 and _is_card(digits) and (_WRITTEN.fullmatch(text, start, end) or _ISSUED.fullmatch(digits)):
+        if 13 <= len(digits) <= 19 and (_ISSUED.fullmatch(digits) or _WRITTEN.fullmatch(text, start, end)) and _is_card(digits):
             return end
     return None
 
@@ -190,12 +193,26 @@ def find_values(text: str) -> Iterator[tuple[int, int, str]]:
                 at += 1
 
 
+def _in_script_of(new: str, old: str) -> str:
+    """``new`` with its digits in the script of the first digit of ``old`` that isn't ASCII, if there is one."""
+    digit = _OTHER_DIGIT.search(old)
+    if not digit:
+        return new
+    zero = ord(digit[0]) - unicodedata.decimal(digit[0])
+    return re.sub("[0-9]", lambda m: chr(zero + int(m[0])), new)
+
+
 def replacements(text: str, key: Permutation) -> list[dict]:
-    """The edits, by place and without overlap, that put pseudonyms for all valid values."""
+    """The edits, by place and without overlap, that put pseudonyms for all valid values.
+
+    Digits of all scripts count by their value, so a number has the same
+    pseudonym in each, and it is written in the script of the text.
+    """
+    plain = text if text.isascii() else _OTHER_DIGIT.sub(lambda m: str(unicodedata.decimal(m[0])), text)
     edits, end = [], 0
-    for start, stop, kind in sorted(find_values(text)):
-        if start >= end and (new := pseudonym(text[start:stop], kind, key)) is not None:
-            edits.append({"start": start, "stop": stop, "kind": kind, "value": new})
+    for start, stop, kind in sorted(find_values(plain)):
+        if start >= end and (new := pseudonym(plain[start:stop], kind, key)) is not None:
+            edits.append({"start": start, "stop": stop, "kind": kind, "value": _in_script_of(new, text[start:stop])})
             end = stop
     return edits
 
@@ -215,7 +232,7 @@ def find_edits(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
         permutation = Permutation(key.encode())
 
         def find(texts: pa.Array):
-            found = pc.match_substring_regex(texts.fill_null(""), "[0-9@]").to_pylist()
+            found = pc.match_substring_regex(texts.fill_null(""), r"[\p{Nd}@]").to_pylist()
             return [[replacements(texts[i].as_py(), permutation) if may else [] for i, may in enumerate(found)]]
 
         return find
@@ -237,7 +254,7 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
         permutation = Permutation(key.encode())
 
         def replace(texts: pa.Array):
-            found = pc.match_substring_regex(texts.fill_null(""), "[0-9@]").to_pylist()
+            found = pc.match_substring_regex(texts.fill_null(""), r"[\p{Nd}@]").to_pylist()
             new, edits = texts.to_pylist(), [[]] * len(texts)
             for i, may in enumerate(found):
                 if may and (e := replacements(new[i], permutation)):
