@@ -15,6 +15,7 @@ from wakeline.functions import geo
 from wakeline.functions.timeparse import text_to_seconds
 from wakeline.operators import dedup, encounters, kinematics, legs, places, ports, rawtrack, repair, reports, simplify, sketches, summaries
 from wakeline.operators import normalise as norm
+from wakeline.operators.repair import fill_from_means, rolling_means
 from wakeline.plans import backfill, backfill_audit, job, resume
 from wakeline.plans.clean import CleanRun, clean_reports
 from wakeline.settings import CleaningSettings
@@ -290,12 +291,12 @@ def masked_coordinate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_mean_by_leg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centred ten-row rolling mean of x and y within each leg of the masked repair table."""
-    return repair.rolling_means(_repaired(spark, data_dir)).select("report_id", "id", "leg_seq", "x_mean", "y_mean")
+    return rolling_means(_repaired(spark, data_dir)).select("report_id", "id", "leg_seq", "x_mean", "y_mean")
 
 
 def clean_fill_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filling repair run: masked projected positions filled from rolling means, written."""
-    filled = repair.fill_from_means(repair.rolling_means(_repaired(spark, data_dir)))
+    filled = fill_from_means(rolling_means(_repaired(spark, data_dir)))
     cols = ["report_id", "id", "t", "lon", "lat", "x", "y", "dt", "leg_seq", "leg_num", "filled"]
     return materialize(filled.select(*cols), new_run_dir(spark, "fill_repair"))
 
@@ -542,14 +543,17 @@ def vessel_gap_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.gap_events(_run(spark, data_dir, numbered=False).kept, SHIPPED.leg_gap)
 
 
-def write_repaired_csv(spark: SparkSession, data_dir: str, fill: bool = False) -> DataFrame:
+def write_repaired_csv(spark: SparkSession, data_dir: str, repair: str = "mask") -> DataFrame:
     """The repaired reports as a CSV folder in time order, projected metres in lon and lat; read back.
 
-    With ``fill``, blanked positions are filled from rolling means.
+    ``repair`` is ``"mask"``, which leaves rejected positions blank, or
+    ``"fill"``, which fills them from rolling means.
     """
+    if repair not in ("mask", "fill"):
+        raise ValueError(f"repair must be 'mask' or 'fill', not {repair!r}")
     repaired = _repaired(spark, data_dir)
-    if fill:
-        repaired = repair.fill_from_means(repair.rolling_means(repaired))
+    if repair == "fill":
+        repaired = fill_from_means(rolling_means(repaired))
     layout = repaired.drop("lon", "lat").withColumnsRenamed({"x": "lon", "y": "lat"}).select(
         "report_id", "id", "t", "lon", "lat", *PASS_THROUGH, "dt", "leg_num")
     path = new_run_dir(spark, "repaired_csv")
