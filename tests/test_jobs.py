@@ -114,15 +114,14 @@ def test_run_cleaning_job(spark, data_dir):
 def test_merge_backfill_equals_clean_over_union(spark, data_dir):
     reports = tables.read_reports(spark, data_dir)
     batch = tables.read_reports(spark, data_dir, "ais_backfill")
-    store = backfill.CleanedStore(spark, new_run_dir(spark, "store_test"))
-    before = {r.report_id: r for r in store.build(reports).collect()}
-    merged = store.merge(reports, batch)
+    before = {r.report_id: r for r in backfill.clean_vessels(reports).collect()}
+    merged = jobs.merge_backfill(spark, data_dir)
     cols = backfill.MERGE_COLUMNS
     union = jobs.clean_reports(reports.unionByName(batch)).kept.select(*cols)
     got = sorted(tuple(r) for r in merged.select(*cols).collect())
     assert got == sorted(tuple(r) for r in union.collect())
-    again = sorted(tuple(r) for r in store.merge(reports, batch).select(*cols).collect())
-    assert again == got
+    again = backfill.merge_batch(merged, reports.unionByName(batch), batch)
+    assert sorted(tuple(r) for r in again.select(*cols).collect()) == got
     touched = {r.shipid for r in batch.select("shipid").distinct().collect()}
     after = {r.report_id: r for r in merged.collect()}
     for rid, r in before.items():
@@ -130,47 +129,35 @@ def test_merge_backfill_equals_clean_over_union(spark, data_dir):
             assert after[rid] == r
 
 
-@pytest.mark.parametrize("part", ["batch", "vessels", "rows", "manifest"])
-def test_failed_merge_can_be_repeated(spark, data_root, monkeypatch, part):
+def test_failed_merge_can_be_repeated(spark, data_root, monkeypatch):
+    """A merge that stops before its end leaves the cleaned table as it was."""
     reports = tables.read_reports(spark, f"{data_root}/sf0.001")
     batch = tables.read_reports(spark, f"{data_root}/sf0.001", "ais_backfill")
-    store = backfill.CleanedStore(spark, new_run_dir(spark, "store_test"))
-    before = store.build(reports).count()
+    cleaned = materialize(backfill.clean_vessels(reports), new_run_dir(spark, "merge_test"))
+    before = sorted(map(tuple, cleaned.collect()))
 
-    def stop_after(df, path):
-        out = materialize(df, path)
-        if path.endswith(f"/{part}"):
-            raise RuntimeError("stopped")
-        return out
-
-    def no_commit(*_):
+    def stop(*_):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as m:
-        m.setattr(backfill, "materialize", stop_after)
-        if part == "manifest":
-            m.setattr(store, "_commit", no_commit)
+        m.setattr("wakeline.plans.clean.materialize", stop)
         with pytest.raises(RuntimeError, match="stopped"):
-            store.merge(reports, batch)
-    assert store.table().count() == before
+            backfill.merge_batch(cleaned, reports, batch)
+    assert sorted(map(tuple, cleaned.collect())) == before
     union = jobs.clean_reports(reports.unionByName(batch), numbered=False).kept.select(*backfill.MERGE_COLUMNS)
-    merged = store.merge(reports, batch).select(*backfill.MERGE_COLUMNS)
+    merged = backfill.merge_batch(cleaned, reports, batch)
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, union.collect()))
 
 
-def test_merge_writes_only_touched_vessels(spark, data_root):
+def test_merges_in_turn_clean_only_touched_vessels(spark, data_root):
     reports = tables.read_reports(spark, f"{data_root}/sf0.001")
     batch = tables.read_reports(spark, f"{data_root}/sf0.001", "ais_backfill").where("shipid IS NOT NULL")
     one = batch.where(F.col("shipid") == batch.agg(F.min("shipid")).first()[0])
-    path = new_run_dir(spark, "store_test")
-    store = backfill.CleanedStore(spark, path)
-    store.build(reports)
-    store.merge(reports, one)
-    written = spark.read.parquet(f"{path}/merge-*/rows")
-    assert written.select("id").distinct().count() <= 1
-    everything = store.merge(reports, batch)
-    union = jobs.clean_reports(reports.unionByName(batch), numbered=False).kept
-    assert everything.count() == union.count()
+    assert backfill.clean_touched(reports, one).select("id").distinct().count() <= 1
+    first = materialize(backfill.merge_batch(backfill.clean_vessels(reports), reports, one), new_run_dir(spark, "merge_test"))
+    everything = backfill.merge_batch(first, reports.unionByName(one), batch)
+    union = jobs.clean_reports(reports.unionByName(batch), numbered=False).kept.select(*backfill.MERGE_COLUMNS)
+    assert sorted(map(tuple, everything.collect())) == sorted(map(tuple, union.collect()))
 
 
 def test_resume_refuses_other_units(spark, data_root):

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wakeline.functions import geo
 from wakeline.sources import tables
@@ -126,15 +125,22 @@ def test_future_dates_sessions_alerts_and_latest(spark, tmp_path):
     assert [r.event_time.timestamp() for r in latest.collect()] == [start + 90 * hour]
 
 
-def test_upserted_table_is_rewritten_and_survives_replays(spark, tmp_path):
-    feed, schema = str(tmp_path / "feed"), "k long, at long, v string"
-    table = sinks.UpsertTable(str(tmp_path / "table"), T._parse_datatype_string(schema), "k", "at", rewrite_every=2)
-    assert table.read(spark).count() == 0
+def test_newest_rows_of_appended_batches(spark, tmp_path):
+    feed, out, schema = str(tmp_path / "feed"), str(tmp_path / "table"), "k long, at long, v string"
+
+    def read():
+        return sinks.newest_rows(sinks.read_versions(spark, out, schema).drop("_batch"), "k", "at")
+
+    assert read().count() == 0
     for i in range(5):
         spark.createDataFrame([(1, 10 - i, f"old{i}"), (i + 2, i, "x")], schema).coalesce(1).write.mode("append").parquet(feed)
-        table.run(spark.readStream.schema(schema).parquet(feed), str(tmp_path / "checkpoint"))
-    assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, 10, "old0")] + [(i + 2, i, "x") for i in range(5)]
-    assert spark.read.parquet(f"{tmp_path}/table/part=2").count() == 6
+        sinks.run_versions(spark.readStream.schema(schema).parquet(feed), out, str(tmp_path / "checkpoint"),
+                           lambda batch: sinks.newest_rows(batch, "k", "at"))
+    want = [(1, 10, "old0")] + [(i + 2, i, "x") for i in range(5)]
+    assert sorted(tuple(r) for r in read().collect()) == want
+    # A micro-batch that is written again after a failure changes nothing.
+    spark.read.parquet(out).where("_batch = 2").write.mode("append").parquet(out)
+    assert sorted(tuple(r) for r in read().collect()) == want
 
 
 def test_late_reports(spark, sf):

@@ -512,11 +512,11 @@ def backfill_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean ais_reports into a store, then upsert ais_backfill into it."""
-    store = backfill.CleanedStore(spark, new_run_dir(spark, "cleaned_store"))
+    """The clean of ais_reports, written, and brought up to date with ais_backfill."""
     reports_df = tables.read_reports(spark, data_dir)
-    store.build(reports_df)
-    return store.merge(reports_df, tables.read_reports(spark, data_dir, "ais_backfill"))
+    cleaned = materialize(backfill.clean_vessels(reports_df), new_run_dir(spark, "cleaned"))
+    merged = backfill.merge_batch(cleaned, reports_df, tables.read_reports(spark, data_dir, "ais_backfill"))
+    return materialize(merged, new_run_dir(spark, "merged"))
 
 
 def clean_tracks_resume(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:

@@ -1,94 +1,35 @@
-"""Merging late batches into a cleaned table, rewriting only the vessels they touch.
-
-A store holds versions. The first holds every cleaned vessel; each merge adds one
-with the vessels its batch touches, cleaned anew. A reader takes a vessel's rows
-from the newest version that has it. A version counts once its line is in the
-manifest, and that line names its rows, its vessels and its accepted batch rows
-together: a merge that stops earlier leaves the table as it was and can be
-repeated. No file is overwritten or deleted. One merge runs at a time.
-"""
+"""Merging late batches into a cleaned table, cleaning only the vessels they touch."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.normalise import normalise
-from wakeline.plans.clean import CleanRun
+from wakeline.plans.clean import clean_reports
 from wakeline.settings import CleaningSettings
-from wakeline.sources.workspace import materialize, read_if_written, unique_name
 
 MERGE_COLUMNS = ["report_id", "id", "t", "lon", "lat", "x", "y", "dt", "dlon", "dlat", "dist_m", "speed",
                  "leg_seq"]
 
 
-class CleanedStore:
-    """A cleaned report table kept current as late batches arrive."""
-
-    def __init__(self, spark: SparkSession, path: str, settings: CleaningSettings = CleaningSettings()):
-        self.spark, self.path, self.settings = spark, path.rstrip("/"), settings
-
-    def _versions(self) -> list:
-        """The manifest: one row per build or merge, oldest first."""
-        manifest = read_if_written(self.spark, f"{self.path}/manifest")
-        return [] if manifest is None else manifest.orderBy("version").collect()
-
-    def _commit(self, version: int, folder: str) -> None:
-        line = self.spark.createDataFrame([(version, folder)], "version int, folder string")
-        line.coalesce(1).write.mode("append").parquet(f"{self.path}/manifest")
-
-    def _clean(self, raw: DataFrame) -> DataFrame:
-        return CleanRun(normalise(raw, self.settings), self.settings, numbered=False).kept.select(*MERGE_COLUMNS)
+def clean_vessels(reports: DataFrame, settings: CleaningSettings = CleaningSettings()) -> DataFrame:
+    """The cleaned table that batches are merged into. Vessels are cleaned one by one, so it has no global leg numbers."""
+    return clean_reports(reports, settings, numbered=False).kept.select(*MERGE_COLUMNS)
 
-    def _read(self, versions: list, part: str) -> DataFrame:
-        """``part`` of all ``versions``, with the version each row comes from."""
-        parts = [self.spark.read.parquet(f"{v.folder}/{part}").withColumn("_version", F.lit(v.version))
-                 for v in versions]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
 
-    def build(self, reports: DataFrame) -> DataFrame:
-        """Clean ``reports`` into a new store."""
-        if self._versions():
-            raise ValueError(f"{self.path} already holds a store")
-        folder = f"{self.path}/{unique_name('build')}"
-        materialize(self._clean(reports), f"{folder}/rows")
-        self._commit(0, folder)
-        return self.table()
+def clean_touched(reports: DataFrame, batch: DataFrame, settings: CleaningSettings = CleaningSettings()) -> DataFrame:
+    """The clean of those vessels that ``batch`` has reports of, over ``reports`` and ``batch``."""
+    touched = batch.select(settings.id_column).distinct()
+    return clean_vessels(reports.unionByName(batch).join(touched, settings.id_column, "left_semi"), settings)
 
-    def table(self) -> DataFrame:
-        """The current cleaned table."""
-        versions = self._versions()
-        if not versions:
-            raise RuntimeError("store is empty; call build() first")
-        rows = self._read(versions, "rows")
-        if len(versions) == 1:
-            return rows.drop("_version")
-        newest = self._read(versions[1:], "vessels").groupBy("id").agg(F.max("_version").alias("_newest"))
-        current = F.col("_version") == F.coalesce("_newest", F.lit(versions[0].version))
-        return rows.join(newest, "id", "left").where(current).select(*MERGE_COLUMNS)
 
-    def merge(self, reports: DataFrame, batch: DataFrame) -> DataFrame:
-        """Upsert ``batch`` so the table equals a clean over ``reports`` and every merged batch.
+def merge_batch(cleaned: DataFrame, reports: DataFrame, batch: DataFrame,
+                settings: CleaningSettings = CleaningSettings()) -> DataFrame:
+    """``cleaned``, which is the clean of ``reports``, brought up to date with ``batch``.
 
-        Batch rows merged before add nothing.
-        """
-        versions = self._versions()
-        if not versions:
-            raise RuntimeError("store is empty; call build() first")
-        folder = f"{self.path}/{unique_name('merge')}"
-        merged = self._read(versions[1:], "batch").drop("_version") if versions[1:] else None
-        fresh = batch if merged is None else batch.join(merged.select("report_id"), "report_id", "left_anti")
-        fresh = materialize(fresh.select(*reports.columns), f"{folder}/batch")
-        if fresh.isEmpty():
-            return self.table()
-        key = self.settings.id_column
-        touched = materialize(fresh.where(F.col(key).isNotNull()).select(F.col(key).alias("id")).distinct(),
-                              f"{folder}/vessels")
-        raw = reports.unionByName(fresh) if merged is None else reports.unionByName(merged).unionByName(fresh)
-        raw = raw.join(touched.withColumnRenamed("id", key), key, "left_semi")
-        materialize(self._clean(raw), f"{folder}/rows")
-        self._commit(versions[-1].version + 1, folder)
-        return self.table()
+    Vessels without a row in the batch stay as they are. Rows that
+    ``reports`` already has change nothing, so a merge can be repeated. Write the result to a new folder:
+    until that is done, the old table stays valid.
+    """
+    touched = batch.select(F.col(settings.id_column).alias("id")).distinct()
+    return cleaned.join(touched, "id", "left_anti").unionByName(clean_touched(reports, batch, settings)).select(*MERGE_COLUMNS)

@@ -188,13 +188,19 @@ def live_hourly_vessel_counts(spark: SparkSession, data_dir: str, job_dir: str |
     return per_vessel.groupBy("window_start").agg(F.sum("n").alias("n_reports"), F.count(F.lit(1)).alias("n_vessels"))
 
 
+POSITION_SCHEMA = "mmsi long, msg_id long, event_time timestamp, lon double, lat double, sog double"
+
+
 def live_latest_position(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
-    """Upserted table of each vessel's newest valid live position."""
+    """Each vessel's newest valid live position.
+
+    A micro-batch appends one row per vessel it hears of, and a reader takes the newest of those.
+    """
     job = LiveJob(spark, data_dir, "latest", job_dir)
     positions = with_position(job.silver_stream()).select("mmsi", "msg_id", "event_time", "lon", "lat", "sog")
-    table = sinks.UpsertTable(f"{job.root}/positions", positions.schema, "mmsi", "event_time")
-    table.run(positions, f"{job.root}/_checkpoints/positions")
-    return table.read(spark)
+    out = f"{job.root}/positions"
+    sinks.run_versions(positions, out, f"{job.root}/_checkpoints/positions", lambda batch: sinks.newest_rows(batch, "mmsi", "event_time"))
+    return sinks.newest_rows(sinks.read_versions(spark, out, POSITION_SCHEMA).drop("_batch"), "mmsi", "event_time")
 
 
 SESSION_SCHEMA = "mmsi long, first_us long, last_us long, n_reports long, closed boolean"

@@ -9,11 +9,9 @@ be overwritten or deleted.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wakeline.sources import schemas
 from wakeline.sources.workspace import read_if_written
@@ -53,10 +51,6 @@ def run_versions(df: DataFrame, out: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         summarise(batch).withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(out)
 
-    _run_batches(df, checkpoint, write)
-
-
-def _run_batches(df: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None]) -> None:
     q = (df.writeStream.outputMode("update").foreachBatch(write)
            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
@@ -78,39 +72,7 @@ def latest_versions(spark: SparkSession, out: str, keys: list[str], schema_like:
     return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
-@dataclass
-class UpsertTable:
-    """A table with one current row per ``key``, the one with the greatest ``order``, fed by a stream.
-
-    A micro-batch appends its newest row per key. Every ``rewrite_every`` micro-batches
-    the whole table is written to a new folder, so a read takes in no more than
-    that many; older folders are not read any more and may be deleted.
-    """
-
-    path: str
-    schema: StructType
-    key: str
-    order: str
-    rewrite_every: int = 100
-
-    def run(self, stream: DataFrame, checkpoint: str) -> None:
-        """Take in all input that is there."""
-        def write(batch: DataFrame, batch_id: int) -> None:
-            part, since = divmod(batch_id, self.rewrite_every)
-            if part and not since:
-                batch = self._read_part(batch.sparkSession, part - 1).unionByName(batch)
-            self._newest(batch).write.mode("append").parquet(f"{self.path}/part={part}")
-
-        _run_batches(stream, checkpoint, write)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        parts = read_if_written(spark, self.path)
-        last = parts.agg(F.max("part")).first()[0] if parts is not None else None
-        return spark.createDataFrame([], self.schema) if last is None else self._newest(self._read_part(spark, last))
-
-    def _read_part(self, spark: SparkSession, part: int) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(f"{self.path}/part={part}")
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = rows.groupBy(self.key).agg(F.max_by(F.struct(*rows.columns), self.order).alias("row"))
-        return newest.select("row.*")
+def newest_rows(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """For each ``key`` its row with the greatest ``order``."""
+    newest = rows.groupBy(key).agg(F.max_by(F.struct(*rows.columns), order).alias("row"))
+    return newest.select("row.*")
