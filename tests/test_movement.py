@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from helpers import tracks
 from wakeline import jobs
 from wakeline.functions.folding import fold_name
-from wakeline.operators import encounters, kinematics, legs, places, ports, simplify
+from wakeline.operators import encounters, kinematics, legs, places, ports, simplify, summaries
 from wakeline.operators.components import connected_labels
 
 
@@ -192,3 +192,17 @@ def test_port_traffic_covers_all_legs(spark, data_root):
     assert {r["port"]: r["n_legs"] for r in got.collect()} == legs_of
     sailed = clean.where("dt <= 1800").agg(F.sum("dist_m")).first()[0]
     assert np.isclose(got.agg(F.sum("distance_m")).first()[0], sailed)
+
+
+# ------------------------------------------------------------ stops
+
+def test_stops_are_still_for_ten_minutes_within_a_leg(spark):
+    still = [(t, 1000.0) for t in range(100, 801, 100)]
+    clean = cleaned(spark, {
+        1: [(0, 0.0), *still, (900, 2000.0)],                                # from 100 to 800
+        2: [(0, 0.0), *still[:-2], (900, 2000.0)],                           # only 500 s
+        3: [(0, 5.0), (600, 5.0), (3000, 5.0), (3599, 5.0)],                 # 600 s, a gap, 599 s
+        4: [(0, 0.0), (700, 349.0), (1400, 700.0)]})                         # 0.499 m/s, then 0.501 m/s
+    stops = summaries.stop_periods(clean, 1800).collect()
+    assert sorted((r["id"], r["leg_seq"], r["start_t"], r["end_t"], r["n_reports"]) for r in stops) == [
+        (1, 0, 100, 800, 8), (3, 0, 0, 600, 2), (4, 0, 0, 700, 2)]
