@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -157,24 +158,41 @@ def test_quotations_from_inside_an_item_are_found():
 def test_segmentations_are_summed():
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
-    import numpy as np
     pieces = language.Pieces()
     p = np.random.default_rng(1).random((len(pieces) + 1, 2)) / 100
     p[-1] = 0
-    words = language.scan_words(pa.array(["the there, a"]))
+    words = language.scan_words(pa.array(["the there, a international"]))
     got = language.Lattice(words.data, words.starts, words.ends, pieces).likelihood(p)
 
     def total(word, column):
         sums = [1.0]
         for end in range(1, len(word) + 1):
-            keys = [np.array([int.from_bytes(word[a:end])], np.uint64) for a in range(max(0, end - 8), end)]
-            sums.append(sum(sums[a] * p[pieces.find(k)[0], column] for a, k in zip(range(max(0, end - 8), end), keys)))
+            sums.append(sum(sums[a] * p[pieces.find(pieces.key(word[a:end]))[0], column] for a in range(end)))
         return sums[-1]
 
     for i, (a, b) in enumerate(zip(words.starts, words.ends)):
         assert got[i] == pytest.approx([total(words.data[a:b].tobytes(), c) for c in (0, 1)])
 
 
+def test_long_words_are_cut_between_characters():
+    text = "x" + "語学" * 40 + " " + "é" * 30 + " ab"
+    words = language.scan_words(pa.array([text, None, "ab"]))
+    parts = [words.data[words.starts[w]:words.ends[w]].tobytes().decode() for w in words.word]
+    assert "".join(parts) == " " + text + " ab"
+    assert max(len(p.encode()) for p in parts) <= language.WORD_BYTES + 3
+    assert words.first.tolist() == [0, len(parts) - 1, len(parts) - 1, len(parts)]
+
+
+def test_pieces_of_every_length_are_found():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    pieces = language.Pieces()
+    words = language.scan_words(pa.array(["international"]))
+    p = np.zeros((len(pieces) + 1, 1))
+    p[pieces.find(pieces.key(b" international"))] = 0.25
+    assert language.Lattice(words.data, words.starts, words.ends, pieces).likelihood(p).tolist() == [[0.25]]
+
+
 def test_languages_of_held_out_rows(spark, data_root):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")

@@ -22,27 +22,40 @@ from wakeline.llm.textscan import Text, find_words, hash_spans, runs, text_bytes
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 UNDETERMINED = "und"
-#: Pieces are up to eight bytes, so that one fits a 64-bit number; longer words are cut to this many bytes.
-PIECE_BYTES, WORD_BYTES = 8, 48
+#: Longer words, such as whole clauses of scripts without spaces, are cut between characters into parts of about this many bytes.
+WORD_BYTES = 48
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
 class Pieces:
-    """The vocabulary's pieces of letters, optionally after a space, found for whole arrays."""
+    """The vocabulary's pieces of letters, optionally after a space, found for whole arrays by a 64-bit key of their bytes."""
 
     BITS, FACTOR = 20, np.uint64(0x9E3779B97F4A7C15)
+    STEP = np.uint64(0xD6E8FEB86659FD93)
 
     def __init__(self, folder: str | None = None, name: str = VOCABULARY):
-        tokens = [(t, t.removeprefix(b" ")) for t in read_ranks(folder, name) if len(t) <= PIECE_BYTES]
-        keys = sorted(int.from_bytes(t) for t, letters in tokens if _LETTERS[list(letters)].all() and letters == letters.lower())
-        self.keys = np.array([*keys, 0], np.uint64)
+        tokens = [(t, t.removeprefix(b" ")) for t in read_ranks(folder, name)]
+        tokens = [t for t, letters in tokens if _LETTERS[list(letters)].all() and letters == letters.lower()]
+        self.longest = max(map(len, tokens))
+        keys = np.sort(np.concatenate([self.key(t) for t in tokens]))
+        self.keys = np.append(keys, np.uint64(0))
         self.slots = np.full(1 << self.BITS, len(keys), np.int32)
         self.slots[self._slot(self.keys[:-1])] = np.arange(len(keys))
 
     def __len__(self) -> int:
         return len(self.keys) - 1
 
+    def key(self, piece: bytes) -> np.ndarray:
+        out = 0
+        for letter in piece:
+            out = (out * int(self.STEP) + letter) % (1 << 64)
+        return np.array([out], np.uint64)
+
+    def extend(self, keys: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """The keys of pieces that are one byte longer."""
+        return keys * self.STEP + letters
+
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return (keys * self.FACTOR) >> np.uint64(64 - self.BITS)
 
@@ -64,24 +77,24 @@ class Lattice:
     def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: Pieces):
         self.sizes = ends - starts
         longest = int(self.sizes[0]) if len(starts) else 0
-        reach = np.searchsorted(-self.sizes, -np.arange(1, longest + 1), side="right").tolist()  # words with a byte at each offset
-        letters = [data[starts[:n] + at].astype(np.uint64) for at, n in enumerate(reach)]
-        self.pieces: list[list[np.ndarray]] = []  # by length - 1 and offset
+        self.reach = np.searchsorted(-self.sizes, -np.arange(1, longest + 1), side="right").tolist()  # words with a byte at each offset
+        letters = [data[starts[:n] + at].astype(np.uint64) for at, n in enumerate(self.reach)]
+        self.pieces: list[list[np.ndarray | None]] = []  # by length - 1 and offset; None where no word has a piece
         keys = letters
-        for length in range(1, min(PIECE_BYTES, longest) + 1):
+        for length in range(1, min(pieces.longest, longest) + 1):
             if length > 1:
-                keys = [keys[at][:len(letters[at + length - 1])] << np.uint64(8) | letters[at + length - 1] for at in range(longest - length + 1)]
-            found = pieces.find(np.concatenate(keys))
-            self.pieces.append(np.split(found, np.cumsum([len(k) for k in keys[:-1]])))
+                keys = [pieces.extend(keys[at][:len(letters[at + length - 1])], letters[at + length - 1]) for at in range(longest - length + 1)]
+            found = np.split(pieces.find(np.concatenate(keys)), np.cumsum([len(k) for k in keys[:-1]]))
+            self.pieces.append([f if f.min() < len(pieces) else None for f in found])
 
     def forward(self, p: np.ndarray) -> list[np.ndarray]:
         """By offset, the probability of each word up to there, by language. ``p``: of each piece, with a row of zeros at the end."""
         sums = [np.ones((len(self.sizes), p.shape[1]))]
-        for at in range(1, len(self.pieces[0]) + 1 if self.pieces else 1):
-            n = len(self.pieces[0][at - 1])
+        for at, n in enumerate(self.reach, 1):
             here = np.zeros((n, p.shape[1]))
-            for k in range(1, min(at, PIECE_BYTES) + 1):
-                here += sums[at - k][:n] * p.take(self.pieces[k - 1][at - k], axis=0)
+            for k in range(1, min(at, len(self.pieces)) + 1):
+                if (piece := self.pieces[k - 1][at - k]) is not None:
+                    here += sums[at - k][:n] * p.take(piece, axis=0)
             sums.append(here)
         return sums
 
@@ -100,8 +113,9 @@ class Lattice:
         after = [np.where(self.sizes[:len(b)] == at, 1.0, 0.0) for at, b in enumerate(before)]
         weight = counts / self.likelihood(p)[:, 0]
         for at in range(len(before) - 1, -1, -1):
-            for k in range(1, min(len(before) - 1 - at, PIECE_BYTES) + 1):
-                piece = self.pieces[k - 1][at]
+            for k in range(1, min(len(before) - 1 - at, len(self.pieces)) + 1):
+                if (piece := self.pieces[k - 1][at]) is None:
+                    continue
                 n = len(piece)
                 on = p[piece, 0] * after[at + k][:n]
                 after[at][:n] += on
@@ -128,7 +142,11 @@ def scan_words(texts: pa.Array) -> WordCounts:
         parts = -(-(ends - starts) // WORD_BYTES)
         upto = np.concatenate([[0], np.cumsum(parts)])
         begin = np.repeat(starts, parts) + WORD_BYTES * runs(np.zeros(len(parts), np.int64), parts)
-        starts, ends, first = begin, np.minimum(begin + WORD_BYTES, np.repeat(ends, parts)), upto[first]
+        for _ in range(3):  # back to the first byte of a character
+            begin -= (data[begin] & 0xC0) == 0x80
+        last = np.zeros(len(begin), bool)
+        last[upto[1:] - 1] = True
+        starts, ends, first = begin, np.where(last, np.repeat(ends, parts), np.roll(begin, -1)), upto[first]
     _, example, word = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
     order = np.argsort(starts[example] - ends[example], kind="stable")
     place = np.empty(len(order), np.int64)
