@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from wakeline.sources.workspace import materialize, new_run_dir
 
 
+HUBS = 1000
+
+
 def local_components(linked: np.ndarray) -> np.ndarray:
     """For a symmetric matrix of links, the lowest index that each row is connected with."""
     label = np.arange(len(linked))
@@ -28,14 +31,20 @@ def connected_components(links: DataFrame, name: str = "components") -> DataFram
     above a node, then those below it, until all links form stars. The rounds
     needed grow with the logarithm of the longest path. Each round is written to
     the shared folder, which also keeps the plan short.
+
+    The links of a hub stay where they are: its smallest neighbour is sent to
+    them. A hub has more than one in ``HUBS`` of all links, so there are fewer than ``HUBS``.
     """
     spark = links.sparkSession
     folder = new_run_dir(spark, name)
 
-    def star(edges: DataFrame) -> DataFrame:
-        """Each edge's ends joined with the smallest neighbour of ``u``."""
-        lowest = edges.groupBy("u").agg(F.min("v").alias("low"))
-        return edges.join(lowest, "u").select("u", "v", F.least("u", "low").alias("low"))
+    def star(edges: DataFrame, most: int) -> DataFrame:
+        """Each edge's ends joined with the smallest neighbour of ``u``. There are at most ``most`` edges."""
+        lowest = edges.groupBy("u").agg(F.min("v").alias("low"), F.count("*").alias("n"))
+        hub = F.col("n") > most / HUBS
+        marked = edges.join(F.broadcast(lowest.filter(hub).select("u", "low")), "u", "left")
+        others = marked.filter("low IS NULL").drop("low").join(lowest.filter(~hub).select("u", "low"), "u")
+        return marked.filter("low IS NOT NULL").unionByName(others).select("u", "v", F.least("u", "low").alias("low"))
 
     down = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u > v").distinct()
     down = materialize(down, f"{folder}/0")
@@ -46,7 +55,7 @@ def connected_components(links: DataFrame, name: str = "components") -> DataFram
             return down.select(F.col("u").alias("id"), F.col("v").alias("component")).union(down.select("v", "v")).distinct()
         state, turn = facts, turn + 1
         both = down.union(down.select("v", "u"))
-        above = star(both).filter("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).filter("u > v").distinct()
-        below = star(above)
+        above = star(both, 2 * facts[0]).filter("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).filter("u > v").distinct()
+        below = star(above, 2 * facts[0])
         down = below.select(F.col("v").alias("u"), F.col("low").alias("v")).union(below.select("u", "low")).filter("u > v").distinct()
         down = materialize(down, f"{folder}/{turn}")
