@@ -13,7 +13,7 @@ from wakeline.llm import similar_texts
 from wakeline.llm.components import connected_components
 from wakeline.llm.elias_fano import EliasFano
 from wakeline.llm.language import held_out
-from wakeline.llm.near_vectors import link_vectors
+from wakeline.llm.near_vectors import CapFilters, link_vectors
 from wakeline.llm.similar_texts import join_similar
 from wakeline.llm.text_scores import score_texts
 
@@ -37,6 +37,33 @@ def test_components_of_a_long_path(spark):
     assert found == {**dict.fromkeys(range(41), 0), 80: 80, 90: 80}
 
 
+def test_components_of_hubs_and_small_groups(spark):
+    hub = [(0, i) for i in range(1, 3000)] + [(5000, i) for i in range(2990, 4000)]
+    small = [(10_000 + 3 * i, 10_000 + 3 * i + j) for i in range(500) for j in (1, 2)]
+    links = spark.createDataFrame(hub + small, "a long, b long")
+    found = {r["id"]: r["component"] for r in connected_components(links).collect()}
+    assert found == {**dict.fromkeys([*range(4000), 5000], 0), **{i: i - (i - 10_000) % 3 for i in range(10_000, 11_500)}}
+
+
+def test_filters_follow_the_number_of_rows():
+    rng = np.random.default_rng(3)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    x, other = unit(rng.normal(size=(2000, 64))), unit(rng.normal(size=(2000, 64)))
+    across = rng.normal(size=x.shape)
+    near = 0.95 * x + (1 - 0.95 ** 2) ** 0.5 * unit(across - (across * x).sum(axis=1, keepdims=True) * x)
+    compared = []
+    for n in (10_000, 160_000, 640_000):
+        filters = CapFilters.for_rows(n)
+        directions = filters.directions(64)
+        held = [filters.decode(v, directions) for v in (x, near, other)]
+        rows, numbers = held[0]
+        pairs = np.intersect1d(rows << 40 | numbers, held[1][0] << 40 | held[1][1])
+        assert len(np.unique(pairs >> 40)) >= 1999
+        counts = [np.bincount(h[1], minlength=4 * filters.words ** 2) for h in (held[0], held[2])]
+        compared.append(n * (counts[0] @ counts[1]) / len(x) / len(other))
+    assert max(compared) < 4 * compared[0]  # the table grows by a factor of 64
+
+
 @pytest.mark.parametrize("block", [2048, 7])
 def test_vectors(spark, block):
     rng = np.random.default_rng(5)

@@ -21,12 +21,16 @@ from wakeline.llm.components import connected_components, local_components
 from wakeline.sources.workspace import materialize, new_run_dir
 
 
+#: A filter's number holds the length of its vectors from this bit on.
+SIZE_BIT = 40
+
+
 class CapFilters(NamedTuple):
     """``codes`` independent sets of ``words`` squared directions each.
 
     A vector takes all directions whose product with it is within ``slack`` of
-    its best one. With these values, two vectors at a cosine of 0.95 share no
-    filter with a probability of about 1 in 100,000.
+    its best one. With these values, and with those of ``for_rows``, two vectors
+    at a cosine of 0.95 share no filter with a probability of about 1 in 100,000.
     """
 
     codes: int = 4
@@ -34,6 +38,17 @@ class CapFilters(NamedTuple):
     slack: float = 0.08
     seed: int = 11
 
+    @classmethod
+    def for_rows(cls, n: int) -> CapFilters:
+        """Filters in proportion to a table's rows.
+
+        Vectors without near ones are then compared with about as many others in
+        a large table as in a small one. More directions lie near each vector, so
+        that less slack finds the same pairs.
+        """
+        words = max(cls().words, int(0.64 * n ** 0.5))
+        return cls(words=words, slack=cls().slack * (cls().words / words) ** 0.115)
+
     def directions(self, size: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each code a random rotation and the words of its two halves."""
         out = []
@@ -69,40 +84,43 @@ def _unit(vectors: pa.Array) -> np.ndarray:
 
 
 def _compare(least: float):
-    """Links within one filter's block, each counted in the lowest filter that its two vectors share."""
+    """Links within some filters' blocks, each counted in the lowest filter that its two vectors share."""
 
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        ids, copies = table["rep"].to_numpy(), table["copies"].to_numpy()
-        unit = _unit(table["vector"].combine_chunks())
-        sides = table["side"].to_numpy()
+    def compare_one(filter_: int, unit: np.ndarray, sides: np.ndarray, ids: np.ndarray, copies: np.ndarray, filters: pa.ListArray):
         linked = unit @ unit.T >= least
         np.fill_diagonal(linked, False)
-        if sides.max() != sides.min():
+        if sides[0] != sides[-1]:
             linked &= sides[:, None] != sides  # pairs of one side are compared elsewhere
         some = np.flatnonzero(linked.any(axis=1))
+        if not len(some):
+            return None
         ids, copies, linked = ids[some], copies[some], linked[np.ix_(some, some)]
-        if len(some):
-            filters = table["filters"].combine_chunks().take(pa.array(some))
-            sizes = filters.value_lengths().to_numpy()
-            flat, row = filters.flatten().to_numpy(), np.repeat(np.arange(len(some)), sizes)
-            lower = flat < table["filter"][0].as_py()
-            _, column = np.unique(flat[lower], return_inverse=True)
-            holds = np.zeros((len(some), int(column.max(initial=-1)) + 1), np.float32)
-            holds[row[lower], column] = 1
-            counted = linked & ~(holds @ holds.T > 0)
-            n, low = counted @ copies, ids[local_components(counted)]
-            keep = counted.any(axis=1)
-            ids, n, low = ids[keep], n[keep], low[keep]
-        else:
-            n = low = ids
-        return pa.table({"a": ids, "b": low, "n": n.astype(np.int64)})
+        filters = filters.take(pa.array(some))
+        flat, row = filters.flatten().to_numpy(), np.repeat(np.arange(len(some)), filters.value_lengths().to_numpy())
+        lower = flat < filter_
+        _, column = np.unique(flat[lower], return_inverse=True)
+        holds = np.zeros((len(some), int(column.max(initial=-1)) + 1), np.float32)
+        holds[row[lower], column] = 1
+        counted = linked & ~(holds @ holds.T > 0)
+        keep = counted.any(axis=1)
+        return ids[keep], ids[local_components(counted)][keep], (counted @ copies)[keep]
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("filter", "ascending"), ("side", "ascending")]).combine_chunks()
+        filter_, sides, ids, copies = (table[c].to_numpy() for c in ("filter", "side", "rep", "copies"))
+        unit, filters = _unit(table["vector"].combine_chunks()), table["filters"].combine_chunks()
+        first = np.flatnonzero(np.diff(filter_, prepend=-1))
+        found = [(np.zeros(0, np.int64),) * 3]
+        for a, b in zip(first.tolist(), np.append(first[1:], len(ids)).tolist()):
+            if b - a > 1 and (links := compare_one(filter_[a], unit[a:b], sides[a:b], ids[a:b], copies[a:b], filters.slice(a, b - a))):
+                found.append(links)
+        return pa.table(dict(zip("abn", map(np.concatenate, zip(*found)))))
 
     return compare
 
 
 def link_vectors(vectors: DataFrame, least: float = 0.95, row_id: str = "vec_id", vector: str = "embedding",
-                 filters: CapFilters = CapFilters(), block: int = 2048) -> DataFrame:
+                 filters: CapFilters | None = None, block: int = 2048) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least ``least``.
 
     Returns ``row_id``, ``n_links`` (other rows linked directly),
@@ -111,17 +129,21 @@ def link_vectors(vectors: DataFrame, least: float = 0.95, row_id: str = "vec_id"
     infinite or undefined component links with nothing, and vectors of
     different lengths don't link.
 
-    Equal vectors are compared once. A filter that holds more than ``block``
-    vectors is cut into blocks, and every pair of blocks is its own group.
+    Equal vectors are compared once. Small filters share groups. A filter that
+    holds more than ``block`` vectors is cut into blocks, and every pair of
+    blocks is its own group. ``filters`` follow the number of rows by default.
     """
     usable = F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     rows = vectors.select(F.col(row_id).alias("id"), F.col(vector).alias("vector")).withColumn(
         "same", F.when(F.coalesce(usable, F.lit(False)), F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))))
     folder = new_run_dir(vectors.sparkSession, "near-vectors")
+    n_rows = vectors.count()
+    filters = filters or CapFilters.for_rows(n_rows)
     distinct = rows.filter("same IS NOT NULL").groupBy("same").agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("vector").alias("vector")).filter("rep IS NOT NULL")
 
     def start():
         known: dict[int, list] = {}
+        chunk_rows = max(16, min(2048, (1 << 18) // filters.words))
 
         def decode(vectors_: pa.Array):
             sizes = vectors_.value_lengths().to_numpy()
@@ -130,9 +152,9 @@ def link_vectors(vectors: DataFrame, least: float = 0.95, row_id: str = "vec_id"
                 at = np.flatnonzero(sizes == size)
                 if size not in known:
                     known[size] = filters.directions(size)
-                for chunk in np.array_split(at, -(-len(at) // 2048)):
+                for chunk in np.array_split(at, -(-len(at) // chunk_rows)):
                     row, found = filters.decode(_unit(vectors_.take(pa.array(chunk))), known[size])
-                    found = found[np.argsort(row, kind="stable")] + (size << 32)
+                    found = found[np.argsort(row, kind="stable")] + (size << SIZE_BIT)
                     for i, f in zip(chunk.tolist(), np.split(found, np.cumsum(np.bincount(row, minlength=len(chunk)))[:-1])):
                         out[i] = f
             return [out]
@@ -145,9 +167,11 @@ def link_vectors(vectors: DataFrame, least: float = 0.95, row_id: str = "vec_id"
     full = full.select("filter", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
     entries = entries.join(full, "filter", "left").withColumn("own", F.coalesce(F.pmod(F.xxhash64("rep"), "blocks"), F.lit(0)).cast("int"))
     entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
-    entries = entries.select("filter", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
+    # Filters of one bucket hold about two blocks of vectors together; a vector has some 20 filters.
+    bucket = F.when(F.col("blocks").isNull(), F.pmod(F.xxhash64("filter"), F.lit(20 * n_rows // (2 * block) + 1))).otherwise(-F.col("filter") - 1)
+    entries = entries.select(F.shiftright("filter", SIZE_BIT).alias("size"), bucket.alias("bucket"), "filter", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
                              F.col("own").alias("side"), "rep", "copies", "vector", "filters")
-    found = entries.groupBy("filter", "x", "y").applyInArrow(_compare(least), "a long, b long, n long")
+    found = entries.groupBy("size", "bucket", "x", "y").applyInArrow(_compare(least), "a long, b long, n long")
     found = materialize(found, f"{folder}/links")
     component = connected_components(found.select("a", "b"), "near-vectors")
     links = found.groupBy(F.col("a").alias("rep")).agg(F.sum("n").alias("n"))
