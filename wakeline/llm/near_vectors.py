@@ -164,7 +164,8 @@ def link_vectors(vectors: DataFrame, least: float = 0.95, row_id: str = "vec_id"
     decoded = materialize(append_columns(distinct, "vector", [T.StructField("filters", T.ArrayType(T.LongType()))], start), f"{folder}/filters")
     entries = decoded.withColumn("filter", F.explode("filters"))
     full = decoded.select(F.explode("filters").alias("filter")).groupBy("filter").count().filter(F.col("count") > block)
-    full = full.select("filter", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
+    # Written, its size is known: Spark then moves the entries only once unless this table is large.
+    full = materialize(full.select("filter", F.ceil(F.col("count") / block).cast("int").alias("blocks")), f"{folder}/full")
     entries = entries.join(full, "filter", "left").withColumn("own", F.coalesce(F.pmod(F.xxhash64("rep"), "blocks"), F.lit(0)).cast("int"))
     entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)))
     # Filters of one bucket hold about two blocks of vectors together; a vector has some 20 filters.
