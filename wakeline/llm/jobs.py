@@ -16,8 +16,9 @@ from wakeline.llm.page_text import extract_text
 from wakeline.llm.pseudonyms import find_edits, pseudonymise
 from wakeline.llm.similar_texts import join_similar
 from wakeline.llm.text_scores import score_texts
-from wakeline.llm.token_counts import count_after_edits
+from wakeline.llm.token_counts import count_after_edits, plant_trees
 from wakeline.llm.url_filter import filter_urls
+from wakeline.sources.workspace import materialize, new_run_dir
 
 BLOCKED = ("net/", "example.com/de/")
 ALLOWED = ("example.net/en/", "org/fr/")
@@ -63,9 +64,13 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = PSEUD
 
 
 def token_counts_after_redaction(spark: SparkSession, data_dir: str, key: str = PSEUDONYM_KEY) -> DataFrame:
-    """Token counts of every document before and after pseudonyms replace its personal values."""
+    """Token counts of every document before and after pseudonyms replace its personal values.
+
+    The trees are written first; edits that come later can start from that table.
+    """
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
-    return count_after_edits(find_edits(docs, key), drop=("text", "edits"))
+    trees = materialize(plant_trees(docs), f"{new_run_dir(spark, 'token-trees')}/trees")
+    return count_after_edits(find_edits(trees, key)).select("doc_id", "n_tokens", "n_tokens_edited", "n_encoded_again")
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,15 @@
-"""Token counts that follow edits without encoding a whole text again."""
+"""Token counts that follow edits without encoding a whole text again.
+
+A text is encoded once. The characters and tokens of its pre-tokens, the leaves
+of its segment tree, are kept in a table beside it. Edits then encode only what
+they touch, and return the leaves for the edits after them.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -87,6 +93,11 @@ class CountTree:
             before -= 1
         return before >= 0 and not self.leaves[before][-1].isspace()
 
+    def kept(self) -> np.ndarray:
+        """Characters and tokens of the leaves that hold any text."""
+        leaves = np.array([side[self.size:self.size + len(self.leaves)] for side in (self.characters, self.tokens)], np.int32).reshape(2, -1)
+        return leaves[:, leaves[0] > 0]
+
     def settle(self, low: int, high: int, text: str, tokens: int) -> None:
         """Put a range's new text and its number of tokens in place."""
         if not self.leaves:
@@ -101,41 +112,77 @@ class CountTree:
                 node //= 2
 
 
-def count_after_edits(docs: DataFrame, text: str = "text", edits: str = "edits", tokenizers: str | None = None,
-                      rank_file: str = RANK_FILE, drop: tuple[str, ...] = ()) -> DataFrame:
-    """Count the tokens of each text before and after its edits.
+LEAVES = [T.StructField(n, T.ArrayType(T.IntegerType())) for n in ("leaf_characters", "leaf_tokens")]
+
+
+def _leaves(texts: pa.Array, merger: Merger) -> list[pa.ListArray]:
+    cut = cut_texts(texts)
+    ends = np.append(cut.characters[1:], 0)
+    last = cut.first[1:][np.diff(cut.first) > 0] - 1
+    ends[last] = pc.utf8_length(texts.fill_null("")).to_numpy()[np.diff(cut.first) > 0]
+    offsets = pa.array(cut.first, pa.int32())
+    return [pa.ListArray.from_arrays(offsets, pa.array(v, pa.int32())) for v in (ends - cut.characters, merger.encode(cut)[1])]
+
+
+def plant_trees(docs: DataFrame, text: str = "text", tokenizers: str | None = None, rank_file: str = RANK_FILE) -> DataFrame:
+    """Encode each text and add the leaves of its tree: ``leaf_characters`` and ``leaf_tokens``, one entry for each pre-token.
+
+    Write the result to count after later edits. A text that is null or empty has no leaves.
+    """
+
+    def start():
+        merger = Merger(read_ranks(tokenizers, rank_file))
+        return lambda texts: _leaves(texts, merger)
+
+    return append_columns(docs, text, LEAVES, start)
+
+
+def count_after_edits(trees: DataFrame, text: str = "text", edits: str = "edits", tokenizers: str | None = None,
+                      rank_file: str = RANK_FILE) -> DataFrame:
+    """Apply edits to texts with their trees (see ``plant_trees``), and count tokens before and after.
 
     ``edits`` is an array of structs with ``start``, ``stop`` (characters of
     ``text``) and ``value``, without overlap. Added are ``n_tokens``,
-    ``n_tokens_edited`` and ``n_encoded_again``, the characters that the edits
-    made it encode again. A null text counts as empty, null edits as none.
+    ``n_tokens_edited`` and ``n_encoded_again``, the characters that had to be
+    encoded. The text and its leaves are replaced by the edited ones, so that
+    further edits can follow. A null text counts as empty and stays null unless
+    it is edited; null edits are none. A row whose leaves are null is encoded whole.
     """
-    fields = [T.StructField(n, T.LongType()) for n in ("n_tokens", "n_tokens_edited", "n_encoded_again")]
+    fields = [T.StructField(text, T.StringType()), *LEAVES, *(T.StructField(n, T.LongType()) for n in ("n_tokens", "n_tokens_edited", "n_encoded_again"))]
 
     def start():
         merger = Merger(read_ranks(tokenizers, rank_file))
 
-        def count(texts: pa.Array, changes: pa.Array):
-            cut = cut_texts(texts)
-            sizes = merger.encode(cut)[1]
-            upto = np.concatenate([[0], np.cumsum(sizes)])
-            before = np.diff(upto[cut.first])
-            after, again = before.copy(), np.zeros(len(texts), np.int64)
-            work = []
+        def count(texts: pa.Array, changes: pa.Array, *leaves: pa.ListArray):
+            again = np.zeros(len(texts), np.int64)
+            if any(side.null_count for side in leaves):
+                bare = pc.or_(*(side.is_null() for side in leaves))
+                whole = pc.if_else(bare, texts, None)
+                again += pc.utf8_length(whole.fill_null("")).to_numpy()
+                leaves = [pc.if_else(bare, new, side.cast(new.type)) for new, side in zip(_leaves(whole, merger), leaves)]
+            first = np.concatenate([[0], np.cumsum(leaves[0].value_lengths().to_numpy())])
+            sizes, tokens = (side.flatten().to_numpy() for side in leaves)
+            before = np.diff(np.concatenate([[0], np.cumsum(tokens, dtype=np.int64)])[first])
+            after = before.copy()
+            trees, work = {}, []
             for row, edits_ in enumerate(changes.to_pylist()):
                 if edits_:
-                    a, b = cut.first[row], cut.first[row + 1]
-                    tree = CountTree(texts[row].as_py() or "", cut.characters[a:b], sizes[a:b])
-                    work += [(row, tree, *r) for r in tree.touched(edits_)]
-            if work:
-                new = cut_texts(pa.array([w[-1] for w in work]))
-                upto = np.concatenate([[0], np.cumsum(merger.encode(new)[1])])
-                for (row, tree, low, high, part), n in zip(work, np.diff(upto[new.first]).tolist()):
-                    tree.settle(low, high, part, n)
-                    after[row] = tree.total
-                    again[row] += len(part)
-            return before, after, again
+                    own = slice(first[row], first[row + 1])
+                    trees[row] = CountTree(texts[row].as_py() or "", np.cumsum(sizes[own]) - sizes[own], tokens[own])
+                    work += [(row, *r) for r in trees[row].touched(edits_)]
+            if not work:
+                return texts, *leaves, before, after, again
+            new = cut_texts(pa.array([w[-1] for w in work]))
+            upto = np.concatenate([[0], np.cumsum(merger.encode(new)[1])])
+            for (row, low, high, part), n in zip(work, np.diff(upto[new.first]).tolist()):
+                trees[row].settle(low, high, part, n)
+                again[row] += len(part)
+            edited, held = texts.to_pylist(), np.split(np.stack([sizes, tokens]), first[1:-1], axis=1)
+            for row, tree in trees.items():
+                edited[row], held[row], after[row] = "".join(tree.leaves), tree.kept(), tree.total
+            offsets = pa.array(np.concatenate([[0], np.cumsum([h.shape[1] for h in held])]), pa.int32())
+            return edited, *(pa.ListArray.from_arrays(offsets, pa.array(side)) for side in np.concatenate(held, axis=1)), before, after, again
 
         return count
 
-    return append_columns(docs, [text, edits], fields, start, drop)
+    return append_columns(trees, [text, edits, *(f.name for f in LEAVES)], fields, start)
