@@ -75,7 +75,7 @@ def test_kept_trees_follow_edits_run_after_run(spark, merger, tmp_path):
             a, b = sorted(rng.randint(0, len(text or "")) for _ in range(2))
             edits[i] = None if i % 5 == 4 else [] if i % 5 == 3 else [(a, min(b, a + 9), rng.choice(PARTS[:-1]))]
         changes = spark.createDataFrame(list(edits.items()), "doc_id long, edits array<struct<start: int, stop: int, value: string>>")
-        trees = spark.read.parquet(f"{tmp_path}/{turn}").select("doc_id", "text", "leaf_characters", "leaf_tokens")
+        trees = spark.read.parquet(f"{tmp_path}/{turn}").select("doc_id", "text", "tree")
         token_counts.count_after_edits(trees.join(changes, "doc_id")).write.parquet(f"{tmp_path}/{turn + 1}")
         found = {r.doc_id: r for r in spark.read.parquet(f"{tmp_path}/{turn + 1}").collect()}
         assert len(found) == len(texts)
@@ -83,13 +83,15 @@ def test_kept_trees_follow_edits_run_after_run(spark, merger, tmp_path):
             new = pseudonyms.apply_edits(text or "", [dict(zip(("start", "stop", "value"), e)) for e in edits[i] or []]) if edits[i] else text
             r = found[i]
             assert (r.text, r.n_tokens, r.n_tokens_edited) == (new, count(merger, text or ""), count(merger, new or ""))
-            assert (sum(r.leaf_characters), sum(r.leaf_tokens)) == (len(new or ""), r.n_tokens_edited)
+            assert token_counts.unpack_leaves(r.tree).sum(axis=1).tolist() == [len(new or ""), r.n_tokens_edited]
             texts[i] = new
         assert found[32].n_encoded_again < 60 and found[3].n_encoded_again == 0
-    bare = spark.createDataFrame([(1, "two words", None, None, None)], f"{schema}, leaf_characters array<int>, leaf_tokens array<int>, edits array<struct<start: int, stop: int, value: string>>")
+    bare = spark.createDataFrame([(1, "two words", None, None)], f"{schema}, tree binary, edits array<struct<start: int, stop: int, value: string>>")
     row = token_counts.count_after_edits(bare).first()
     assert (row.n_tokens, row.n_encoded_again) == (count(merger, "two words"), 9)
     assert token_counts.count_after_edits(bare.limit(0)).count() == 0
+    counts = token_counts.count_after_edits(trees.join(changes, "doc_id"), keep_trees=False).collect()
+    assert {r.doc_id: r.asDict() for r in counts} == {i: {c: r[c] for c in ("doc_id", "n_tokens", "n_tokens_edited", "n_encoded_again")} for i, r in found.items()}
 
 
 @given(st.integers(2, 500), st.binary(min_size=1, max_size=8))

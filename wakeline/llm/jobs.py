@@ -66,11 +66,11 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str = PSEUD
 def token_counts_after_redaction(spark: SparkSession, data_dir: str, key: str = PSEUDONYM_KEY) -> DataFrame:
     """Token counts of every document before and after pseudonyms replace its personal values.
 
-    The trees are written first; edits that come later can start from that table.
+    The trees are written first, beside the edits; edits that come later can start from that table.
     """
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
-    trees = materialize(plant_trees(docs), f"{new_run_dir(spark, 'token-trees')}/trees")
-    return count_after_edits(find_edits(trees, key)).select("doc_id", "n_tokens", "n_tokens_edited", "n_encoded_again")
+    trees = materialize(plant_trees(find_edits(docs, key)), f"{new_run_dir(spark, 'token-trees')}/trees")
+    return count_after_edits(trees, keep_trees=False)
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ they touch, and return the leaves for the edits after them.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -112,77 +114,88 @@ class CountTree:
                 node //= 2
 
 
-LEAVES = [T.StructField(n, T.ArrayType(T.IntegerType())) for n in ("leaf_characters", "leaf_tokens")]
+TREE = T.StructField("tree", T.BinaryType())
+
+
+def pack_leaves(leaves: np.ndarray) -> bytes:
+    """Characters and tokens of a text's pre-tokens, in about a byte for each."""
+    return zlib.compress(leaves.astype("<i4").tobytes(), 1)
 
 
-def _leaves(texts: pa.Array, merger: Merger) -> list[pa.ListArray]:
+def unpack_leaves(tree: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(tree), "<i4").reshape(2, -1)
+
+
+def _leaves(texts: pa.Array, merger: Merger) -> list[np.ndarray]:
     cut = cut_texts(texts)
     ends = np.append(cut.characters[1:], 0)
-    last = cut.first[1:][np.diff(cut.first) > 0] - 1
-    ends[last] = pc.utf8_length(texts.fill_null("")).to_numpy()[np.diff(cut.first) > 0]
-    offsets = pa.array(cut.first, pa.int32())
-    return [pa.ListArray.from_arrays(offsets, pa.array(v, pa.int32())) for v in (ends - cut.characters, merger.encode(cut)[1])]
+    some = np.diff(cut.first) > 0
+    ends[cut.first[1:][some] - 1] = pc.utf8_length(texts.fill_null("")).to_numpy()[some]
+    return np.split(np.stack([ends[:len(cut.characters)] - cut.characters, merger.encode(cut)[1]]), cut.first[1:-1], axis=1)
 
 
 def plant_trees(docs: DataFrame, text: str = "text", tokenizers: str | None = None, rank_file: str = RANK_FILE) -> DataFrame:
-    """Encode each text and add the leaves of its tree: ``leaf_characters`` and ``leaf_tokens``, one entry for each pre-token.
+    """Encode each text and add ``tree``, the characters and tokens of its pre-tokens (see ``unpack_leaves``).
 
     Write the result to count after later edits. A text that is null or empty has no leaves.
     """
 
     def start():
         merger = Merger(read_ranks(tokenizers, rank_file))
-        return lambda texts: _leaves(texts, merger)
+        return lambda texts: [[pack_leaves(leaves) for leaves in _leaves(texts, merger)]]
 
-    return append_columns(docs, text, LEAVES, start)
+    return append_columns(docs, text, [TREE], start)
 
 
 def count_after_edits(trees: DataFrame, text: str = "text", edits: str = "edits", tokenizers: str | None = None,
-                      rank_file: str = RANK_FILE) -> DataFrame:
+                      rank_file: str = RANK_FILE, keep_trees: bool = True) -> DataFrame:
     """Apply edits to texts with their trees (see ``plant_trees``), and count tokens before and after.
 
     ``edits`` is an array of structs with ``start``, ``stop`` (characters of
     ``text``) and ``value``, without overlap. Added are ``n_tokens``,
     ``n_tokens_edited`` and ``n_encoded_again``, the characters that had to be
-    encoded. The text and its leaves are replaced by the edited ones, so that
-    further edits can follow. A null text counts as empty and stays null unless
-    it is edited; null edits are none. A row whose leaves are null is encoded whole.
+    encoded. The text and its tree are replaced by the edited ones, so that
+    further edits can follow; without ``keep_trees`` text, edits and tree are left out. A null text counts as empty and stays null unless
+    it is edited; null edits are none. A row whose tree is null is encoded whole.
     """
-    fields = [T.StructField(text, T.StringType()), *LEAVES, *(T.StructField(n, T.LongType()) for n in ("n_tokens", "n_tokens_edited", "n_encoded_again"))]
+    trees_out = [T.StructField(text, T.StringType()), TREE] if keep_trees else []
+    fields = [*trees_out, *(T.StructField(n, T.LongType()) for n in ("n_tokens", "n_tokens_edited", "n_encoded_again"))]
 
     def start():
         merger = Merger(read_ranks(tokenizers, rank_file))
 
-        def count(texts: pa.Array, changes: pa.Array, *leaves: pa.ListArray):
+        def count(texts: pa.Array, changes: pa.Array, kept: pa.Array):
             again = np.zeros(len(texts), np.int64)
-            if any(side.null_count for side in leaves):
-                bare = pc.or_(*(side.is_null() for side in leaves))
-                whole = pc.if_else(bare, texts, None)
-                again += pc.utf8_length(whole.fill_null("")).to_numpy()
-                leaves = [pc.if_else(bare, new, side.cast(new.type)) for new, side in zip(_leaves(whole, merger), leaves)]
-            first = np.concatenate([[0], np.cumsum(leaves[0].value_lengths().to_numpy())])
-            sizes, tokens = (side.flatten().to_numpy() for side in leaves)
-            before = np.diff(np.concatenate([[0], np.cumsum(tokens, dtype=np.int64)])[first])
+            leaves = [None if tree is None else unpack_leaves(tree) for tree in kept.to_pylist()]
+            if bare := [row for row, own in enumerate(leaves) if own is None]:
+                whole = texts.take(pa.array(bare))
+                again[bare] = pc.utf8_length(whole.fill_null("")).to_numpy()
+                for row, own in zip(bare, _leaves(whole, merger)):
+                    leaves[row] = own
+            before = np.array([own[1].sum() for own in leaves], np.int64)
             after = before.copy()
             trees, work = {}, []
             for row, edits_ in enumerate(changes.to_pylist()):
                 if edits_:
-                    own = slice(first[row], first[row + 1])
-                    trees[row] = CountTree(texts[row].as_py() or "", np.cumsum(sizes[own]) - sizes[own], tokens[own])
+                    sizes, tokens = leaves[row]
+                    trees[row] = CountTree(texts[row].as_py() or "", np.cumsum(sizes) - sizes, tokens)
                     work += [(row, *r) for r in trees[row].touched(edits_)]
             if not work:
-                return texts, *leaves, before, after, again
+                return *((texts, [*map(pack_leaves, leaves)]) if keep_trees else ()), before, after, again
             new = cut_texts(pa.array([w[-1] for w in work]))
             upto = np.concatenate([[0], np.cumsum(merger.encode(new)[1])])
             for (row, low, high, part), n in zip(work, np.diff(upto[new.first]).tolist()):
                 trees[row].settle(low, high, part, n)
                 again[row] += len(part)
-            edited, held = texts.to_pylist(), np.split(np.stack([sizes, tokens]), first[1:-1], axis=1)
             for row, tree in trees.items():
-                edited[row], held[row], after[row] = "".join(tree.leaves), tree.kept(), tree.total
-            offsets = pa.array(np.concatenate([[0], np.cumsum([h.shape[1] for h in held])]), pa.int32())
-            return edited, *(pa.ListArray.from_arrays(offsets, pa.array(side)) for side in np.concatenate(held, axis=1)), before, after, again
+                after[row] = tree.total
+            if not keep_trees:
+                return before, after, again
+            edited = texts.to_pylist()
+            for row, tree in trees.items():
+                edited[row], leaves[row] = "".join(tree.leaves), tree.kept()
+            return edited, [*map(pack_leaves, leaves)], before, after, again
 
         return count
 
-    return append_columns(trees, [text, edits, *(f.name for f in LEAVES)], fields, start)
+    return append_columns(trees, [text, edits, TREE.name], fields, start, drop=() if keep_trees else (text, edits, TREE.name))
