@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import geo
 from wakeline.functions.timeparse import text_to_seconds
-from wakeline.operators import dedup, encounters, kinematics, legs, places, ports, rawtrack, repair, reports, simplify, sketches, summaries
+from wakeline.operators import (
+    dedup, encounters, forecast, kinematics, legs, places, ports, rawtrack, repair, reports, sharedids, simplify, sketches, statuses, summaries,
+)
 from wakeline.operators import normalise as norm
+from wakeline.operators import voyages as voyage_log
 from wakeline.operators.repair import fill_from_means, rolling_means
 from wakeline.plans import backfill, backfill_audit, job, resume
 from wakeline.plans.clean import CleanRun, clean_reports
@@ -584,11 +587,44 @@ def vessel_encounters(spark: SparkSession, data_dir: str, reach_m: float = 1000.
     return encounters.encounters(positions, reach_m)
 
 
+def _stops(run: CleanRun) -> DataFrame:
+    """The stops of a clean with projected positions, written once."""
+    stops = summaries.stop_periods(run.kept, run.settings.leg_gap).select(
+        "id", "start_t", "end_t", geo.mercator_x("lon", "lat").alias("x"), geo.mercator_y("lon", "lat").alias("y"))
+    return materialize(stops, new_run_dir(stops.sparkSession, "stops"))
+
+
 def stop_places(spark: SparkSession, data_dir: str, reach_m: float = 1000.0) -> DataFrame:
     """Berths and anchorages where vessels stopped, with visits, vessels and time spent."""
-    stops = stop_periods(spark, data_dir).select(
-        "id", "start_t", "end_t", geo.mercator_x("lon", "lat").alias("x"), geo.mercator_y("lon", "lat").alias("y"))
-    return places.stop_places(materialize(stops, new_run_dir(spark, "stops")), reach_m)
+    return places.stop_places(_stops(_run(spark, data_dir, numbered=False)), reach_m)
+
+
+def voyages(spark: SparkSession, data_dir: str, reach_m: float = 1000.0) -> DataFrame:
+    """The voyage log: when a vessel left one berth or anchorage and reached the next, and how far it sailed."""
+    run = _run(spark, data_dir, numbered=False)
+    placed = places.in_places(_stops(run), reach_m)
+    return voyage_log.voyages(materialize(placed, new_run_dir(spark, "placed_stops")), run.kept, SHIPPED.leg_gap)
+
+
+def shared_id_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports told apart by the vessel that sent them, where several transmit under one id."""
+    segmented = legs.segment_legs(_complete(spark, data_dir), SHIPPED.leg_gap).select("report_id", "id", "leg_seq", "t", "x", "y")
+    return sharedids.shared_id_tracks(segmented, SHIPPED.max_speed_ms).drop("t", "x", "y")
+
+
+def inferred_nav_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported navigation statuses beside those that the vessels' movement suggests, to fill undefined and find forgotten ones."""
+    kept = _run(spark, data_dir, numbered=False).kept
+    return statuses.likely_status(kept, SHIPPED.leg_gap).select("report_id", "id", "t", "nav_status", "likely_status")
+
+
+def position_forecast(spark: SparkSession, data_dir: str, ahead_s: int = 600) -> DataFrame:
+    """Where each vessel will be ten minutes after its last report, learned from how all vessels went on from the same waters."""
+    kept = _run(spark, data_dir, numbered=False).kept
+    seen = materialize(forecast.moments(encounters.resample(kept, SHIPPED.leg_gap), ahead_s), new_run_dir(spark, "moments"))
+    learned = materialize(forecast.learn(seen, ahead_s), new_run_dir(spark, "learned_ways"))
+    found = forecast.predict(forecast.latest_positions(kept, seen), learned, ahead_s)
+    return found.select("id", "t", "x", "y", (F.col("t") + F.lit(ahead_s)).alias("to_t"), "to_x", "to_y", "spread_m")
 
 
 def simplify_tracks(spark: SparkSession, data_dir: str, tolerance_m: float = 50.0) -> DataFrame:

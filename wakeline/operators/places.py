@@ -79,20 +79,28 @@ def linked_squares(points: DataFrame, reach: float) -> DataFrame:
     return links
 
 
-def stop_places(stops: DataFrame, reach: float = 1000.0) -> DataFrame:
-    """Group stops into places: two stops within ``reach`` metres belong to one place, also through others.
+def in_places(stops: DataFrame, reach: float = 1000.0) -> DataFrame:
+    """Stops with ``place``, a number that two stops share if they are within ``reach`` metres of each other, also through others.
 
     ``stops`` has ``id, start_t, end_t, x, y`` and is read several times. All
     stops in one square are within reach of each other, so squares are
-    connected instead of stops, and a busy berth counts as one. One row per
-    place: its first stop, stops, vessels, time spent and mean position.
+    connected instead of stops, and a busy berth counts as one.
     """
-    stops = _in_squares(stops, reach)
-    points = materialize(stops.select("x", "y", "_gx", "_gy", "cx", "cy").distinct(), new_run_dir(stops.sparkSession, "stop_positions"))
+    squared = _in_squares(stops, reach)
+    points = materialize(squared.select("x", "y", "_gx", "_gy", "cx", "cy").distinct(), new_run_dir(stops.sparkSession, "stop_positions"))
     labels = connected_labels(linked_squares(points, reach))
-    placed = stops.withColumn("node", _square_id()).join(labels, "node", "left").withColumn("_place", F.coalesce("label", "node"))
-    first = F.struct(F.col("start_t").alias("t"), F.col("id").alias("id"))
-    return placed.groupBy("_place").agg(
-        F.min(first).alias("_first"), F.count(F.lit(1)).alias("n_stops"), F.count_distinct("id").alias("n_vessels"),
+    return squared.withColumn("node", _square_id()).join(labels, "node", "left").select(
+        *stops.columns, F.coalesce("label", "node").alias("place"))
+
+
+def first_stop() -> F.Column:
+    """The stop by which a place is known: its earliest, of equals the one with the smallest vessel id."""
+    return F.min(F.struct(F.col("start_t").alias("t"), F.col("id").alias("id")))
+
+
+def stop_places(stops: DataFrame, reach: float = 1000.0) -> DataFrame:
+    """One row per place of :func:`in_places`: its first stop, stops, vessels, time spent and mean position."""
+    return in_places(stops, reach).groupBy("place").agg(
+        first_stop().alias("_first"), F.count(F.lit(1)).alias("n_stops"), F.count_distinct("id").alias("n_vessels"),
         F.sum(F.col("end_t") - F.col("start_t")).alias("total_s"), F.avg("x").alias("x"), F.avg("y").alias("y")).select(
         F.col("_first.id").alias("first_id"), F.col("_first.t").alias("first_start_t"), "n_stops", "n_vessels", "total_s", "x", "y")
