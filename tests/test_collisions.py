@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import geo
 from wakeline.sources import schemas
-from wakeline.streaming.collisions import live_collision_warnings
+from wakeline.streaming.collisions import approaches, live_collision_warnings
 
 START = datetime(2026, 3, 28, tzinfo=timezone.utc)
 
@@ -79,3 +79,13 @@ def test_warnings_equal_a_plain_search_also_after_a_stop(spark, tmp_path):
     want = plain_warnings(positions(rows))
     assert warned() == want
     assert len(want) > 30
+
+
+def test_a_pair_comes_up_once_without_a_shuffle_of_pairs(spark):
+    """Forty vessels in one bay, a few at rest: every pair is near for the whole ten minutes."""
+    known = spark.range(40).selectExpr("1L AS minute_no", "id AS mmsi", "CAST(id AS DOUBLE) AS x", "0D AS y",
+                                       "IF(id < 5, 0D, 1D + id / 1000) AS vx", "0D AS vy")
+    found = approaches(known)
+    pairs = [(r["mmsi_a"], r["mmsi_b"]) for r in found.collect()]
+    assert sorted(pairs) == [(a, b) for a in range(40) for b in range(a + 1, 40) if b >= 5]
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()

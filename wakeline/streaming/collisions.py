@@ -89,6 +89,8 @@ def approaches(known: DataFrame) -> DataFrame:
 
     Each moving vessel looks for others near its way, one slice of time after
     the other; vessels at rest only wait to be found, so a full harbour makes no pairs of its own.
+    A pair counts in the slice of its closest approach alone, and of two moving vessels the one with
+    the smaller id finds the other. So each pair comes up once, and pairs need no shuffle to tell repeats.
     """
     at = F.explode(F.sequence(F.lit(SLICE_S // 2), F.lit(AHEAD_S), F.lit(SLICE_S)))
     ways = known.select("minute_no", F.struct("mmsi", *COURSE).alias("v"), at.alias("at"))
@@ -103,16 +105,18 @@ def approaches(known: DataFrame) -> DataFrame:
     others = ways.select("minute_no", "at", F.col("v").alias("w"), square("x").alias("cx"), square("y").alias("cy"))
     moving = ways.where(F.hypot("v.vx", "v.vy") >= F.lit(RESTING))
     seeking = moving.withColumn("cx", around("x")).withColumn("cy", around("y"))
-    met = seeking.join(others, ["minute_no", "at", "cx", "cy"]).where("v.mmsi <> w.mmsi")
+    resting = F.hypot("w.vx", "w.vy") < F.lit(RESTING)
+    met = seeking.join(others, ["minute_no", "at", "cx", "cy"]).where((F.col("v.mmsi") < F.col("w.mmsi")) | (resting & (F.col("v.mmsi") > F.col("w.mmsi"))))
     first = F.col("v.mmsi") < F.col("w.mmsi")
-    pairs = met.select("minute_no", F.when(first, F.col("v")).otherwise(F.col("w")).alias("a"), F.when(first, F.col("w")).otherwise(F.col("v")).alias("b"))
-    apart = pairs.select("minute_no", F.col("a.mmsi").alias("mmsi_a"), F.col("b.mmsi").alias("mmsi_b"),
+    pairs = met.select("minute_no", "at", F.when(first, F.col("v")).otherwise(F.col("w")).alias("a"), F.when(first, F.col("w")).otherwise(F.col("v")).alias("b"))
+    apart = pairs.select("minute_no", "at", F.col("a.mmsi").alias("mmsi_a"), F.col("b.mmsi").alias("mmsi_b"),
                          *[(F.col(f"b.{c}") - F.col(f"a.{c}")).alias(c) for c in COURSE])
     square_speed = F.col("vx") * F.col("vx") + F.col("vy") * F.col("vy")
     nearest = F.when(square_speed > 0, -(F.col("x") * F.col("vx") + F.col("y") * F.col("vy")) / square_speed).otherwise(F.lit(0.0))
     timed = apart.withColumn("cpa_s", F.least(F.greatest(nearest, F.lit(0.0)), F.lit(float(AHEAD_S))))
     timed = timed.withColumn("cpa_m", geo.planar_distance(F.col("x") + F.col("vx") * F.col("cpa_s"), F.col("y") + F.col("vy") * F.col("cpa_s")))
-    return timed.where(F.col("cpa_m") <= F.lit(CLOSE_M)).dropDuplicates(["minute_no", "mmsi_a", "mmsi_b"]).select(
+    own_slice = F.least(F.floor(F.col("cpa_s") / F.lit(SLICE_S)) * F.lit(SLICE_S), F.lit(AHEAD_S - SLICE_S)) + F.lit(SLICE_S // 2)
+    return timed.where((F.col("cpa_m") <= F.lit(CLOSE_M)) & (F.col("at") == own_slice)).select(
         F.timestamp_seconds(F.col("minute_no") * 60).alias("minute"), "mmsi_a", "mmsi_b", "cpa_s", "cpa_m")
 
 
@@ -142,6 +146,7 @@ def live_collision_warnings(spark: SparkSession, data_dir: str, job_dir: str | N
     written = read_if_written(spark, out)
     if written is None:
         return spark.createDataFrame([], WARNING_SCHEMA)
+    # One row per minute of the feed, however many vessels and warnings it has.
     newest = written.groupBy("minute").agg(F.max("_batch").alias("_batch"))
     heard = spark.read.parquet(table_path(data_dir, "ais_live")).agg(F.max("received_at")).first()[0]
-    return written.where(F.col("mmsi_a").isNotNull() & (F.col("minute") <= F.lit(heard))).join(newest, ["minute", "_batch"]).drop("_batch").distinct()
+    return written.where(F.col("mmsi_a").isNotNull() & (F.col("minute") <= F.lit(heard))).join(F.broadcast(newest), ["minute", "_batch"]).drop("_batch").distinct()
