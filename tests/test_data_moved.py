@@ -17,6 +17,7 @@ from wakeline.sources.workspace import checkpoint_root
 # The tables that a job writes to the session's folder, its result included.
 WRITTEN = {
     "cleaning_statistics_report": ["legs", "raw_steps", "scanned"],
+    "distance_over_time_by_vessel": ["raw_steps", "scanned"],
 }
 
 
