@@ -18,6 +18,7 @@ from wakeline.sources.workspace import checkpoint_root
 WRITTEN = {
     "cleaning_statistics_report": ["legs", "raw_steps", "scanned"],
     "distance_over_time_by_vessel": ["raw_steps", "scanned"],
+    "settings_sweep": [],
 }
 
 
