@@ -19,6 +19,7 @@ WRITTEN = {
     "cleaning_statistics_report": ["legs", "raw_steps", "scanned"],
     "distance_over_time_by_vessel": ["raw_steps", "scanned"],
     "settings_sweep": [],
+    "merge_backfill": ["cleaned", "merged"],
 }
 
 

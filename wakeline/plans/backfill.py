@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.plans.clean import clean_reports
+from wakeline.plans.clean import clean_reports, ruled_columns
 from wakeline.settings import CleaningSettings
 
 MERGE_COLUMNS = ["report_id", "id", "t", "lon", "lat", "x", "y", "dt", "dlon", "dlat", "dist_m", "speed",
@@ -14,7 +14,7 @@ MERGE_COLUMNS = ["report_id", "id", "t", "lon", "lat", "x", "y", "dt", "dlon", "
 
 def clean_vessels(reports: DataFrame, settings: CleaningSettings = CleaningSettings()) -> DataFrame:
     """The cleaned table that batches are merged into. Vessels are cleaned one by one, so it has no global leg numbers."""
-    return clean_reports(reports, settings, numbered=False).kept.select(*MERGE_COLUMNS)
+    return clean_reports(ruled_columns(reports, settings), settings, numbered=False, checkpoint=False).kept.select(*MERGE_COLUMNS)
 
 
 def clean_touched(reports: DataFrame, batch: DataFrame, settings: CleaningSettings = CleaningSettings()) -> DataFrame:
