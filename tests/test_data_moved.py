@@ -20,6 +20,7 @@ WRITTEN = {
     "distance_over_time_by_vessel": ["raw_steps", "scanned"],
     "settings_sweep": [],
     "merge_backfill": ["cleaned", "merged"],
+    "write_repaired_csv": ["repaired_csv"],
 }
 
 
