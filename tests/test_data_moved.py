@@ -21,6 +21,7 @@ WRITTEN = {
     "settings_sweep": [],
     "merge_backfill": ["cleaned", "merged"],
     "write_repaired_csv": ["repaired_csv"],
+    "clean_fill_repair": ["fill_repair"],
 }
 
 
