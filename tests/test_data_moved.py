@@ -22,6 +22,7 @@ WRITTEN = {
     "merge_backfill": ["cleaned", "merged"],
     "write_repaired_csv": ["repaired_csv"],
     "clean_fill_repair": ["fill_repair"],
+    "clean_mask_repair": ["mask_repair", "mask_repair_counts"],
 }
 
 
