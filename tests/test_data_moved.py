@@ -23,6 +23,7 @@ WRITTEN = {
     "write_repaired_csv": ["repaired_csv"],
     "clean_fill_repair": ["fill_repair"],
     "clean_mask_repair": ["mask_repair", "mask_repair_counts"],
+    "write_cleaned_csv": ["cleaned_csv"],
 }
 
 
