@@ -24,6 +24,7 @@ WRITTEN = {
     "clean_fill_repair": ["fill_repair"],
     "clean_mask_repair": ["mask_repair", "mask_repair_counts"],
     "write_cleaned_csv": ["cleaned_csv"],
+    "approx_profile": ["raw_steps", "scanned"],
 }
 
 
