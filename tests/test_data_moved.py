@@ -25,6 +25,7 @@ WRITTEN = {
     "clean_mask_repair": ["mask_repair", "mask_repair_counts"],
     "write_cleaned_csv": ["cleaned_csv"],
     "approx_profile": ["raw_steps", "scanned"],
+    "numeric_profile_raw_vs_clean": ["raw_steps", "scanned"],
 }
 
 
