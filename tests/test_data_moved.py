@@ -26,6 +26,7 @@ WRITTEN = {
     "write_cleaned_csv": ["cleaned_csv"],
     "approx_profile": ["raw_steps", "scanned"],
     "numeric_profile_raw_vs_clean": ["raw_steps", "scanned"],
+    "stationary_share_by_vessel": ["raw_steps", "scanned"],
 }
 
 
