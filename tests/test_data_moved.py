@@ -19,7 +19,7 @@ WRITTEN = {
     "cleaning_statistics_report": ["legs", "raw_steps", "scanned"],
     "distance_over_time_by_vessel": ["raw_steps", "scanned"],
     "settings_sweep": [],
-    "merge_backfill": ["cleaned", "merged"],
+    "merge_backfill": ["cleaned", "merged", "scanned"],
     "write_repaired_csv": ["repaired_csv"],
     "clean_fill_repair": ["fill_repair"],
     "clean_mask_repair": ["mask_repair", "mask_repair_counts"],

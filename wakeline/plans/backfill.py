@@ -12,15 +12,18 @@ MERGE_COLUMNS = ["report_id", "id", "t", "lon", "lat", "x", "y", "dt", "dlon", "
                  "leg_seq"]
 
 
-def clean_vessels(reports: DataFrame, settings: CleaningSettings = CleaningSettings()) -> DataFrame:
-    """The cleaned table that batches are merged into. Vessels are cleaned one by one, so it has no global leg numbers."""
-    return clean_reports(ruled_columns(reports, settings), settings, numbered=False, checkpoint=False).kept.select(*MERGE_COLUMNS)
+def clean_vessels(reports: DataFrame, settings: CleaningSettings = CleaningSettings(), checkpoint: bool = False) -> DataFrame:
+    """The cleaned table that batches are merged into. Vessels are cleaned one by one, so it has no global leg numbers.
+
+    With ``checkpoint`` true the scanned reports are written first, for results that are read more than once.
+    """
+    return clean_reports(ruled_columns(reports, settings), settings, numbered=False, checkpoint=checkpoint).kept.select(*MERGE_COLUMNS)
 
 
 def clean_touched(reports: DataFrame, batch: DataFrame, settings: CleaningSettings = CleaningSettings()) -> DataFrame:
     """The clean of those vessels that ``batch`` has reports of, over ``reports`` and ``batch``."""
     touched = batch.select(settings.id_column).distinct()
-    return clean_vessels(reports.unionByName(batch).join(touched, settings.id_column, "left_semi"), settings)
+    return clean_vessels(reports.unionByName(batch).join(touched, settings.id_column, "left_semi"), settings, checkpoint=True)
 
 
 def merge_batch(cleaned: DataFrame, reports: DataFrame, batch: DataFrame,
