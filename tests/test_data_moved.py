@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from helpers import TRACK, tracks
 from wakeline import jobs
 from wakeline.operators.rawtrack import raw_steps
+from wakeline.operators.reports import running_totals
 from wakeline.plans.clean import CleanRun
 from wakeline.settings import CleaningSettings
 from wakeline.sources import schemas
@@ -17,7 +18,7 @@ from wakeline.sources.workspace import checkpoint_root
 # The tables that a job writes to the session's folder, its result included.
 WRITTEN = {
     "cleaning_statistics_report": ["legs", "raw_steps", "scanned"],
-    "distance_over_time_by_vessel": ["raw_steps", "scanned"],
+    "distance_over_time_by_vessel": ["clean_steps"],
     "settings_sweep": [],
     "merge_backfill": ["cleaned", "merged", "scanned"],
     "write_repaired_csv": ["repaired_csv"],
@@ -80,3 +81,21 @@ def test_raw_steps_go_on_across_days(spark):
         want[r[0]] = (p and float(r[2] - p[2]), p and (None if None in (r[5], p[5]) else r[5] - p[5]))
         last[r[1]] = r
     assert got == want
+
+
+def test_running_totals_go_on_in_the_days_of_raw_steps(spark):
+    """Two made-up vessels that report for four days, some reports twice."""
+    rng = random.Random(8)
+    rows = [(i, i % 2, 3600 * rng.randrange(100), 0.0, 0.0, float(rng.randrange(99)), 1.0) for i in range(300)]
+    keyed = spark.createDataFrame(rows, TRACK)
+    cols = ["report_id", "dt_cum", "dist_cum"]
+    kept = running_totals(raw_steps(keyed, keep_days=True), ("id",)).select(*cols)
+    got = {r[0]: r[1:] for r in kept.collect()}
+    want, last = {}, {}
+    for r in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        t, x, dt_cum, dist_cum = last.get(r[1], (None, None, 0.0, 0.0))
+        if t is not None:
+            dt_cum, dist_cum = dt_cum + r[2] - t, dist_cum + abs(r[5] - x)
+        want[r[0]] = (None, None) if t is None else (dt_cum, dist_cum)
+        last[r[1]] = (r[2], r[5], dt_cum, dist_cum)
+    assert got == want
