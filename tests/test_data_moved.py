@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from helpers import TRACK, tracks
 from wakeline import jobs
 from wakeline.operators.rawtrack import raw_steps
+from wakeline.operators.repair import raw_legs
 from wakeline.operators.reports import running_totals
 from wakeline.plans.clean import CleanRun
 from wakeline.settings import CleaningSettings
@@ -99,3 +101,31 @@ def test_running_totals_go_on_in_the_days_of_raw_steps(spark):
         want[r[0]] = (None, None) if t is None else (dt_cum, dist_cum)
         last[r[1]] = (r[2], r[5], dt_cum, dist_cum)
     assert got == want
+
+
+def test_repaired_legs_go_on_across_days(spark):
+    """Made-up vessels that report for four days, some reports twice; the last one is too small to stay, but its legs count."""
+    rng = random.Random(3)
+    rows = [(i, i % 3 if i < 30 else i % 2, 600 * rng.randrange(600), float(i % 7), 1.0, float(i), 2.0) for i in range(400)]
+    keyed = spark.createDataFrame(rows, TRACK)
+    kept = {r[0] for r in rows if rng.random() < 0.6}
+    got = {r["report_id"]: r for r in raw_legs(keyed, keyed.where(F.col("report_id").isin(*kept)), CleaningSettings()).collect()}
+    order = sorted(rows, key=lambda r: (r[1], r[2], r[0]))
+    want, starts, last = {}, [], None
+    for r in order:
+        same = last is not None and last[1] == r[1]
+        dt = float(r[2] - last[2]) if same else None
+        leg = (want[last[0]][1] if same else -1) + (dt is None or dt > 1800)
+        if dt is None or dt > 1800:
+            starts.append((r[2], r[0]))
+        want[r[0]], last = (dt, leg, starts[-1]), r
+    number = {start: i for i, start in enumerate(sorted(starts))}
+    assert {i: (r["dt"], r["leg_seq"], r["leg_num"], r["kept"], r["x"]) for i, r in got.items()} == {
+        r[0]: (*want[r[0]][:2], number[want[r[0]][2]], r[0] in kept, r[5] if r[0] in kept else None) for r in order if r[1] < 2}
+    places = [got[r[0]]["_pos"] for r in order if r[1] == 0]
+    assert places == list(range(len(places)))
+
+
+def test_a_repair_shuffles_by_report_time_only_to_deduplicate(spark, small, capsys):
+    jobs._repaired(spark, small).explain()
+    assert len(re.findall(r"Exchange hashpartitioning\(id#\d+L?, t#\d+L?,", capsys.readouterr().out)) == 1
