@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from helpers import TRACK, tracks
 from wakeline import jobs
+from wakeline.operators.normalise import locate
 from wakeline.operators.rawtrack import raw_steps
-from wakeline.operators.repair import raw_legs
+from wakeline.operators.repair import raw_legs, rolling_means
 from wakeline.operators.reports import running_totals
 from wakeline.plans.clean import CleanRun
 from wakeline.settings import CleaningSettings
@@ -129,3 +130,11 @@ def test_repaired_legs_go_on_across_days(spark):
 def test_a_repair_shuffles_by_report_time_only_to_deduplicate(spark, small, capsys):
     jobs._repaired(spark, small).explain()
     assert len(re.findall(r"Exchange hashpartitioning\(id#\d+L?, t#\d+L?,", capsys.readouterr().out)) == 1
+
+
+def test_rolling_means_locate_after_the_shuffle(spark):
+    rows = [(i, 0, 60 * i, 0.1 * i if i % 4 else None, 50.0, None, None) for i in range(30)]
+    located = locate(spark.createDataFrame(rows, TRACK)).withColumns({"leg_seq": F.lit(0), "_pos": F.col("report_id")})
+    moved, computed = ({r["report_id"]: (r["x"], r["y"], r["x_mean"], r["y_mean"]) for r in rolling_means(located, settings=s).collect()}
+                       for s in (None, CleaningSettings()))
+    assert moved == computed and len(moved) == 30
