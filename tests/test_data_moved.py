@@ -28,7 +28,7 @@ WRITTEN = {
     "clean_fill_repair": ["fill_repair"],
     "clean_mask_repair": ["mask_repair", "mask_repair_counts"],
     "write_cleaned_csv": ["cleaned_csv"],
-    "approx_profile": ["raw_steps", "scanned"],
+    "approx_profile": [],
     "numeric_profile_raw_vs_clean": ["raw_steps", "scanned"],
     "stationary_share_by_vessel": ["raw_steps", "scanned"],
 }
