@@ -29,7 +29,7 @@ WRITTEN = {
     "clean_mask_repair": ["mask_repair", "mask_repair_counts"],
     "write_cleaned_csv": ["cleaned_csv"],
     "approx_profile": [],
-    "numeric_profile_raw_vs_clean": ["raw_steps", "scanned"],
+    "numeric_profile_raw_vs_clean": ["clean_measures", "raw_measures"],
     "stationary_share_by_vessel": ["raw_steps", "scanned"],
 }
 
