@@ -30,7 +30,7 @@ WRITTEN = {
     "write_cleaned_csv": ["cleaned_csv"],
     "approx_profile": [],
     "numeric_profile_raw_vs_clean": ["clean_measures", "raw_measures"],
-    "stationary_share_by_vessel": ["raw_steps", "scanned"],
+    "stationary_share_by_vessel": [],
 }
 
 
