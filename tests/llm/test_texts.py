@@ -1,5 +1,6 @@
 """Row-wise corpus operators against plain restatements, on small made-up rows."""
 
+import base64
 import os
 import random
 import re
@@ -41,6 +42,37 @@ def test_tokens_equal_the_library(merger):
     check()
 
 
+def test_words_of_all_sizes_are_merged_as_by_the_library(merger):
+    encoding = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=merger.ranks, special_tokens={})
+    rng = random.Random(11)
+    small = bpe.Merger(merger.ranks, limit=500)
+    for _ in range(4):  # the small memory is emptied in between
+        words = ["".join(rng.choices(["th", "er", "a", "ing", "é", "ß", "漢", "oo"], k=rng.randint(1, 110))) for _ in range(600)]
+        rows = [" ".join(words[i:i + 50]) for i in range(0, 600, 50)]
+        for m in (small, merger.fresh()):
+            ids, sizes = m.encode(pretokens.cut_texts(pa.array(rows)))
+            assert ids.tolist() == [i for t in rows for i in encoding.encode_ordinary(t)] and sizes.sum() == len(ids)
+
+
+def test_a_process_prepares_ranks_once_for_each_state_of_their_file(tmp_path, monkeypatch):
+    prepared = []
+    prepare = bpe.PairRanks.__init__
+    monkeypatch.setattr(bpe.PairRanks, "__init__", lambda self, ranks: (prepared.append(len(ranks)), prepare(self, ranks))[1])
+
+    def write(tokens, changed):
+        lines = [base64.b64encode(t) + b" %d\n" % i for i, t in enumerate([*(bytes([b]) for b in range(256)), *tokens])]
+        (tmp_path / "own.tiktoken").write_bytes(b"".join(lines))
+        os.utime(tmp_path / "own.tiktoken", (changed, changed))
+
+    def ids():
+        return bpe.open_merger(str(tmp_path), "own.tiktoken").encode(pretokens.cut_texts(pa.array(["abab"])))[0].tolist()
+
+    write([b"ab"], 1)
+    assert [ids() for _ in range(3)] == [[256, 256]] * 3 and prepared == [257]
+    write([b"ab", b"abab"], 2)
+    assert ids() == [257] and prepared == [257, 258]
+
+
 def test_encode_and_decode_round_trip(spark, merger):
     rows = [(1, "It's  fine.\n"), (2, None), (3, ""), (3, "é🙂" * 5000), (None, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumnRenamed("doc_id", "IDS_OF")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from itertools import chain
+from copy import copy
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,9 @@ def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> dict[bytes,
 
 
 class PairRanks:
-    """The rank of joining two tokens, looked up for whole arrays."""
+    """The rank of joining two tokens, looked up for whole arrays; negative numbers are no tokens."""
 
-    NONE = 1 << 30
+    NONE = (1 << 24) - 1
 
     def __init__(self, ranks: dict[bytes, int]):
         pairs = [(a << 32 | b, rank) for token, rank in ranks.items() for cut in range(1, len(token))
@@ -45,94 +46,110 @@ class PairRanks:
 class Merger:
     """Token ids of pre-tokens; each different pre-token is merged once and then remembered.
 
-    Pre-tokens are remembered by 64-bit hashes. The memory is emptied when it
-    holds over ``limit`` of them.
+    Pre-tokens are remembered by 64-bit hashes, those that are tokens from the
+    start. The memory is emptied when it holds over ``limit`` others.
     """
 
-    #: Pre-tokens of more bytes are merged one by one.
+    #: Pre-tokens of more bytes are merged one by one, shorter ones together with those of the same range of sizes.
     LONG = 200
+    SIZES = (0, 8, 16, 32, 64, LONG)
 
     def __init__(self, ranks: dict[bytes, int], limit: int = 250_000):
         self.ranks, self.limit = ranks, limit
         self.pair_ranks = PairRanks(ranks)
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.byte_pairs = self.pair_ranks(self.of_byte[:, None], self.of_byte)
+        ends = np.cumsum(np.fromiter(map(len, ranks), np.int64, len(ranks)))
+        hashes = hash_spans(np.frombuffer(b"".join(ranks), np.uint8), np.append(0, ends[:-1]), ends)
+        order = np.argsort(hashes)
+        self.whole = hashes[order], np.fromiter(ranks.values(), np.int32, len(ranks))[order]
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
-        self.tokens = np.zeros(0, np.int32)
-        self.starts = np.zeros(0, np.int64)
-        self.sizes = np.zeros(0, np.int64)
+        self.keys, self.tokens = self.whole
+        self.starts = np.arange(len(self.keys))
+        self.sizes = np.ones(len(self.keys), np.int64)
+
+    def fresh(self) -> Merger:
+        """A merger by the same ranks with a memory of its own."""
+        other = copy(self)
+        other._forget()
+        return other
 
     def encode(self, cut: Pretokens) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all pre-tokens one after the other, and how many each has."""
-        if len(self.slots) > self.limit:
+        if len(self.keys) > self.limit + len(self.ranks):
             self._forget()
-        _, example, which = np.unique(hashes := hash_spans(cut.data, cut.starts, cut.ends), return_index=True, return_inverse=True)
-        keys = hashes[example].tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.slots]
-        if new:
+        keys, which = np.unique(hash_spans(cut.data, cut.starts, cut.ends), return_inverse=True)
+        slot = np.searchsorted(self.keys, keys)
+        new = self.keys.take(slot, mode="clip") != keys
+        if new.any():
+            example = np.empty(len(keys), np.int64)
+            example[which] = np.arange(len(which))
             at = example[new]
-            self.slots.update(zip((keys[i] for i in new), range(len(self.sizes), len(self.sizes) + len(new))))
-            merged = self.merge([cut.data[a:b].tobytes() for a, b in zip(cut.starts[at].tolist(), cut.ends[at].tolist())])
-            sizes = np.fromiter(map(len, merged), np.int64, len(merged))
-            self.starts = np.concatenate([self.starts, len(self.tokens) + np.cumsum(sizes) - sizes])
-            self.sizes = np.concatenate([self.sizes, sizes])
-            self.tokens = np.concatenate([self.tokens, np.fromiter(chain.from_iterable(merged), np.int32, int(sizes.sum()))])
-        slot = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[which]
+            tokens, starts, sizes = self.merge(cut.data, cut.starts[at], cut.ends[at])
+            self.keys = np.insert(self.keys, slot[new], keys[new])
+            self.starts = np.insert(self.starts, slot[new], starts + len(self.tokens))
+            self.sizes = np.insert(self.sizes, slot[new], sizes)
+            self.tokens = np.concatenate([self.tokens, tokens])
+            slot += np.cumsum(new) - new
+        slot = slot[which]
         return self.tokens[runs(self.starts[slot], self.sizes[slot])], self.sizes[slot]
 
-    def merge(self, raws: list[bytes]) -> list[tuple[int, ...]]:
-        """Of each pre-token, join the adjacent pair of lowest rank, the leftmost of equals, until no pair has a rank."""
-        out = [(rank,) if (rank := self.ranks.get(raw)) is not None else tuple(self._merge_long(raw)) if len(raw) > self.LONG else None
-               for raw in raws]
-        rest = [i for i, ids in enumerate(out) if ids is None]
-        if rest:
-            for i, ids in zip(rest, self._merge_side_by_side([raws[i] for i in rest])):
-                out[i] = ids
-        return out
-
-    def _merge_side_by_side(self, raws: list[bytes]) -> list[tuple[int, ...]]:
-        """Each round joins one pair of every pre-token: the one of lowest rank, the leftmost of equals."""
-        none = self.pair_ranks.NONE
-        tokens = self.of_byte[np.frombuffer(b"".join(raws), np.uint8)]
-        sizes = np.fromiter(map(len, raws), np.int64, len(raws))
-        words = np.arange(len(raws))
-        rank = np.full(len(tokens), none, np.int64)
-        rank[:-1] = self.pair_ranks(tokens[:-1], tokens[1:])
-        rank[np.cumsum(sizes) - 1] = none
-        out: list = [()] * len(raws)
-        while len(words):
-            starts = np.cumsum(sizes) - sizes
-            lowest = np.minimum.reduceat(rank << 32 | np.arange(len(rank)), starts)
-            open_ = lowest < none << 32
-            if not open_.all():
-                done, inside = ~open_, np.repeat(open_, sizes)
-                flat, at = tokens[~inside].tolist(), 0
-                for word, size in zip(words[done].tolist(), sizes[done].tolist()):
-                    out[word] = tuple(flat[at:at + size])
-                    at += size
-                shift = np.cumsum(~inside)
-                lowest = lowest[open_]
-                lowest -= shift[lowest & 0xFFFFFFFF]
-                tokens, rank, words, sizes = tokens[inside], rank[inside], words[open_], sizes[open_]
-                if not len(words):
-                    break
-            at = lowest & 0xFFFFFFFF
-            tokens[at] = lowest >> 32
-            kept = np.ones(len(tokens), bool)
-            kept[at + 1] = False
-            last = np.cumsum(sizes) - 1 == at + 1
-            tokens, rank = tokens[kept], rank[kept]
-            at -= np.arange(len(at))
-            sizes = sizes - 1
-            first = np.cumsum(sizes) - sizes == at
-            rank[at[last]] = none
-            there = at[~last]
-            rank[there] = self.pair_ranks(tokens[there], tokens[there + 1])
-            there = at[~first] - 1
-            rank[there] = self.pair_ranks(tokens[there], tokens[there + 1])
-        return out
+    def merge(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of each span, join the adjacent pair of lowest rank, the leftmost of equals, until no pair has a rank.
+
+        Returns all tokens, and where each span's tokens start and how many it has.
+        """
+        lengths = ends - starts
+        found, first, sizes, upto = [], np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64), 0
+
+        def add(spans: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> None:
+            nonlocal upto
+            first[spans], sizes[spans] = upto + np.cumsum(counts) - counts, counts
+            found.append(tokens.astype(np.int32))
+            upto += len(tokens)
+
+        for over, longest in zip(self.SIZES, self.SIZES[1:]):
+            if len(spans := np.flatnonzero((lengths > over) & (lengths <= longest))):
+                add(spans, *self._merge_side_by_side(data, starts[spans], lengths[spans]))
+        for i in np.flatnonzero(lengths > self.LONG):
+            tokens = np.array(self._merge_long(data[starts[i]:ends[i]].tobytes()))
+            add(np.array([i]), tokens, np.array([len(tokens)]))
+        return np.concatenate(found), first, sizes
+
+    def _merge_side_by_side(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each round joins one pair of every span.
+
+        Spans are columns, with a margin above the first and below the last
+        byte. A joined pair's token lies where its left one was.
+        """
+        width, none = len(starts), self.pair_ranks.NONE << 8
+        row = np.arange(lengths.max() + 2)[:, None]
+        inside = (row > 0) & (row <= lengths)
+        raw = data.take(starts + row - 1, mode="clip")
+        tokens = np.where(inside, self.of_byte[raw], -1)
+        # The rank of joining each token with the next one, and its row.
+        joins = np.full(tokens.shape, none, np.uint32)
+        joins[:-1] = np.where(inside[:-1] & inside[1:], self.byte_pairs[raw[:-1], raw[1:]] << 8 | row[:-1], none)
+        place = np.arange(tokens.size, dtype=np.int32)
+        before, after = place - width, place + width
+        token, join = tokens.reshape(-1), joins.reshape(-1)
+        while True:
+            lowest = joins.min(axis=0)
+            column = np.flatnonzero(lowest < none)
+            if not len(column):
+                break
+            lowest = lowest[column].astype(np.int64)
+            at = (lowest & 255) * width + column
+            gone = after[at]
+            right, left = after[gone], before[at]
+            token[at], token[gone], join[gone] = lowest >> 8, -1, none
+            after[at], before[right] = right, at
+            join[at] = self.pair_ranks(token[at], token[right]) << 8 | lowest & 255
+            join[left] = self.pair_ranks(token[left], token[at]) << 8 | left // width
+        kept = tokens.T >= 0
+        return tokens.T[kept], kept.sum(axis=1)
 
     def _merge_long(self, raw: bytes) -> list[int]:
         """The same for one pre-token, with a heap of pairs."""
@@ -164,6 +181,17 @@ class Merger:
         return [ranks[raw[i:end[i]]] for i in range(n) if alive[i]]
 
 
+@lru_cache(maxsize=2)
+def _merger(path: str, changed: int) -> Merger:
+    return Merger(read_ranks(*os.path.split(path)))
+
+
+def open_merger(folder: str | None = None, name: str = RANK_FILE) -> Merger:
+    """A merger by the ranks that ``read_ranks`` finds; a process prepares them once, and again when the file has changed."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    return _merger(path, os.stat(path).st_mtime_ns).fresh()
+
+
 def encode_texts(docs: DataFrame, text: str = "text", tokenizers: str | None = None,
                  rank_file: str = RANK_FILE, drop: tuple[str, ...] = ()) -> DataFrame:
     """Add ``ids``, the tokens of the whole text, and ``offsets``, the character at which each pre-token starts.
@@ -175,7 +203,7 @@ def encode_texts(docs: DataFrame, text: str = "text", tokenizers: str | None = N
               T.StructField("offsets", T.ArrayType(T.IntegerType(), False))]
 
     def start():
-        merger = Merger(read_ranks(tokenizers, rank_file))
+        merger = open_merger(tokenizers, rank_file)
 
         def encode(texts: pa.Array):
             cut = cut_texts(texts)

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from wakeline.llm.bpe import RANK_FILE, Merger, read_ranks
+from wakeline.llm.bpe import RANK_FILE, open_merger
 from wakeline.llm.columns import text_slices
 from wakeline.llm.pretokens import cut_texts
 
@@ -185,7 +185,7 @@ def pack_texts(docs: DataFrame, text: str = "text", contexts: Sequence[int] = CO
     passed = [read.index(f.name) for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merger = Merger(read_ranks(tokenizers, rank_file))
+        merger = open_merger(tokenizers, rank_file)
         packer = Packer(contexts, step_tokens, TaskContext.get().partitionId() << 33)
         rows: list[pa.Table] = []
         known = tokens = 0

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from wakeline.llm.bpe import RANK_FILE, Merger, read_ranks
+from wakeline.llm.bpe import RANK_FILE, Merger, open_merger
 from wakeline.llm.columns import append_columns
 from wakeline.llm.pretokens import cut_texts
 
@@ -141,7 +141,7 @@ def plant_trees(docs: DataFrame, text: str = "text", tokenizers: str | None = No
     """
 
     def start():
-        merger = Merger(read_ranks(tokenizers, rank_file))
+        merger = open_merger(tokenizers, rank_file)
         return lambda texts: [[pack_leaves(leaves) for leaves in _leaves(texts, merger)]]
 
     return append_columns(docs, text, [TREE], start)
@@ -162,7 +162,7 @@ def count_after_edits(trees: DataFrame, text: str = "text", edits: str = "edits"
     fields = [*trees_out, *(T.StructField(n, T.LongType()) for n in ("n_tokens", "n_tokens_edited", "n_encoded_again"))]
 
     def start():
-        merger = Merger(read_ranks(tokenizers, rank_file))
+        merger = open_merger(tokenizers, rank_file)
 
         def count(texts: pa.Array, changes: pa.Array, kept: pa.Array):
             again = np.zeros(len(texts), np.int64)
